@@ -9,7 +9,6 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.classification import (
-    LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -23,9 +22,9 @@ from stridemill.models import forest
 from stridemill.models.files import Model
 from stridemill.models.forest import ForestModel
 from stridemill.models.linear import LogisticModel, SvmModel
+from stridemill.models.separators import fit_separators
 from stridemill.operators.sampling import Draw, per_label
 from stridemill.schemas import CHANNELS
-from stridemill.session import run_concurrently
 from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings, SvmSettings
 
 # Every step of a fit is a Spark job, so small data gets few partitions; fewer for the linear
@@ -33,10 +32,10 @@ from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings,
 _ROWS_PER_PARTITION = 250_000
 _MIN_ROWS_PER_PARTITION = 1_000
 _SMALL_FOREST_PARTITIONS = 8
-_SMALL_LINEAR_PARTITIONS = 2
+_SMALL_LINEAR_PARTITIONS = 4
+_MAX_LINEAR_PARTITIONS = 10_000
 
 _LOGISTIC_TOLERANCE = 1e-7
-_SVM_TOLERANCE = 1e-6
 
 
 class TrainingSet:
@@ -72,8 +71,9 @@ class TrainingSet:
         self.rows.unpersist()
 
     def for_linear_fit(self) -> DataFrame:
-        """The rows in as few partitions as suits a linear model."""
-        return self.rows.coalesce(self._partitions(_SMALL_LINEAR_PARTITIONS))
+        """The rows in a bounded number of partitions, each of which sends sums at every step."""
+        n_partitions = self._partitions(_SMALL_LINEAR_PARTITIONS)
+        return self.rows.coalesce(min(n_partitions, _MAX_LINEAR_PARTITIONS))
 
     def class_index(self) -> Column:
         """A row's class as Spark ML wants it: its position among the classes."""
@@ -171,20 +171,9 @@ def _fit_softmax(
 
 def fit_svm(data: TrainingSet, settings: SvmSettings) -> SvmModel:
     """Fit one hinge-loss separator per pair of classes, on the rows of those two."""
-
-    def separator(pair: tuple[int, int]) -> list[float]:
-        rows = data.for_linear_fit().where(F.col("label").isin(*pair))
-        fitted = LinearSVC(
-            regParam=1 / (settings.c * sum(data.sizes[label] for label in pair)),
-            standardization=False,
-            maxIter=settings.max_iter,
-            tol=_SVM_TOLERANCE,
-        ).fit(_examples(rows, F.col("label") == pair[0]))
-        return [*fitted.coefficients.toArray(), fitted.intercept]
-
-    planes = run_concurrently(data.rows.sparkSession, separator, combinations(data.classes, 2))
-    coefficients = np.array(planes).reshape(-1, len(CHANNELS) + 1)
-    model = SvmModel(data.classes, coefficients[:, :-1], coefficients[:, -1])
+    pairs = list(combinations(data.classes, 2))
+    planes = fit_separators(data.for_linear_fit(), pairs, settings.c, settings.max_iter)
+    model = SvmModel(data.classes, planes[:, :-1], planes[:, -1])
     return _calibrated(model, data) if settings.probability else model
 
 
