@@ -101,8 +101,9 @@ def _tree(nodes: Any, classes: tuple[int, ...]) -> np.ndarray:
 
 
 def _list(value: Any, length: int | None = None) -> list:
-    _check(isinstance(value, list) and len(value) > 0, "a list is absent or empty")
-    _check(length in (None, len(value)), "a list has the wrong length")
+    """A list of that length, or of any length but 0."""
+    _check(isinstance(value, list), "a list is absent or of another type")
+    _check(len(value) > 0 if length is None else len(value) == length, "a list has the wrong length")
     return value
 
 

@@ -1,13 +1,20 @@
-"""Unbroken episodes in a subject's recording: bouts of one activity, and recording sessions."""
+"""Unbroken episodes in a subject's recording: activity bouts, sensor outages and sessions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridemill.functions.numeric import MICROS_PER_SECOND, floor_div, micros_between
+from stridemill.functions.numeric import (
+    MICROS_PER_SECOND,
+    all_of,
+    floor_div,
+    is_finite,
+    micros_between,
+)
 from stridemill.operators import ordering
 from stridemill.operators.feed import STRETCH_KEY, Feed, within_stretch
+from stridemill.schemas import CHANNELS
 
 _SUBJECT = ["subject_id"]
 
@@ -62,6 +69,35 @@ def _runs_within_stretches(feed: Feed) -> DataFrame:
     )
 
 
+def transitions(activity_bouts: DataFrame) -> DataFrame:
+    """Per change from one label to another: how often, and how long the bout before it was."""
+    counts = (
+        activity_bouts.where(F.col("next_label") != F.col("label"))
+        .groupBy("label", "next_label")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_distinct("subject_id").alias("n_subjects"),
+            F.avg("n_readings").alias("mean_readings_before"),
+        )
+    )
+    all_changes = F.sum("n_changes").over(Window.partitionBy("label"))
+    return counts.withColumn("share", F.col("n_changes") / all_changes)
+
+
+def outages(readings: DataFrame) -> DataFrame:
+    """The runs of readings in which the ``back`` sensor, the ``thigh`` sensor or ``both`` fail.
+
+    A sensor fails when one of its three channels isn't finite. Runs of such a state are found just
+    like bouts of an activity.
+    """
+    back_works = all_of(is_finite(channel) for channel in CHANNELS[:3])
+    thigh_works = all_of(is_finite(channel) for channel in CHANNELS[3:])
+    state = F.nullif((~back_works).cast("int") + 2 * (~thigh_works).cast("int"), F.lit(0))
+    sensor = F.element_at(F.lit(["back", "thigh", "both"]), F.col("label")).alias("sensor")
+    runs = bouts(Feed(readings.withColumn("label", state)))
+    return runs.select("subject_id", "first_seq_no", "last_seq_no", sensor, "n_readings")
+
+
 def recording_spans(readings: DataFrame, max_pause_seconds: int) -> DataFrame:
     """Distinct readings reduced to time spans too short to hold a pause that ends a session."""
     slot = floor_div(F.unix_micros("recorded_at"), max_pause_seconds * MICROS_PER_SECOND)

@@ -148,6 +148,13 @@ def metric_deltas(runs: DataFrame, entries: DataFrame) -> DataFrame:
     return _old_and_new(runs, values).withColumn("delta", F.col("new_value") - F.col("old_value"))
 
 
+def changed_params(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The parameters that a run set, dropped or changed, compared with the previous run."""
+    values = current_entries(entries.where(F.col("kind") == "param"))
+    both = _old_and_new(runs, values.withColumnRenamed("value_string", "value"))
+    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def _old_and_new(runs: DataFrame, values: DataFrame) -> DataFrame:
     """Per run and key with a ``value`` in it or in the previous run: both values."""
     sides = successive_runs(runs).withColumn(

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridemill.models import files, fitting, scoring
+from stridemill.models.folder import ModelFolder
 from stridemill.operators import metrics, sampling
 from stridemill.operators.windowing import usable_windows
 from stridemill.plans.isolation import for_each_model
 from stridemill.plans.layout import OutputLayout
-from stridemill.schemas import MODEL_NAMES
+from stridemill.schemas import MODEL_NAMES, TABLES
 from stridemill.settings import DEFAULTS, Settings
 from stridemill.sources import processed, storage
 from stridemill.sources.run_log import RunLog
+from stridemill.sources.tables import local_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -26,10 +30,11 @@ RUN_PREFIX = "training_"
 
 @dataclass(frozen=True)
 class Trained:
-    """The split, and each saved model's scorecard on its test rows."""
+    """The split, and each saved model's scorecard on the test rows and the path of its file."""
 
     split: sampling.Draw
     cards: dict[str, scoring.Scorecard]
+    paths: dict[str, str]
 
 
 def parameters(settings: Settings) -> dict[str, object]:
@@ -53,11 +58,10 @@ def train(
 ) -> Trained:
     """Fit the three classifiers side by side; write their files, the results and their runs.
 
-    The model folder's index names the finished models and holds the split, which is how evaluation
-    finds the same test rows. It is emptied first, so that a model file left by an earlier run is
-    never taken for one of this run.
+    The split is stored with the models, which is how evaluation finds the same test rows.
     """
     layout, log = OutputLayout(out_dir), RunLog(spark, out_dir, settings.tracking)
+    folder = ModelFolder(spark, layout.models)
     labels = settings.data.selected_labels
     windows = usable_windows(processed.read_windows(spark, processed_path), labels)
     split = split_windows(windows, settings)
@@ -67,24 +71,35 @@ def train(
         def fit_and_save(name: str) -> scoring.Scorecard:
             model = fitting.fit(name, data, settings.models)
             card = scoring.score(model, windows.where(~split.is_chosen()))
-            storage.write_text(spark, layout.model_file(name), files.to_json(model))
+            folder.save(name, model)
             logger.info("trained %s: accuracy %.4f", name, card.accuracy)
             return card
 
-        storage.write_json(spark, layout.model_index, {"models": []})
+        folder.clear_index()
         cards = for_each_model(spark, MODEL_NAMES, fit_and_save)
+    folder.write_index(list(cards), split)
 
-    storage.write_json(spark, layout.model_index, {"models": list(cards), "split": split.to_json()})
+    trained = Trained(split, cards, {name: folder.file(name) for name in cards})
     results = {
-        name: {"accuracy": card.accuracy, "model_path": layout.model_file(name)}
+        name: {"accuracy": card.accuracy, "model_path": trained.paths[name]}
         for name, card in cards.items()
     }
     storage.write_json(spark, layout.training_results, results)
-    trained = Trained(split, cards)
-    _log_runs(spark, log, trained, layout, settings)
+    _log_runs(spark, log, trained, settings)
     return trained
 
 
+def publish(spark: SparkSession, out_dir: str, data_dir: str) -> list[str]:
+    """Append the trained models to a ``saved_models`` table, making them the current ones."""
+    folder = ModelFolder(spark, OutputLayout(out_dir).models)
+    names, _ = folder.read_index()
+    now = datetime.now(timezone.utc)
+    rows = [(secrets.randbits(63), name, now, files.to_json(folder.load(name))) for name in names]
+    saved = local_table(spark, rows, TABLES["saved_models"].toDDL())
+    saved.write.parquet(table_path(data_dir, "saved_models"), mode="append")
+    return names
+
+
 def report_entries(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's flattened class report, as metric entries of its training run."""
     run_name = F.concat(F.lit(RUN_PREFIX), "model_name")
@@ -93,16 +108,14 @@ def report_entries(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _log_runs(
-    spark: SparkSession, log: RunLog, trained: Trained, layout: OutputLayout, settings: Settings
-) -> None:
+def _log_runs(spark: SparkSession, log: RunLog, trained: Trained, settings: Settings) -> None:
     sizes = {"train_size": trained.split.n_chosen, "test_size": trained.split.n_left_over}
     runs = [
         log.entries(
             RUN_PREFIX + name,
             params={**asdict(getattr(settings.models, name)), "model_type": name},
             metrics={"accuracy": card.accuracy, **sizes},
-            artifacts={"model": layout.model_file(name)},
+            artifacts={"model": trained.paths[name]},
         )
         for name, card in trained.cards.items()
     ]

@@ -4,3 +4,22 @@ Every query is a function ``(spark, data_dir, ...) -> DataFrame``. Those that st
 an ``out_dir``; without one they use a new folder under ``spark.checkpoint.dir``. A module named
 ``<area>_sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not listed.name.endswith("_sql"):
+            functions = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
+            found.update(item for item in functions if item[1].__module__ == listed.name)
+    return {name: found[name] for name in sorted(found) if not name.startswith("_")}

@@ -39,6 +39,16 @@ def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.bouts(Feed(read_table(spark, data_dir, _TABLE)))
 
 
+def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which activities follow which; these changes are where windows mix two labels."""
+    return episodes.transitions(activity_bouts(spark, data_dir))
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each sensor gave no usable values; long outages leave null means."""
+    return episodes.outages(read_table(spark, data_dir, _TABLE))
+
+
 def daily_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each subject spent in each activity per day."""
     return profiles.daily_durations(read_table(spark, data_dir, _TABLE))

@@ -57,6 +57,32 @@ SELECT subject_id, row_number() OVER recording - 1 AS bout_no, label, first_seq_
 FROM bouts WINDOW recording AS (PARTITION BY subject_id ORDER BY first_seq_no)
 """
 
+TRANSITIONS = f"""
+SELECT label, next_label, count(*) AS n_changes, count(DISTINCT subject_id) AS n_subjects,
+    avg(n_readings) AS mean_readings_before,
+    count(*) / sum(count(*)) OVER (PARTITION BY label) AS share
+FROM ({BOUTS}) WHERE next_label <> label GROUP BY label, next_label
+"""
+
+OUTAGES = f"""
+WITH {NUMBERED},
+states AS (
+    SELECT *,
+        (isfinite(back_x) AND isfinite(back_y) AND isfinite(back_z)) IS NOT TRUE AS back,
+        (isfinite(thigh_x) AND isfinite(thigh_y) AND isfinite(thigh_z)) IS NOT TRUE AS thigh,
+        CASE WHEN back AND thigh THEN 'both' WHEN back THEN 'back' WHEN thigh THEN 'thigh' END
+            AS sensor
+    FROM numbered
+),
+islands AS (
+    SELECT *, subject_row - row_number() OVER (PARTITION BY subject_id, sensor ORDER BY seq_no) run
+    FROM states WHERE sensor IS NOT NULL
+)
+SELECT subject_id, min(seq_no) AS first_seq_no, max(seq_no) AS last_seq_no, sensor,
+    count(*) AS n_readings
+FROM islands GROUP BY subject_id, sensor, run
+"""
+
 DAILY_DURATIONS = f"""
 WITH {READINGS},
 counts AS (

@@ -37,6 +37,11 @@ def metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.metric_deltas(*_log(spark, data_dir))
 
 
+def param_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parameters differ from the previous run's, to explain why its metrics moved."""
+    return tracking.changed_params(*_log(spark, data_dir))
+
+
 def accuracy_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameter values have given each model type its best accuracy."""
     return tracking.parameter_accuracies(*_log(spark, data_dir))

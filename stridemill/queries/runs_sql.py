@@ -72,6 +72,10 @@ METRIC_CHANGES = f"""
 WITH {_CURRENT} SELECT *, new_value - old_value AS delta FROM ({_old_and_new("metrics")})
 """
 
+PARAM_CHANGES = f"""
+WITH {_CURRENT} SELECT * FROM ({_old_and_new("params")}) WHERE old_value IS DISTINCT FROM new_value
+"""
+
 PARAMETER_ACCURACIES = f"""
 WITH {_CURRENT}
 SELECT model_type, entry_key AS param_key, value AS param_value, count(*) AS n_runs,

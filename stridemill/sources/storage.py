@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -36,11 +36,11 @@ def stream_table(
 ) -> DataFrame:
     """A stored table as a stream of several batches.
 
-    Batches are made of whole files. A table with enough files is read where it lies; one with
-    too few is first copied, row for row, into more files under ``job_dir``.
+    Spark streams folders, in batches of whole files. A table that is a folder is read where it
+    lies; one that is a single file is first copied, row for row, into several under ``job_dir``.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < min_batches:
+    if not storage.is_folder(spark, folder):
         copy = f"{job_dir}/replay/{storage.fingerprint(spark, folder)}"
         if not storage.is_complete(spark, copy):
             rows_per_file = math.ceil(table.count() / min_batches)

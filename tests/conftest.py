@@ -4,6 +4,7 @@ import sys
 import pytest
 
 from stridemill import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,21 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["tiny_dir", "data_dir"])
+def sample_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def each_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

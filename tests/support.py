@@ -1,6 +1,7 @@
 """Building small tables for tests, and comparing results."""
 
 import math
+import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,9 +11,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stridemill.schemas import CHANNELS, TABLES
+from stridemill.settings import Settings
 
 HEADER = ",".join(["timestamp", *CHANNELS, "label"])
 
+# For tests of how the stages hand over, where the models' quality doesn't matter.
+QUICK = Settings().updated(
+    {"models.random_forest.n_estimators": 4, "models.logistic_regression.max_iter": 15}
+)
+
 
 def at(seconds):
     """A UTC time, so many seconds into the tests' first day."""
@@ -26,6 +33,12 @@ def reading(subject_id, seq_no, label=1, value=0.5, recorded=None, received=None
     return (subject_id, seq_no, at(recorded), *[value] * len(CHANNELS), label, at(received))
 
 
+def window(window_id, label, subject_id=501):
+    """A row of ``feature_windows`` whose channels lie near its label, so it is easy to learn."""
+    noise = random.Random(window_id)
+    return (window_id, subject_id, *[label + noise.uniform(-0.2, 0.2) for _ in CHANNELS], label)
+
+
 def csv_text(labels, value=0.5):
     """A well-formed subject file with one line per label."""
     cells = ",".join([str(value)] * len(CHANNELS))

@@ -22,7 +22,6 @@ from stridemill.queries import (
     windows_sql,
 )
 from stridemill.schemas import TABLES
-from tests import odd_tables
 from tests.support import add_rows, assert_same_table, run_sql
 
 STATEMENTS = {
@@ -57,11 +56,14 @@ STATEMENTS = {
     readings.subject_label_sets: readings_sql.LABEL_SETS,
     readings.channel_stats_by_label: readings_sql.CHANNEL_STATISTICS,
     readings.activity_bouts: readings_sql.BOUTS,
+    readings.activity_transitions: readings_sql.TRANSITIONS,
+    readings.sensor_outages: readings_sql.OUTAGES,
     readings.daily_activity_time: readings_sql.DAILY_DURATIONS,
     runs.merge_run_entries: runs_sql.CURRENT_ENTRIES,
     runs.run_overview: runs_sql.RUN_OVERVIEW,
     runs.experiment_leaderboard: runs_sql.LEADERBOARD,
     runs.metric_changes: runs_sql.METRIC_CHANGES,
+    runs.param_changes: runs_sql.PARAM_CHANGES,
     runs.accuracy_by_parameter: runs_sql.PARAMETER_ACCURACIES,
     result_files.flatten_result_files: result_files_sql.DOCUMENT_METRICS,
     result_files.result_file_winners: result_files_sql.DOCUMENT_WINNERS,
@@ -77,11 +79,6 @@ NEED_INPUT = {uploads.ingest_subject_files, windows.windowed_dataset}
 pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
