@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridemill.functions.numeric import all_of, is_finite, nan_to_null
+from stridemill.functions.numeric import all_of, is_finite
 from stridemill.schemas import CHANNELS
 
 
+def per_channel(template: str) -> list[Column]:
+    """A SQL expression for each channel, whose name replaces ``{0}``."""
+    return [F.expr(template.format(channel)) for channel in CHANNELS]
+
+
 def channels_finite() -> Column:
     """True if all six channels are finite numbers, as the classifiers need."""
     return all_of(is_finite(channel) for channel in CHANNELS)
@@ -16,9 +21,4 @@ def channels_finite() -> Column:
 
 def channels_present() -> Column:
     """True if no channel is null."""
-    return all_of(F.col(channel).isNotNull() for channel in CHANNELS)
-
-
-def channel_means() -> list[Column]:
-    """Aggregates: each channel's mean under its own name, skipping null and NaN."""
-    return [F.avg(nan_to_null(channel)).alias(channel) for channel in CHANNELS]
+    return all_of(per_channel("{0} IS NOT NULL"))

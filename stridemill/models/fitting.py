@@ -26,6 +26,7 @@ from stridemill.models.separators import fit_separators
 from stridemill.operators.sampling import Draw, per_label
 from stridemill.schemas import CHANNELS
 from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings, SvmSettings
+from stridemill.sources.workspace import cached, checkpoint
 
 # Every step of a fit is a Spark job, so small data gets few partitions; fewer for the linear
 # models, whose steps do far less per row.
@@ -35,11 +36,11 @@ _SMALL_FOREST_PARTITIONS = 8
 _SMALL_LINEAR_PARTITIONS = 4
 _MAX_LINEAR_PARTITIONS = 10_000
 
-_LOGISTIC_TOLERANCE = 1e-7
+_LOGISTIC_TOLERANCE = 1e-5
 
 
 class TrainingSet:
-    """Usable windows, cached for the fits inside a ``with`` block.
+    """Usable windows, checkpointed so that the many steps of a fit carry no lineage.
 
     ``sizes`` are the rows' counts per label. Spark ML seeds its bootstrap per partition, so the
     rows are laid out by their ids and their number alone: the same rows give the same model,
@@ -52,7 +53,7 @@ class TrainingSet:
         self.n_rows = sum(self.sizes.values())
         if not self.n_rows:
             raise MissingInputError("there are no usable windows to train on")
-        self.rows = (
+        self.rows = checkpoint(
             windows.repartition(self._partitions(_SMALL_FOREST_PARTITIONS), "window_id")
             .sortWithinPartitions("window_id")
             .select(*CHANNELS, "label")
@@ -63,13 +64,6 @@ class TrainingSet:
         """The train rows of a split."""
         return cls(windows.where(split.is_chosen()), split.quotas)
 
-    def __enter__(self) -> TrainingSet:
-        self.rows.persist().count()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.rows.unpersist()
-
     def for_linear_fit(self) -> DataFrame:
         """The rows in a bounded number of partitions, each of which sends sums at every step."""
         n_partitions = self._partitions(_SMALL_LINEAR_PARTITIONS)
@@ -172,7 +166,8 @@ def _fit_softmax(
 def fit_svm(data: TrainingSet, settings: SvmSettings) -> SvmModel:
     """Fit one hinge-loss separator per pair of classes, on the rows of those two."""
     pairs = list(combinations(data.classes, 2))
-    planes = fit_separators(data.for_linear_fit(), pairs, settings.c, settings.max_iter)
+    with cached(data.for_linear_fit()) as rows:
+        planes = fit_separators(rows, pairs, settings.c, settings.max_iter)
     model = SvmModel(data.classes, planes[:, :-1], planes[:, -1])
     return _calibrated(model, data) if settings.probability else model
 

@@ -58,24 +58,30 @@ class ForestModel:
         @F.arrow_udf("int")
         def forest_vote(*channels: pa.Array) -> pa.Array:
             rows = np.column_stack([channel.to_numpy(zero_copy_only=False) for channel in channels])
-            votes = np.zeros((len(rows), len(classes)), np.int32)
-            for tree in trees:
-                _add_votes(tree, rows, votes)
-            return pa.array(classes[votes.argmax(axis=1)])
+            return pa.array(classes[_count_votes(trees, rows, len(classes)).argmax(axis=1)])
 
         return forest_vote(*CHANNELS)
 
 
-def _add_votes(tree: np.ndarray, rows: np.ndarray, votes: np.ndarray) -> None:
-    """Walk all rows down one tree together, a level at a time."""
+def _count_votes(trees: Sequence[np.ndarray], rows: np.ndarray, n_classes: int) -> np.ndarray:
+    """Votes per row and class. A row asks no more trees once a class has an absolute majority."""
+    votes = np.zeros((len(rows), n_classes), np.int32)
+    undecided = np.arange(len(rows))
+    for tree in trees:
+        chosen = undecided * n_classes + _tree_votes(tree, rows, undecided)
+        votes.reshape(-1)[chosen] += 1
+        undecided = undecided[2 * votes.take(chosen) <= len(trees)]
+    return votes
+
+
+def _tree_votes(tree: np.ndarray, rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Walk the asked rows down one tree together, a level at a time."""
     feature, threshold = tree["feature"].astype(np.intp), tree["threshold"].copy()
-    children = np.column_stack([tree["right"], tree["left"]]).astype(np.intp).ravel()
-    values, width = rows.ravel(), rows.shape[1]
+    children = np.column_stack([tree["right"], tree["left"]]).astype(np.intp)
     reached = np.zeros(len(rows), np.intp)
-    walking = np.arange(len(rows) if feature[0] != LEAF else 0)
-    while len(walking):
-        node = reached[walking]
-        goes_left = values[walking * width + feature[node]] <= threshold[node]
-        reached[walking] = node = children[2 * node + goes_left]
-        walking = walking[feature[node] != LEAF]
-    votes[np.arange(len(rows)), tree["vote"][reached]] += 1
+    walking, node = asked, np.zeros(len(asked), np.intp)
+    while len(inner := np.flatnonzero(feature.take(node) != LEAF)):
+        walking, node = walking.take(inner), node.take(inner)
+        goes_left = rows.take(walking * rows.shape[1] + feature.take(node)) <= threshold.take(node)
+        reached[walking] = node = children.take(2 * node + goes_left)
+    return tree["vote"].take(reached.take(asked))

@@ -26,7 +26,7 @@ def bouts(feed: Feed) -> DataFrame:
     across stretches, so a bout can be as long as the whole recording.
     """
     order = ["first_seq_no"]
-    pieces = ordering.cut_slices(_runs_within_stretches(feed), *_SUBJECT, *order)
+    pieces = feed.in_slices(_runs_within_stretches(feed))
     pieces = (
         ordering.with_previous(pieces, _SUBJECT, order, "label")
         .where(F.col("label").isNotNull())
@@ -65,7 +65,7 @@ def _runs_within_stretches(feed: Feed) -> DataFrame:
             F.max("seq_no").alias("last_seq_no"),
             F.count("*").alias("n_readings"),
         )
-        .drop("stretch_no", "run_no")
+        .drop("run_no")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridemill.operators import ordering
 from stridemill.operators.counting import count_once
+from stridemill.sources.workspace import checkpoint
 
 READING_KEY = ["subject_id", "seq_no"]
 STRETCH_KEY = ["subject_id", "stretch_no"]
@@ -32,9 +33,9 @@ class Feed:
     def __init__(self, readings: DataFrame):
         self._readings = readings.withColumn("stretch_no", F.shiftright("seq_no", STRETCH_BITS))
         counts = count_once(self._readings, STRETCH_KEY, ["subject_id"], "seq_no")
-        self.stretches = ordering.cut_slices(counts, *STRETCH_KEY)
+        self._stretches = ordering.cut_slices(counts, *STRETCH_KEY)
         slices = (
-            self.stretches.groupBy(ordering.SLICE)
+            self._stretches.groupBy(ordering.SLICE)
             .agg(
                 F.sum("n").alias("n"),
                 F.sum("n_delivered").alias("n_delivered"),
@@ -65,13 +66,17 @@ class Feed:
             .drop("is_copy")
         )
 
+    def in_slices(self, summaries: DataFrame) -> DataFrame:
+        """Rows that summarise stretches, frozen with their stretch's slice and counts."""
+        return checkpoint(summaries.join(self._stretches, STRETCH_KEY))
+
     def numbered(self, overall: bool = True, per_subject: bool = False) -> DataFrame:
         """Each reading once, with gapless positions from 0.
 
         ``overall`` adds ``row_index``, the position among all readings by subject and ``seq_no``.
         ``per_subject`` adds ``subject_row``, which starts again for each subject.
         """
-        stretches, positions = self.stretches, []
+        stretches, positions = self._stretches, []
         if overall:
             start = ordering.offset(STRETCH_KEY, F.col("n"), self._slice_totals)
             stretches = stretches.withColumn("row_index", start)
@@ -85,5 +90,5 @@ class Feed:
             self.distinct()
             .join(stretches.select(*STRETCH_KEY, *positions), STRETCH_KEY)
             .withColumns({name: F.col(name) + F.col("stretch_row") for name in positions})
-            .drop("stretch_no", "stretch_row")
+            .drop("stretch_row")
         )

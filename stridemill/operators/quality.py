@@ -10,7 +10,6 @@ from stridemill.functions.numeric import all_of
 from stridemill.operators import ordering
 from stridemill.operators.feed import READING_KEY, STRETCH_KEY, Feed, within_stretch
 from stridemill.schemas import KNOWN_LABELS
-from stridemill.sources.workspace import checkpoint
 
 
 def _faults() -> dict[str, Column]:
@@ -60,10 +59,9 @@ def fault_counts(readings: DataFrame) -> DataFrame:
             *[F.count_if(name).alias(name) for name in [*flags, *steps]],
         )
     )
-    sliced = checkpoint(feed.stretches.join(stretches, STRETCH_KEY))
     seams = _step_faults(F.col("previous.tail"), F.col("head"))
     return (
-        ordering.with_previous(sliced, ["subject_id"], ["stretch_no"], "tail")
+        ordering.with_previous(feed.in_slices(stretches), ["subject_id"], ["stretch_no"], "tail")
         .groupBy("subject_id")
         .agg(
             F.sum("n_delivered").alias("n_delivered"),

@@ -1,7 +1,12 @@
 """Consecutive windows of a fixed number of readings, each reduced to six means and a label.
 
-A window's label is its commonest, the smallest on ties, and null if any of its readings has none.
-Windows also carry ``labels``, the non-null labels of their readings, for votes and purity.
+Means skip null and NaN. A window's label is its commonest, the smallest on ties, and null if any of
+its readings has none. Windows also carry ``labels``, the non-null labels of their readings. A
+window that lacks a reading is dropped.
+
+Readings are first summed into *pieces*: the part of a window that has one label and lies in one
+stretch. That is a plain hash aggregate where the readings already lie, so only the pieces, about
+one per window, are shuffled and voted on.
 """
 
 from __future__ import annotations
@@ -12,84 +17,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridemill.functions.channels import channel_means, channels_finite
-from stridemill.functions.numeric import floor_div, nan_to_null
+from stridemill.functions.channels import channels_finite, per_channel
+from stridemill.functions.numeric import floor_div
 from stridemill.functions.votes import commonest
-from stridemill.operators.feed import Feed
+from stridemill.operators.feed import STRETCH_KEY, Feed
 from stridemill.schemas import CHANNELS, SELECTED_LABELS, WINDOW_SIZE
 
 
-def cut_windows(
-    readings: DataFrame,
-    size: int,
-    position: str = "row_index",
-    name: str = "window_id",
-    within: Sequence[str] = (),
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per full window, numbered ``position // size`` in column ``name``.
+def feed_windows(feed: Feed, size: int = WINDOW_SIZE) -> DataFrame:
+    """Windows over all recordings laid end to end, numbered from 0 in ``window_id``.
 
-    Positions must be unique ``within`` their group; a window that lacks one is dropped.
-    ``extra`` are further aggregates over a window's readings. Streams work as well.
+    One may span subjects, so each names its first reading and counts its subjects. ``n_missing``
+    counts the channel values that its means skip.
     """
-    windows = readings.groupBy(*within, floor_div(F.col(position), size).alias(name)).agg(
-        *channel_means(),
-        F.collect_list("label").alias("labels"),
-        F.count("*").alias("n_readings"),
-        *extra,
+    n_values = F.expr(f"sum({' + '.join(f'n_{channel}' for channel in CHANNELS)})")
+    return _assemble(
+        _feed_pieces(feed.numbered(), "row_index", size),
+        [F.col("piece_no").alias("window_id")],
+        size,
+        F.min("subject_id").alias("first_subject_id"),
+        F.min(F.struct("subject_id", "first_seq_no"))["first_seq_no"].alias("first_seq_no"),
+        F.size(F.collect_set("subject_id")).alias("n_subjects"),
+        (size * len(CHANNELS) - n_values).cast("int").alias("n_missing"),
     )
-    return _full_and_labelled(windows, F.lit(size))
-
-
-def feed_windows(feed: Feed, size: int = WINDOW_SIZE, extra: Sequence[Column] = ()) -> DataFrame:
-    """Windows over all recordings laid end to end, so one may span two subjects."""
-    return cut_windows(feed.numbered(), size, extra=extra)
 
 
 def windows_per_subject(feed: Feed, size: int = WINDOW_SIZE) -> DataFrame:
     """Windows that start again for each subject, with their first and last ``seq_no``."""
-    return cut_windows(
-        feed.numbered(overall=False, per_subject=True),
+    return _assemble(
+        _feed_pieces(feed.numbered(overall=False, per_subject=True), "subject_row", size),
+        ["subject_id", F.col("piece_no").alias("window_no")],
         size,
-        position="subject_row",
-        name="window_no",
-        within=["subject_id"],
-        extra=[F.min("seq_no").alias("first_seq_no"), F.max("seq_no").alias("last_seq_no")],
+        F.min("first_seq_no").alias("first_seq_no"),
+        F.max("last_seq_no").alias("last_seq_no"),
     )
 
 
 def windows_of_sizes(feed: Feed, sizes: Sequence[int]) -> DataFrame:
     """The feed's windows for several sizes at once, told apart by ``window_size``.
 
-    The readings are reduced once, to pieces as long as the sizes' greatest common divisor. Only
-    those pieces are repeated for each size.
+    The readings are summed once, into pieces that fit every size; only those are repeated.
     """
-    piece_size = math.gcd(*sizes)
-    piece_start = floor_div(F.col("row_index"), piece_size) * piece_size
-    pieces = (
-        feed.numbered()
-        .groupBy(piece_start.alias("start"))
-        .agg(
-            *[F.sum(nan_to_null(channel)).alias(f"sum_{channel}") for channel in CHANNELS],
-            *[F.count(nan_to_null(channel)).alias(f"n_{channel}") for channel in CHANNELS],
-            F.collect_list("label").alias("labels"),
-            F.count("*").alias("n_readings"),
-        )
+    length, size = math.gcd(*sizes), F.col("window_size")
+    pieces = _feed_pieces(feed.numbered(), "row_index", length)
+    return _assemble(
+        pieces.withColumn("window_size", F.explode(F.lit(sorted(set(sizes))))),
+        [size, floor_div(F.col("piece_no") * length, size).alias("window_id")],
+        size,
     )
-    size = F.col("window_size")
-    windows = (
-        pieces.withColumn("window_size", F.explode(F.lit(sorted(set(sizes)))))
-        .groupBy(size, floor_div(F.col("start"), size).alias("window_id"))
-        .agg(
-            *[
-                F.try_divide(F.sum(f"sum_{channel}"), F.sum(f"n_{channel}")).alias(channel)
-                for channel in CHANNELS
-            ],
-            F.flatten(F.collect_list("labels")).alias("labels"),
-            F.sum("n_readings").alias("n_readings"),
-        )
+
+
+def cut_windows(
+    readings: DataFrame, size: int, position: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Windows numbered ``position // size``, of readings whose position is unique in its group."""
+    pieces = _pieces(readings, position, size, within)
+    return _assemble(pieces, [*within, F.col("piece_no").alias(name)], size)
+
+
+def block_windows(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
+    """A window for each block of ``size`` consecutive ``seq_no`` values of distinct readings.
+
+    Unlike positions, blocks don't shift when a reading comes late, and this is a single aggregate,
+    so it also works on a stream.
+    """
+    block_no = floor_div(F.col("seq_no"), size).alias("block_no")
+    blocks = readings.groupBy("subject_id", block_no).agg(
+        *per_channel("avg(nanvl({0}, NULL)) AS {0}"),
+        F.collect_list("label").alias("labels"),
+        F.count("*").alias("n_readings"),
+        F.max("received_at").alias("completed_at"),
     )
-    return _full_and_labelled(windows, size)
+    return _full_and_labelled(blocks, size)
 
 
 def select_labels(windows: DataFrame, labels: Sequence[int] = SELECTED_LABELS) -> DataFrame:
@@ -102,6 +101,36 @@ def usable_windows(windows: DataFrame, labels: Sequence[int] = SELECTED_LABELS)
     return select_labels(windows, labels).where(channels_finite())
 
 
-def _full_and_labelled(windows: DataFrame, size: Column) -> DataFrame:
+def _feed_pieces(readings: DataFrame, position: str, length: int) -> DataFrame:
+    ends = F.min("seq_no").alias("first_seq_no"), F.max("seq_no").alias("last_seq_no")
+    return _pieces(readings, position, length, STRETCH_KEY, *ends)
+
+
+def _pieces(
+    readings: DataFrame, position: str, length: int, within: Sequence[str], *extra: Column
+) -> DataFrame:
+    piece_no = floor_div(F.col(position), length).alias("piece_no")
+    return readings.groupBy(*within, piece_no, "label").agg(
+        *per_channel("sum(nanvl({0}, NULL)) AS sum_{0}"),
+        *per_channel("count(nanvl({0}, NULL)) AS n_{0}"),
+        F.count("*").cast("int").alias("n_readings"),
+        *extra,
+    )
+
+
+def _assemble(
+    pieces: DataFrame, key: Sequence[Column | str], size: Column | int, *extra: Column
+) -> DataFrame:
+    labels = F.when(F.isnotnull("label"), F.array_repeat("label", "n_readings"))
+    windows = pieces.groupBy(*key).agg(
+        *per_channel("try_divide(sum(sum_{0}), sum(n_{0})) AS {0}"),
+        F.flatten(F.collect_list(labels)).alias("labels"),
+        F.sum("n_readings").alias("n_readings"),
+        *extra,
+    )
+    return _full_and_labelled(windows, size)
+
+
+def _full_and_labelled(windows: DataFrame, size: Column | int) -> DataFrame:
     label = F.when(F.size("labels") == size, commonest(F.col("labels")))
-    return windows.where(F.col("n_readings") == size).withColumn("label", label).drop("n_readings")
+    return windows.where(F.col("n_readings") == size).withColumn("label", label)

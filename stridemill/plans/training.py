@@ -66,17 +66,17 @@ def train(
     windows = usable_windows(processed.read_windows(spark, processed_path), labels)
     split = split_windows(windows, settings)
 
-    with fitting.TrainingSet.drawn(windows, split) as data:
+    data = fitting.TrainingSet.drawn(windows, split)
 
-        def fit_and_save(name: str) -> scoring.Scorecard:
-            model = fitting.fit(name, data, settings.models)
-            card = scoring.score(model, windows.where(~split.is_chosen()))
-            folder.save(name, model)
-            logger.info("trained %s: accuracy %.4f", name, card.accuracy)
-            return card
+    def fit_and_save(name: str) -> scoring.Scorecard:
+        model = fitting.fit(name, data, settings.models)
+        card = scoring.score(model, windows.where(~split.is_chosen()))
+        folder.save(name, model)
+        logger.info("trained %s: accuracy %.4f", name, card.accuracy)
+        return card
 
-        folder.clear_index()
-        cards = for_each_model(spark, MODEL_NAMES, fit_and_save)
+    folder.clear_index()
+    cards = for_each_model(spark, MODEL_NAMES, fit_and_save)
     folder.write_index(list(cards), split)
 
     trained = Trained(split, cards, {name: folder.file(name) for name in cards})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridemill.sources import result_documents
 from stridemill.sources.tables import read_table, write_table
-from stridemill.sources.workspace import output_dir
+from stridemill.sources.workspace import cached, output_dir
 
 
 def flatten_result_files(
@@ -18,14 +18,11 @@ def flatten_result_files(
     documents = result_documents.parse_documents(read_table(spark, data_dir, "result_files"))
     is_unreadable = F.col("status") != "ok"
     documents = documents.withColumn("json_text", F.when(is_unreadable, F.col("json_text")))
-    documents.persist()
-    try:
+    with cached(documents):
         unreadable = documents.where(is_unreadable).drop("models")
         write_table(unreadable, f"{out_dir}/quarantined_results.parquet")
         figures = result_documents.document_metrics(documents)
         return write_table(figures, f"{out_dir}/result_metrics.parquet")
-    finally:
-        documents.unpersist()
 
 
 def result_file_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stridemill.errors import MissingInputError
 from stridemill.functions import votes
-from stridemill.functions.numeric import nan_to_null, sum_of
 from stridemill.operators import sampling, windowing
 from stridemill.operators.counting import count_once
 from stridemill.operators.feed import READING_KEY, Feed
@@ -54,18 +53,8 @@ def windowed_dataset(
 
 def window_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Channel means of every window, with its first reading and its count of missing values."""
-    size = settings.data.window_size
-    n_values = sum_of(F.count(nan_to_null(channel)) for channel in CHANNELS)
-    origin = {
-        "first_subject_id": F.min("subject_id"),
-        "first_seq_no": F.min_by("seq_no", "row_index"),
-        "n_subjects": F.size(F.collect_set("subject_id")),
-    }
-    extra = [
-        *[value.alias(name) for name, value in origin.items()],
-        (size * len(CHANNELS) - n_values).cast("int").alias("n_missing"),
-    ]
-    windows = windowing.feed_windows(_feed(spark, data_dir), size, extra)
+    windows = windowing.feed_windows(_feed(spark, data_dir), settings.data.window_size)
+    origin = "first_subject_id", "first_seq_no", "n_subjects"
     return windows.select("window_id", *origin, *CHANNELS, "n_missing")
 
 

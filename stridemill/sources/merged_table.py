@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridemill.sources import storage
-from stridemill.sources.workspace import OwnFolder
+from stridemill.sources.workspace import OwnFolder, cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -52,8 +52,7 @@ class MergedTable:
         """
         state = self._state()
         bucket = F.pmod(F.xxhash64(self._locality), state["n_buckets"])
-        changes.persist()
-        try:
+        with cached(changes):
             touched = {f"bucket={row[0]}" for row in changes.select(bucket).distinct().collect()}
             if not touched or (batch_no is not None and batch_no <= state["last_batch"]):
                 return
@@ -62,8 +61,6 @@ class MergedTable:
             folder = OwnFolder(self._spark, self._path)
             merged = combine(stored, changes).withColumn("bucket", bucket)
             merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.path)
-        finally:
-            changes.unpersist()
 
         folders = {name: place for name, place in current.items() if name not in touched}
         for name in touched.intersection(storage.list_names(self._spark, folder.path)):

@@ -12,7 +12,7 @@ from stridemill.functions.numeric import nan_to_null
 from stridemill.models.catalog import SavedModel, with_predictions
 from stridemill.operators import episodes
 from stridemill.operators.feed import READING_KEY
-from stridemill.operators.windowing import cut_windows
+from stridemill.operators.windowing import block_windows
 from stridemill.schemas import CHANNELS, WINDOW_SIZE
 from stridemill.sources.merged_table import MergedTable
 from stridemill.streaming.runner import StreamingJob, appending_job
@@ -35,14 +35,7 @@ def complete_blocks(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     Copies are dropped first, so a block changes for the last time when it becomes complete, and
     that is the only time that it is emitted. Until then its partial sums wait in the state.
     """
-    blocks = cut_windows(
-        readings.drop("recorded_at").dropDuplicates(READING_KEY),
-        size,
-        position="seq_no",
-        name="block_no",
-        within=["subject_id"],
-        extra=[F.max("received_at").alias("completed_at")],
-    )
+    blocks = block_windows(readings.drop("recorded_at").dropDuplicates(READING_KEY), size)
     return blocks.select("subject_id", "block_no", *CHANNELS, "label", "completed_at")
 
 

@@ -58,7 +58,7 @@ class UploadTable:
         def windows(readings: DataFrame) -> DataFrame:
             within = ["subject_id", "file_id"]
             cut = cut_windows(readings, settings.window_size, "row_no", "window_no", within)
-            return select_labels(cut, settings.selected_labels).drop("labels")
+            return select_labels(cut, settings.selected_labels).drop("labels", "n_readings")
 
         return cls(spark, folder, _WINDOWS, windows)
 

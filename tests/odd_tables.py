@@ -72,7 +72,8 @@ def _readings(rng):
 
 def _uploads(rng):
     good = "0,1,2,3,4,5,6,1"
-    odd_cells = ["6.0", "6e0", "+.6e1", "6.", "6.5", "2147483648", "-2147483648", " 6", "6d", "nan"]
+    odd_cells = ["6.0", "6e0", "+.6e1", "6.", "6.5", "2147483648", "-2147483648", "1e999", "-0"]
+    odd_cells += [" 6", "6 ", "6 6", "6d", "0x6p0", "nan", "6e", ".", "-", "+-6", "6:0", "6..0"]
     texts = [
         None,
         "",

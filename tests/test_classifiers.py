@@ -132,8 +132,8 @@ def test_the_forest_relies_on_the_channel_that_tells_the_label(spark, tmp_path):
 
 
 def test_trees_read_from_spark_ml_predict_as_they_do_there(tiny_windows):
-    with fitting.TrainingSet(*tiny_windows) as data:
-        grown = fitting.grow_forest(data, ForestSettings(n_estimators=3))
+    data = fitting.TrainingSet(*tiny_windows)
+    grown = fitting.grow_forest(data, ForestSettings(n_estimators=3))
     rows = tiny_windows[0].withColumn("features", array_to_vector(F.array(*CHANNELS)))
     for original, nodes in zip(grown.trees, fitting.read_trees(grown.toDebugString), strict=True):
         differs = ForestModel((0, 1, 2), [nodes]).prediction() != F.col("prediction")
@@ -142,8 +142,8 @@ def test_trees_read_from_spark_ml_predict_as_they_do_there(tiny_windows):
 
 
 def test_the_leaf_budget_bounds_the_trees(tiny_windows):
-    with fitting.TrainingSet(*tiny_windows) as data:
-        forest = fitting.fit_forest(data, ForestSettings(n_estimators=5, max_leaves=8))
+    data = fitting.TrainingSet(*tiny_windows)
+    forest = fitting.fit_forest(data, ForestSettings(n_estimators=5, max_leaves=8))
     assert all(1 < len(tree) <= 2 * 8 - 1 for tree in forest.trees)
 
 
@@ -152,8 +152,8 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(tiny_windows, name):
     windows, sizes = tiny_windows
     texts = set()
     for stored in (windows, windows.repartition(7).sortWithinPartitions("back_x")):
-        with fitting.TrainingSet(stored, sizes) as data:
-            texts.add(files.to_json(fitting.fit(name, data, QUICK.models)))
+        data = fitting.TrainingSet(stored, sizes)
+        texts.add(files.to_json(fitting.fit(name, data, QUICK.models)))
     assert len(texts) == 1
 
 
