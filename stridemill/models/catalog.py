@@ -109,18 +109,19 @@ def current_models(saved: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list
     return list(current.values())
 
 
-def with_predictions(windows: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """Repeat each window for each model, adding ``model_id``, ``model_name`` and ``prediction``.
+def model_answers(models: Sequence[SavedModel]) -> Column:
+    """Selected from windows, gives a row per model: ``model_name``, ``model_id``, ``prediction``.
 
     All models score in one pass. The prediction is null unless all six channels are finite.
     """
+    is_usable = channels_finite()
     answers = [
         F.struct(
-            F.lit(entry.model_id).cast("long").alias("model_id"),
             F.lit(entry.model_name).alias("model_name"),
-            F.when(channels_finite(), entry.model.prediction()).alias("prediction"),
+            F.lit(entry.model_id).cast("long").alias("model_id"),
+            F.when(is_usable, entry.model.prediction()).alias("prediction"),
         )
         for entry in models
     ]
-    no_answers = F.lit(None).cast("array<struct<model_id:long,model_name:string,prediction:int>>")
-    return windows.select("*", F.inline(F.array(*answers) if answers else no_answers))
+    no_answers = F.lit(None).cast("array<struct<model_name:string,model_id:long,prediction:int>>")
+    return F.inline(F.array(*answers) if answers else no_answers)

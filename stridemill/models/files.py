@@ -66,16 +66,21 @@ def from_json(model_name: str, text: str | None, min_classes: int = 2) -> Model:
     _check(list(classes) == sorted(set(classes)), "the classes don't ascend")
 
     if model_name == "random_forest":
-        return ForestModel(classes, [_tree(nodes, classes) for nodes in _list(members.get("trees"))])
+        trees = _list(members.get("trees"))
+        return ForestModel(classes, [_tree(nodes, classes) for nodes in trees])
     if model_name == "logistic_regression":
-        return LogisticModel(classes, *_coefficients(members, len(classes)))
+        return _logistic(members, classes)
     _check(model_name == "svm", "the model name is unknown")
     calibration = None
     with suppress(InvalidInputError):
-        calibration = LogisticModel(classes, *_coefficients(members.get("calibration"), len(classes)))
+        calibration = _logistic(members.get("calibration"), classes)
     return SvmModel(classes, *_coefficients(members, math.comb(len(classes), 2)), calibration)
 
 
+def _logistic(members: Any, classes: tuple[int, ...]) -> LogisticModel:
+    return LogisticModel(classes, *_coefficients(members, len(classes)))
+
+
 def _coefficients(members: Any, n_scores: int) -> tuple[np.ndarray, np.ndarray]:
     _check(isinstance(members, dict), "the coefficients are not in an object")
     weights = [
@@ -103,7 +108,7 @@ def _tree(nodes: Any, classes: tuple[int, ...]) -> np.ndarray:
 def _list(value: Any, length: int | None = None) -> list:
     """A list of that length, or of any length but 0."""
     _check(isinstance(value, list), "a list is absent or of another type")
-    _check(len(value) > 0 if length is None else len(value) == length, "a list has the wrong length")
+    _check(len(value) > 0 if length is None else len(value) == length, "a list has a wrong length")
     return value
 
 

@@ -51,7 +51,7 @@ class LogisticModel(LinearModel):
         highest = F.array_max(F.array(*scores))
         shifted = [score - highest for score in scores]
         log_total = F.log(sum_of(F.exp(score) for score in shifted))
-        return {label: score - log_total for label, score in zip(self.classes, shifted, strict=True)}
+        return dict(zip(self.classes, [score - log_total for score in shifted], strict=True))
 
 
 @dataclass(frozen=True, eq=False)

@@ -18,7 +18,7 @@ class LabelIndex:
         self._classes = classes.withColumn("class_index", F.col("class_index").cast("int"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace ``label`` by ``class_index``; rows with a label outside the index are left out."""
+        """Replace ``label`` by ``class_index``; rows with any other label are left out."""
         return rows.join(broadcast_if_small(self._classes, self.n_classes), "label").drop("label")
 
     def decode(self, rows: DataFrame, name: str) -> DataFrame:
@@ -28,7 +28,7 @@ class LabelIndex:
 
 
 def with_subject_folds(rows: DataFrame, n_folds: int) -> DataFrame:
-    """Deal whole subjects, in order of id, into folds from 0; rows without a subject are left out."""
+    """Deal whole subjects, in order of id, into folds from 0; null subjects are left out."""
     subjects = rows.select("subject_id").where(F.col("subject_id").isNotNull()).distinct()
     seats, n_subjects = with_position(subjects, ["subject_id"], "seat")
     folds = seats.select("subject_id", (F.col("seat") % n_folds).cast("int").alias("fold"))

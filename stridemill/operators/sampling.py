@@ -28,7 +28,7 @@ HISTOGRAM_BITS = 12
 
 @dataclass(frozen=True)
 class Draw:
-    """Of each label's ``sizes`` rows, ``quotas`` are chosen: those with a ticket up to a cut-off."""
+    """Of each label's ``sizes`` rows, ``quotas`` are chosen: the tickets up to a cut-off."""
 
     salt: str
     sizes: Counts
@@ -131,7 +131,8 @@ def draw(
     bucket where a quota ends, until single tickets are left. That takes two passes for up to
     16 million rows of a label, and three for up to 68 billion.
     """
-    tickets = rows.where(F.col("label").isin(*labels)).select("label", _ticket(salt).alias("ticket"))
+    labelled = rows.where(F.col("label").isin(*labels))
+    tickets = labelled.select("label", _ticket(salt).alias("ticket"))
     shift = 64 - HISTOGRAM_BITS
     histograms = _histograms(tickets, shift)
     sizes = {label: sum(histograms[label].values()) for label in sorted(histograms)}

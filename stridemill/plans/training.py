@@ -50,7 +50,9 @@ def parameters(settings: Settings) -> dict[str, object]:
 def split_windows(windows: DataFrame, settings: Settings) -> sampling.Draw:
     """The stratified split that the settings describe."""
     data = settings.data
-    return sampling.draw_train_rows(windows, data.selected_labels, data.test_size, data.random_state)
+    return sampling.draw_train_rows(
+        windows, data.selected_labels, data.test_size, data.random_state
+    )
 
 
 def train(

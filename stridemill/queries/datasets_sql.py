@@ -3,7 +3,7 @@
 from stridemill.queries.windows_sql import ALL_FINITE, CHANNEL_LIST
 from stridemill.schemas import CHANNELS
 
-_WITHOUT_NAN = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in CHANNELS)
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in CHANNELS)
 
 PROCESSED_ROWS = f"SELECT {_WITHOUT_NAN}, label FROM feature_windows"
 

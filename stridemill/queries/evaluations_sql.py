@@ -1,7 +1,8 @@
 """DuckDB statements of the results in ``evaluations``."""
 
-MODEL_ORDER = """
-    list_position(['random_forest', 'logistic_regression', 'svm'], model_name) NULLS LAST, model_name
+_MODEL_ORDER = """
+    list_position(['random_forest', 'logistic_regression', 'svm'], model_name) NULLS LAST,
+    model_name
 """
 
 JUDGED = """judged AS (
@@ -17,7 +18,7 @@ accuracies AS (
 ),
 ranked AS (
     SELECT *,
-        row_number() OVER (PARTITION BY eval_id ORDER BY accuracy DESC, {MODEL_ORDER}) AS place,
+        row_number() OVER (PARTITION BY eval_id ORDER BY accuracy DESC, {_MODEL_ORDER}) AS place,
         (count(*) OVER (PARTITION BY eval_id))::INT AS n_models,
         (count(*) OVER (PARTITION BY eval_id, accuracy))::INT AS n_tied
     FROM accuracies

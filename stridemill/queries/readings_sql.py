@@ -44,7 +44,8 @@ FROM (SELECT *, CASE WHEN isfinite(cell) THEN cell END AS x FROM cells) GROUP BY
 BOUTS = f"""
 WITH {NUMBERED},
 islands AS (
-    SELECT *, subject_row - row_number() OVER (PARTITION BY subject_id, label ORDER BY seq_no) AS run
+    SELECT *,
+        subject_row - row_number() OVER (PARTITION BY subject_id, label ORDER BY seq_no) AS run
     FROM numbered WHERE label IS NOT NULL
 ),
 bouts AS (
@@ -75,7 +76,8 @@ states AS (
     FROM numbered
 ),
 islands AS (
-    SELECT *, subject_row - row_number() OVER (PARTITION BY subject_id, sensor ORDER BY seq_no) run
+    SELECT *,
+        subject_row - row_number() OVER (PARTITION BY subject_id, sensor ORDER BY seq_no) AS run
     FROM states WHERE sensor IS NOT NULL
 )
 SELECT subject_id, min(seq_no) AS first_seq_no, max(seq_no) AS last_seq_no, sensor,

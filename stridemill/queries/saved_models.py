@@ -23,7 +23,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the current version of each saved model to every window, and store the predictions."""
     models = catalog.current_models(read_table(spark, data_dir, "saved_models"))
     windows = read_table(spark, data_dir, "feature_windows").where(channels_finite())
-    predictions = catalog.with_predictions(windows, models).select(
+    predictions = windows.select("*", catalog.model_answers(models)).select(
         "model_name", "window_id", "model_id", "label", "prediction"
     )
     return write_table(predictions, f"{output_dir(spark, out_dir)}/predictions.parquet")
@@ -36,7 +36,7 @@ def classify_readings(
     forests = catalog.current_models(read_table(spark, data_dir, "saved_models"), ["random_forest"])
     feed = Feed(read_table(spark, data_dir, "sensor_readings"))
     windows = windows_per_subject(feed, settings.data.window_size)
-    timeline = catalog.with_predictions(windows, forests).select(
+    timeline = windows.select("*", catalog.model_answers(forests)).select(
         "subject_id", "window_no", "first_seq_no", "model_id", "label", "prediction"
     )
     return write_table(timeline, f"{output_dir(spark, out_dir)}/timeline.parquet")

@@ -53,7 +53,9 @@ def stream_classify_readings(
     return feed.classify_job(readings, models, folder, settings.data.window_size).catch_up()
 
 
-def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_label_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch the label distribution of the live feed hour by hour."""
     folder = f"{output_dir(spark, out_dir)}/hourly_labels"
     readings = stream_table(spark, data_dir, "sensor_readings", folder)

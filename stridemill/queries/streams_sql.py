@@ -51,7 +51,8 @@ pauses AS (
 ),
 members AS (
     SELECT *,
-        count(*) FILTER (pause > 60e6) OVER (PARTITION BY subject_id ORDER BY recorded_at) session_no
+        count(*) FILTER (pause > 60e6) OVER (PARTITION BY subject_id ORDER BY recorded_at)
+            AS session_no
     FROM pauses
 )
 SELECT subject_id, min(recorded_at) AS started_at, max(recorded_at) AS ended_at,

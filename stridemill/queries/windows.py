@@ -76,7 +76,8 @@ def window_label_votes(
 def subject_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Windows that start again for each subject, so that none mixes two people."""
     windows = windowing.windows_per_subject(_feed(spark, data_dir), settings.data.window_size)
-    return windows.select("subject_id", "window_no", "first_seq_no", "last_seq_no", *CHANNELS, "label")
+    place = "subject_id", "window_no", "first_seq_no", "last_seq_no"
+    return windows.select(*place, *CHANNELS, "label")
 
 
 def label_distribution(

@@ -54,7 +54,9 @@ WINDOWS_PER_SUBJECT = f"{NUMBERED}, " + full_windows(
     "min(seq_no) AS first_seq_no, max(seq_no) AS last_seq_no",
 )
 
-READING_POSITIONS = f"WITH {NUMBERED} SELECT subject_id, seq_no, row_index, subject_row FROM numbered"
+READING_POSITIONS = f"""
+WITH {NUMBERED} SELECT subject_id, seq_no, row_index, subject_row FROM numbered
+"""
 
 SELECTED_WINDOWS = f"""
 WITH {_feed_windows()}

@@ -15,6 +15,11 @@ from stridemill.sources.workspace import OwnFolder, cached
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def neighbourhood(key: str) -> Column:
+    """A locality for ids that are given out in order: 1,024 neighbours tend to change together."""
+    return F.shiftright(key, 10)
+
+
 class MergedTable:
     """Rows in hash buckets, and a small file that names the current folder of each bucket.
 

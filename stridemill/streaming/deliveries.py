@@ -1,0 +1,121 @@
+"""Dropping redelivered rows from a stream, however late they come, with one bit of state per row.
+
+Without a watermark, ``dropDuplicates`` keeps a state entry for every row ever seen, and it sends
+all copies of a row to one task. These rows are identified by their position in a series, so one
+small bitmap can remember thousands of neighbouring positions instead. Rows travel to their bitmap
+in Arrow *parcels* packed on the map side, which is also where a flood of copies collapses.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+_POSITIONS_PER_BITMAP = 2**16
+_STATE = "seen binary, waiting binary"
+
+# Spark passes thousands of parcels to Python at a time, whatever their size, so they stay small.
+_ROWS_PER_PARCEL = 256
+
+
+def first_deliveries(
+    rows: DataFrame, series: Sequence[str], position: str, block_size: int = 1
+) -> DataFrame:
+    """Each row of a stream once. Its ``series`` columns and its ``position`` must not be null.
+
+    With a ``block_size``, a row waits in the state until all positions of its block,
+    ``position // block_size``, have arrived; the whole block then leaves in one batch.
+    """
+    width = block_size * math.ceil(_POSITIONS_PER_BITMAP / block_size)
+    schema = to_arrow_schema(rows.schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _parcels(batch.cast(schema), series, position, width)
+
+    def release(
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        bitmap, waiting = state.getOption or (None, None)
+        bits = np.frombuffer(zlib.decompress(bitmap) if bitmap else bytes(1), np.uint8)
+        seen = np.unpackbits(bits, count=width).view(bool)
+        held = [_opened([waiting], schema)] if waiting else []
+        for part in parts:
+            arrived = _opened(part["parcel"], schema)
+            places, first = np.unique(arrived[position].to_numpy() % width, return_index=True)
+            held.append(arrived.take(first[~seen[places]]))
+            seen[places] = True
+
+        new = pa.concat_batches(held)
+        is_complete = seen.reshape(-1, block_size).all(axis=1)
+        leaves = is_complete[new[position].to_numpy() % width // block_size]
+        waiting = None if leaves.all() else _sealed(new.filter(~leaves))
+        state.update((zlib.compress(np.packbits(seen)), waiting))
+        if leaves.any():
+            leaving = pa.table(new.filter(leaves)).to_batches(_ROWS_PER_PARCEL)
+            yield pd.DataFrame({"parcel": list(map(_sealed, leaving))})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _opened(batch["parcel"].to_pylist(), schema)
+
+    bitmap_key = StructType([rows.schema[name] for name in series]).add("bitmap_no", "long")
+    return (
+        rows.mapInArrow(pack, f"{bitmap_key.toDDL()}, parcel binary")
+        .groupBy(bitmap_key.names)
+        .applyInPandasWithState(
+            release, "parcel binary", _STATE, "append", GroupStateTimeout.NoTimeout
+        )
+        .mapInArrow(unpack, rows.schema)
+    )
+
+
+def first_deliveries_of_short_series(
+    rows: DataFrame, series_no: str, series: Sequence[str], position: str
+) -> DataFrame:
+    """The same for many short, numbered series: 64 neighbours share a bitmap, 1,024 bits each."""
+    tile = {"tile_row": F.shiftright(series_no, 6), "tile_column": F.shiftright(position, 10)}
+    place = F.col(series_no).bitwiseAND(63) * 1024 + F.col(position).bitwiseAND(1023)
+    tiled = rows.withColumns({**tile, "place": place})
+    return first_deliveries(tiled, [*tile, *series], "place").select(rows.columns)
+
+
+def _parcels(
+    batch: pa.RecordBatch, series: Sequence[str], position: str, width: int
+) -> pa.RecordBatch:
+    """The distinct rows of a batch, in parcels that each belong to one bitmap."""
+    batch = batch.sort_by([(name, "ascending") for name in (*series, position)])
+    batch = batch.take(_run_starts(batch.select([*series, position])))
+    bitmap_no = pa.array(batch[position].to_numpy() // width, pa.int64())
+    keys = batch.select(series).append_column("bitmap_no", bitmap_no)
+    starts = np.union1d(_run_starts(keys), np.arange(0, batch.num_rows, _ROWS_PER_PARCEL))
+    ends = [*starts[1:], batch.num_rows]
+    parcels = [_sealed(batch[start:end]) for start, end in zip(starts, ends, strict=True)]
+    return keys.take(starts).append_column("parcel", pa.array(parcels))
+
+
+def _run_starts(batch: pa.RecordBatch) -> np.ndarray:
+    """The indexes of the rows that differ from the row before them."""
+    differs = [np.asarray(pc.not_equal(column[1:], column[:-1])) for column in batch.columns]
+    return np.flatnonzero(np.append(True, np.any(differs, axis=0)))
+
+
+def _sealed(batch: pa.RecordBatch) -> bytes:
+    return batch.serialize().to_pybytes()
+
+
+def _opened(parcels: Iterable[bytes], schema: pa.Schema) -> pa.RecordBatch:
+    batches = [pa.ipc.read_record_batch(pa.py_buffer(parcel), schema) for parcel in parcels]
+    return pa.concat_batches(batches)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stridemill.functions.channels import channels_finite
 from stridemill.functions.numeric import nan_to_null
-from stridemill.models.catalog import SavedModel, with_predictions
+from stridemill.models.catalog import SavedModel, model_answers
 from stridemill.operators import episodes
 from stridemill.operators.feed import READING_KEY
 from stridemill.operators.windowing import block_windows
 from stridemill.schemas import CHANNELS, WINDOW_SIZE
 from stridemill.sources.merged_table import MergedTable
+from stridemill.streaming.deliveries import first_deliveries
 from stridemill.streaming.runner import StreamingJob, appending_job
 
 _SESSION_COLUMNS = (
@@ -23,34 +24,38 @@ _SESSION_COLUMNS = (
 )
 
 
+def new_readings(readings: DataFrame, block_size: int = 1) -> DataFrame:
+    """Each reading of the live feed once, as soon as its block of ``seq_no`` values is complete."""
+    return first_deliveries(readings, ["subject_id"], "seq_no", block_size)
+
+
 def ingest_job(readings: DataFrame, folder: str) -> StreamingJob:
     """Store each reading once, with null in place of NaN."""
-    cleaned = readings.withColumns({channel: nan_to_null(channel) for channel in CHANNELS})
-    return appending_job(cleaned.dropDuplicates(READING_KEY), folder)
+    cleaned = {channel: nan_to_null(channel) for channel in CHANNELS}
+    return appending_job(new_readings(readings), folder, lambda new: new.withColumns(cleaned))
 
 
-def complete_blocks(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
-    """A window for each block of ``size`` consecutive ``seq_no`` values, once all have arrived.
-
-    Copies are dropped first, so a block changes for the last time when it becomes complete, and
-    that is the only time that it is emitted. Until then its partial sums wait in the state.
-    """
-    blocks = block_windows(readings.drop("recorded_at").dropDuplicates(READING_KEY), size)
-    return blocks.select("subject_id", "block_no", *CHANNELS, "label", "completed_at")
+def window_job(readings: DataFrame, folder: str, size: int = WINDOW_SIZE) -> StreamingJob:
+    """Store each block of ``size`` consecutive ``seq_no`` values as a window, once complete."""
 
+    def windows(blocks: DataFrame) -> DataFrame:
+        columns = ["subject_id", "block_no", *CHANNELS, "label", "completed_at"]
+        return block_windows(blocks, size).select(columns)
 
-def window_job(readings: DataFrame, folder: str, size: int = WINDOW_SIZE) -> StreamingJob:
-    """Store each block as a window when it is complete."""
-    return appending_job(complete_blocks(readings, size), folder)
+    return appending_job(new_readings(readings.drop("recorded_at"), size), folder, windows)
 
 
 def classify_job(
     readings: DataFrame, models: Sequence[SavedModel], folder: str, size: int = WINDOW_SIZE
 ) -> StreamingJob:
     """Store each model's prediction for each complete block with six finite means."""
-    predictions = with_predictions(complete_blocks(readings, size).where(channels_finite()), models)
-    columns = ["subject_id", "block_no", "model_name", "model_id", "prediction"]
-    return appending_job(predictions.select(columns), folder)
+    is_usable, answers = channels_finite(), model_answers(models)
+
+    def predictions(blocks: DataFrame) -> DataFrame:
+        windows = block_windows(blocks, size).where(is_usable)
+        return windows.select("subject_id", "block_no", answers)
+
+    return appending_job(new_readings(readings.drop("recorded_at"), size), folder, predictions)
 
 
 def session_job(readings: DataFrame, folder: str, max_pause_seconds: int = 60) -> StreamingJob:
@@ -66,8 +71,8 @@ def session_job(readings: DataFrame, folder: str, max_pause_seconds: int = 60) -
     def rejoin(sessions: DataFrame, spans: DataFrame) -> DataFrame:
         return episodes.join_spans(sessions.unionByName(spans), max_pause_seconds)
 
-    def apply(new_readings: DataFrame, batch_no: int) -> None:
-        table.merge(episodes.recording_spans(new_readings, max_pause_seconds), rejoin, batch_no)
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        table.merge(episodes.recording_spans(batch, max_pause_seconds), rejoin, batch_no)
 
     timed = readings.select(*READING_KEY, "recorded_at", "label").dropna(subset="recorded_at")
-    return StreamingJob(timed.dropDuplicates(READING_KEY), folder, apply, table.read)
+    return StreamingJob(new_readings(timed), folder, apply, table.read)

@@ -9,6 +9,8 @@ from stridemill.functions.numeric import MICROS_PER_SECOND, micros_between, utc_
 from stridemill.operators import metrics
 from stridemill.operators.feed import READING_KEY
 from stridemill.sources.merged_table import MergedTable
+from stridemill.streaming.deliveries import first_deliveries_of_short_series
+from stridemill.streaming.feed import new_readings
 from stridemill.streaming.runner import StreamingJob
 
 
@@ -18,7 +20,7 @@ def label_count_job(readings: DataFrame, folder: str, late_seconds: int = 60) ->
     counts = (
         readings.dropna(subset=["recorded_at", "label"])
         .select(*READING_KEY, "recorded_at", "label", is_late.alias("is_late"))
-        .dropDuplicates(READING_KEY)
+        .transform(new_readings)
         .groupBy(F.window("recorded_at", "1 hour")["start"].alias("hour_start"), "label")
         .agg(F.count("*").alias("n_readings"), F.count_if("is_late").alias("n_late"))
     )
@@ -29,11 +31,10 @@ def accuracy_job(
     predictions: DataFrame, folder: str, length: str = "24 hours", step: str = "6 hours"
 ) -> StreamingJob:
     """Per sliding period and model: distinct predictions, and the share of them that is right."""
-    identity = [*metrics.MODEL_KEY, "window_no"]
     accuracies = (
         metrics.judged(predictions)
-        .select(*identity, "scored_at", metrics.is_right().alias("is_right"))
-        .dropDuplicates(identity)
+        .select(*metrics.MODEL_KEY, "window_no", "scored_at", metrics.is_right().alias("is_right"))
+        .transform(first_deliveries_of_short_series, "eval_id", ["model_name"], "window_no")
         .groupBy(F.window("scored_at", length, step)["start"].alias("period_start"), "model_name")
         .agg(F.count("*").alias("n"), F.count_if("is_right").alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n"))
@@ -48,4 +49,4 @@ def _upserting_job(totals: DataFrame, folder: str, start: str, group: str) -> St
     def apply(changed: DataFrame, batch_no: int) -> None:
         table.upsert(changed, [start, group])
 
-    return StreamingJob(totals, folder, apply, table.read)
+    return StreamingJob(totals, folder, apply, table.read, output_mode="update")

@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stridemill.operators.tracking import current_entries
-from stridemill.sources.merged_table import MergedTable
+from stridemill.sources.merged_table import MergedTable, neighbourhood
 from stridemill.streaming.runner import StreamingJob
 
-# Runs with neighbouring ids log at about the same time, so 1,024 of them share a bucket.
-_NEIGHBOUR_BITS = 10
-
 
 def current_entry_job(entries: DataFrame, folder: str) -> StreamingJob:
     """Keep the newest entry of each run, kind and key.
 
     Taking the newest doesn't depend on the order of the batches, or on how often one is merged.
     """
-    table = MergedTable(
-        entries.sparkSession,
-        f"{folder}/table",
-        current_entries(entries).schema,
-        F.shiftright("run_id", _NEIGHBOUR_BITS),
-    )
+    schema = current_entries(entries).schema
+    table = MergedTable(entries.sparkSession, f"{folder}/table", schema, neighbourhood("run_id"))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         table.merge(current_entries(batch), lambda old, new: current_entries(old.unionByName(new)))

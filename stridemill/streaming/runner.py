@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridemill.schemas import TABLES
+from stridemill.session import session_settings
 from stridemill.sources import storage
 from stridemill.sources.tables import read_table, table_path
 
 _MAX_FILES_PER_BATCH = 1000
+_STARTING = threading.Lock()
 
 # Rows count however late they come, so state never expires and must not live on the heap.
 _STATE_CONF = {
@@ -56,13 +59,13 @@ class StreamingJob:
 
     The table and the checkpoint share ``folder``; starting a job on the same folder again resumes
     it. Spark may repeat the batch that a stop interrupted, so ``apply`` must be safe to repeat.
-    Of a running aggregate, a batch holds the rows that changed.
     """
 
     stream: DataFrame
     folder: str
     apply: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
+    output_mode: str = "append"
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``.
@@ -72,20 +75,16 @@ class StreamingJob:
         """
         spark = self.stream.sparkSession
         writer = (
-            self.stream.writeStream.outputMode("update")
+            self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        wanted = {**_STATE_CONF, **partitions}
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = {**_STATE_CONF, "spark.sql.shuffle.partitions": cores}
+        with _STARTING:
+            settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+            with session_settings(spark, settings):
+                return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
@@ -97,18 +96,21 @@ class StreamingJob:
         return self.read()
 
 
-def appending_job(stream: DataFrame, folder: str) -> StreamingJob:
-    """A job for rows that are final when they appear. Each batch is one partition of the table.
+def appending_job(
+    stream: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame]
+) -> StreamingJob:
+    """A job that stores the rows that it derives from each batch as one partition of a table.
 
     A repeated batch overwrites its first attempt, so no row is stored twice.
     """
     spark, table = stream.sparkSession, f"{folder}/table"
 
-    def append(rows: DataFrame, batch_no: int) -> None:
-        rows.write.parquet(f"{table}/batch_no={batch_no}", mode="overwrite")
+    def append(batch: DataFrame, batch_no: int) -> None:
+        derive(batch).write.parquet(f"{table}/batch_no={batch_no}", mode="overwrite")
 
     def read() -> DataFrame:
-        paths = [table] if storage.exists(spark, table) else []
-        return spark.read.schema(stream.schema).parquet(*paths).drop("batch_no")
+        if not storage.is_complete(spark, f"{table}/batch_no=0"):
+            return derive(spark.createDataFrame([], stream.schema))
+        return spark.read.parquet(table).drop("batch_no")
 
     return StreamingJob(stream, folder, append, read)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridemill.operators.windowing import cut_windows, select_labels
 from stridemill.schemas import CHANNELS
 from stridemill.settings import DEFAULTS, DataSettings
-from stridemill.sources.merged_table import MergedTable
+from stridemill.sources.merged_table import MergedTable, neighbourhood
 from stridemill.sources.subject_files import SubjectFiles, newest_uploads, quarantined
 from stridemill.sources.tables import write_table
 from stridemill.streaming.runner import StreamingJob
@@ -42,7 +42,9 @@ class UploadTable:
         self._folder = folder
         self._columns = columns
         self._derive = derive
-        self._in_force = MergedTable(spark, f"{folder}/in_force", _IN_FORCE, F.col("subject_id"))
+        self._in_force = MergedTable(
+            spark, f"{folder}/in_force", _IN_FORCE, neighbourhood("subject_id")
+        )
 
     @classmethod
     def of_readings(cls, spark: SparkSession, folder: str) -> UploadTable:
@@ -67,7 +69,7 @@ class UploadTable:
         return StreamingJob(uploads, self._folder, self.apply, self.read)
 
     def apply(self, uploads: DataFrame, batch_no: int) -> None:
-        """Apply one batch, in any order and any number of times; quarantine its unreadable files."""
+        """Apply one batch, in any order and any number of times; quarantine unreadable files."""
         files = SubjectFiles.from_uploads(uploads)
         try:
             quarantine = f"{self._folder}/quarantine/batch_no={batch_no}"

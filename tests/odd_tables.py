@@ -99,14 +99,15 @@ def _uploads(rng):
 
 
 def _windows(rng):
-    labels = _labels(rng, 400)
-    rows = [(3 * no - 50, rng.choice([None, 501]), *_channels(rng), labels[no]) for no in range(400)]
+    labels = enumerate(_labels(rng, 400))
+    rows = [(3 * no - 50, rng.choice([None, 501]), *_channels(rng), label) for no, label in labels]
     extremes = [5e-324, 1.7976931348623157e308, -math.inf, 0.1 + 0.2, 1e-7, 2e23]
     return [*rows, (LARGEST, *[None] * 8), (-LARGEST, *[None] * 8), (5000, 1, *extremes, 1)]
 
 
 def _predictions(rng):
-    names = [*MODEL_NAMES, "best", "SVM", "svm ", 'a "quoted"\nname', "größe", "\uff5e", "\U0001f332"]
+    names = [*MODEL_NAMES, "best", "SVM", "svm ", 'a "quoted"\nname']
+    names += ["größe", "\uff5e", "\U0001f332"]
     rows = []
     for eval_id in range(-1, 14):
         windows = range(-70, 200) if eval_id == 1 else rng.sample(range(10**9), rng.choice([1, 4]))

@@ -20,6 +20,14 @@ QUICK = Settings().updated(
     {"models.random_forest.n_estimators": 4, "models.logistic_regression.max_iter": 15}
 )
 
+# Small tables planned like large ones (many partitions, no automatic broadcast), and off UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
+
 
 def at(seconds):
     """A UTC time, so many seconds into the tests' first day."""
@@ -50,7 +58,8 @@ def add_rows(data_dir, name, rows):
     schema = to_arrow_schema(TABLES[name])
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
@@ -71,9 +80,8 @@ def tuples(frame, *columns):
     return _sorted([tuple(row) for row in frame.select(*columns or "*").collect()])
 
 
-def assert_same_table(frame, expected):
-    """A DataFrame has an Arrow table's columns, types and rows, in any row order."""
-    actual = frame.toArrow()
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns, types and rows, in any row order."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected), strict=True):

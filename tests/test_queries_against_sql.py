@@ -1,5 +1,7 @@
 """Every query with an exact result, compared with its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stridemill.errors import MissingInputError
@@ -22,7 +24,8 @@ from stridemill.queries import (
     windows_sql,
 )
 from stridemill.schemas import TABLES
-from tests.support import add_rows, assert_same_table, run_sql
+from stridemill.session import session_settings
+from tests.support import LIKE_A_CLUSTER, add_rows, assert_same_table, run_sql
 
 STATEMENTS = {
     uploads.ingest_subject_files: uploads_sql.NEWEST_FILE_READINGS,
@@ -87,19 +90,45 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_on_sample_tables(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
+def run_selected(request, spark, data_dir, test):
+    """Run the queries selected for a test side by side; small jobs spend most time waiting."""
+    items = [item for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query)
+            for query in (item.callspec.params["query"] for item in items)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_dir):
+    return run_selected(request, spark, data_dir, test_on_sample_tables)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        return run_selected(request, spark, odd_dir, test_on_odd_tables)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir, test_on_empty_tables)
+
+
+def test_on_sample_tables(query, on_sample, data_dir):
+    assert_same_table(on_sample[query].result(), run_sql(data_dir, STATEMENTS[query]))
 
 
-def test_on_odd_tables(spark, query, odd_dir, as_on_a_cluster):
+def test_on_odd_tables(query, on_odd, odd_dir):
     expected = run_sql(odd_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, odd_dir), expected)
+    assert_same_table(on_odd[query].result(), expected)
 
 
-def test_on_empty_tables(spark, query, empty_dir):
+def test_on_empty_tables(query, on_empty, empty_dir):
     if query in NEED_INPUT:
         with pytest.raises(MissingInputError):
-            query(spark, empty_dir)
+            on_empty[query].result()
     else:
-        assert_same_table(query(spark, empty_dir), run_sql(empty_dir, STATEMENTS[query]))
+        assert_same_table(on_empty[query].result(), run_sql(empty_dir, STATEMENTS[query]))

@@ -29,7 +29,7 @@ def loadable(data_dir):
 
 
 def current(data_dir):
-    return list({name: (number, name, model) for number, name, model in loadable(data_dir)}.values())
+    return list({name: (no, name, model) for no, name, model in loadable(data_dir)}.values())
 
 
 def predictions(data_dir, windows, models):
@@ -106,11 +106,12 @@ def test_the_report_marks_the_newest_loadable_file(spark, tmp_path):
 
 def test_ties_go_to_the_smallest_class(spark, tmp_path):
     circular = {**LINEAR, "intercepts": [1, 0, 1]}
-    models = model_rows(("random_forest", FOREST), ("logistic_regression", LINEAR), ("svm", circular))
-    add_rows(tmp_path, "saved_models", models)
+    models = ("random_forest", FOREST), ("logistic_regression", LINEAR), ("svm", circular)
+    add_rows(tmp_path, "saved_models", model_rows(*models))
     rows = [(1, 501, *[0.5] * 6, None), (2, 501, *[0.5] * 5, None, 1)]
     scored = saved_models.score_saved_models(spark, add_rows(tmp_path, "feature_windows", rows))
-    assert tuples(scored, "model_id", "window_id", "prediction") == [(0, 1, 6), (1, 1, 6), (2, 1, 1)]
+    answers = tuples(scored, "model_id", "window_id", "prediction")
+    assert answers == [(0, 1, 6), (1, 1, 6), (2, 1, 1)]
 
 
 def test_batch_scoring_equals_brute_force(spark, data_dir):
@@ -155,7 +156,8 @@ def test_evaluation_equals_brute_force(spark, tiny_dir, out_dir, monkeypatch, mo
         own = [row for row in result if row.model_id == model_id]
         grid = {(a, b): counts[a, b] for a in model["classes"] for b in model["classes"]}
         assert {(row.label, row.prediction): row.n for row in own} == grid
-        assert all((row.accuracy, row.macro_f1) == pytest.approx((accuracy, macro_f1)) for row in own)
+        for row in own:
+            assert (row.accuracy, row.macro_f1) == pytest.approx((accuracy, macro_f1))
 
     best = {f"{row.model_name}_{row.model_id}" for row in result if row.is_best}
     assert best == {max(accuracies, key=accuracies.get)}

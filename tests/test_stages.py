@@ -30,13 +30,15 @@ def trained(spark, data_dir, tmp_path_factory):
 @pytest.fixture
 def models_only(trained, out_dir):
     """A new output folder that holds nothing but the trained models."""
-    shutil.copytree(trained[0] / "models", Path(out_dir, "models"), ignore=shutil.ignore_patterns(".*"))
+    checksums = shutil.ignore_patterns("*.crc")
+    shutil.copytree(trained[0] / "models", Path(out_dir, "models"), ignore=checksums)
     return out_dir
 
 
 def logged(spark, out_dir, kind):
     entries = read_table(spark, f"{out_dir}/run_log", "run_entries").where(F.col("kind") == kind)
-    return dict(tuples(entries, "entry_key", "value_double" if kind == "metric" else "value_string"))
+    value = "value_double" if kind == "metric" else "value_string"
+    return dict(tuples(entries, "entry_key", value))
 
 
 def fail(*arguments):
@@ -45,13 +47,14 @@ def fail(*arguments):
 
 def test_preprocessing_writes_exactly_the_kept_windows(spark, each_dir, out_dir):
     windows = stages.preprocess_subject_files(spark, each_dir, out_dir)
-    assert_same_table(windows.drop("kept"), run_sql(each_dir, stages_sql.WINDOWS_BEFORE_BALANCING))
+    expected = run_sql(each_dir, stages_sql.WINDOWS_BEFORE_BALANCING)
+    assert_same_table(windows.drop("kept").toArrow(), expected)
     counts = tuples(windows.groupBy("label").agg(F.count("*"), F.count_if("kept")))
     quota = min(size for _, size, _ in counts)
     assert [(label, kept) for label, _, kept in counts] == [(1, quota), (6, quota), (7, quota)]
 
-    path = logged(spark, out_dir, "artifact")["processed_data"]
-    assert tuples(processed.read_csv(spark, path)) == tuples(windows.where("kept"), *CHANNELS, "label")
+    written = processed.read_csv(spark, logged(spark, out_dir, "artifact")["processed_data"])
+    assert tuples(written) == tuples(windows.where("kept"), *CHANNELS, "label")
     assert logged(spark, out_dir, "metric") == {
         "raw_data_size": run_sql(each_dir, uploads_sql.NEWEST_FILE_READINGS).num_rows,
         "processed_data_size": 3 * quota,
@@ -66,7 +69,8 @@ def test_preprocessing_follows_its_settings(spark, tmp_path, out_dir):
     source = [str(path) for path in paths]
     settings = Settings().updated({"data": {"window_size": 2, "selected_labels": [2, 3]}})
     unbalanced = settings.updated({"preprocessing.undersampling": False})
-    assert preprocess(spark, source, out_dir, settings, usable_only=False).class_counts == {2: 2, 3: 2}
+    with_unusable = preprocess(spark, source, out_dir, settings, usable_only=False)
+    assert with_unusable.class_counts == {2: 2, 3: 2}
     assert preprocess(spark, source, out_dir, unbalanced).class_counts == {2: 3, 3: 1}
     with pytest.raises(InvalidInputError):
         preprocess(spark, source, out_dir, settings.updated({"data.selected_labels": [1, 6]}))
@@ -127,7 +131,9 @@ def test_evaluation_refuses_other_data_than_training_saw(spark, tiny_dir, models
         evaluate(spark, table_path(tiny_dir, "feature_windows"), models_only)
 
 
-def test_a_model_that_fails_is_left_out_with_its_earlier_file(spark, tmp_path, models_only, monkeypatch):
+def test_a_model_that_fails_is_left_out_with_its_earlier_file(
+    spark, tmp_path, models_only, monkeypatch
+):
     rows = [window(no, 1 if no % 2 else 6) for no in range(40)] + [window(40, 7)]
     data_dir = add_rows(tmp_path, "feature_windows", rows)
     monkeypatch.setattr(fitting, "fit_forest", fail)

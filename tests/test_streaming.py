@@ -2,16 +2,27 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stridemill.queries import runs_sql, streams, streams_sql, uploads_sql
 from stridemill.schemas import TABLES
 from stridemill.streaming import feed, monitoring
+from stridemill.streaming.deliveries import _opened, _parcels
 from stridemill.streaming.run_entries import current_entry_job
 from stridemill.streaming.runner import stream_table
 from stridemill.streaming.uploads import UploadTable
-from tests.support import HEADER, add_rows, assert_same_table, at, csv_text, reading, run_sql, tuples
+from tests.support import (
+    HEADER,
+    add_rows,
+    assert_same_table,
+    at,
+    csv_text,
+    reading,
+    run_sql,
+    tuples,
+)
 
 
 def upload_window_job(uploads, folder):
@@ -43,7 +54,7 @@ def test_a_stop_between_table_and_checkpoint_doubles_nothing(
     with pytest.raises(StreamingQueryException, match="made to fail"):
         replace(job, apply=apply_then_fail).catch_up()
     resumed = make_job(stream_table(spark, odd_dir, table, out_dir), out_dir)
-    assert_same_table(resumed.catch_up(), run_sql(odd_dir, statement))
+    assert_same_table(resumed.catch_up().toArrow(), run_sql(odd_dir, statement))
 
 
 def test_a_reading_redelivered_after_a_restart_is_stored_once(spark, tmp_path, out_dir):
@@ -85,10 +96,24 @@ def test_only_a_later_readable_upload_replaces_a_subjects_rows(spark, out_dir):
     assert tuples(quarantined, "file_id", "status") == [(4, "bad_value")]
 
 
-def test_a_single_file_is_replayed_in_batches_and_the_session_is_left_alone(spark, tiny_dir, out_dir):
+def test_a_single_file_is_replayed_in_batches_and_no_setting_changes(spark, tiny_dir, out_dir):
     before, sizes = dict(spark.conf.getAll), []
     job = feed.ingest_job(stream_table(spark, tiny_dir, "sensor_readings", out_dir), out_dir)
     replace(job, apply=lambda rows, batch_no: sizes.append(rows.count())).catch_up()
     assert len(sizes) == 3
     assert sum(sizes) == run_sql(tiny_dir, "SELECT DISTINCT * FROM sensor_readings").num_rows
     assert spark.conf.getAll == before
+
+
+def test_a_flood_of_copies_leaves_its_task_as_one_row():
+    batch = pa.record_batch({"subject_id": [1] * 9999 + [2], "seq_no": [-7] * 10_000})
+    parcels = _parcels(batch, ["subject_id"], "seq_no", width=100).to_pylist()
+    assert [(row["subject_id"], row["bitmap_no"]) for row in parcels] == [(1, -1), (2, -1)]
+    content = _opened([parcels[0]["parcel"]], batch.schema)
+    assert content.to_pylist() == [{"subject_id": 1, "seq_no": -7}]
+
+
+def test_thousands_of_readings_share_one_entry_of_state(spark, tiny_dir, out_dir):
+    stored = streams.stream_ingest_readings(spark, tiny_dir, out_dir).toPandas()
+    state = spark.read.format("statestore").load(f"{out_dir}/live_readings/checkpoint")
+    assert len(stored) <= state.count() < stored.n_rows.sum() / 100

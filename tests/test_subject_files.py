@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from stridemill.errors import InvalidInputError, MissingInputError
 from stridemill.queries import uploads
+from stridemill.session import session_settings
 from stridemill.sources.subject_files import READING_COLUMNS, SubjectFiles
 from tests.support import HEADER, add_rows, at, csv_text, tuples
 
@@ -66,11 +67,11 @@ def test_listed_files_that_are_missing_are_reported_and_passed_over(spark, folde
     assert "missing" in caplog.text
 
 
-def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, set_conf, as_on_a_cluster):
-    set_conf("spark.sql.files.maxPartitionBytes", "20000")
+def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, as_on_a_cluster):
     (tmp_path / "9.csv").write_text(csv_text(range(5000)))
     (tmp_path / "10.csv").write_text(csv_text(range(5000, 6000)))
-    readings = SubjectFiles.load(spark, str(tmp_path)).numbered_readings()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        readings = SubjectFiles.load(spark, str(tmp_path)).numbered_readings()
     in_place = (F.col("row_index") == F.col("label")) & (F.col("row_no") == F.col("time_text"))
     assert tuples(readings.agg(F.count("*"), F.count_if(in_place))) == [(6000, 6000)]
 

@@ -21,7 +21,8 @@ def test_a_window_takes_the_commonest_label_and_skips_missing_values(spark):
     values = [0.5, math.nan, None, 1.5, None, None, math.nan, None, 1.0, 2.0, 3.0, 6.0, 9.0]
     rows = [reading(1, 5 * no, *row) for no, row in enumerate(zip(labels, values, strict=True))]
     cut = windowing.feed_windows(feed_of(spark, rows), size=4)
-    assert tuples(cut, "window_id", "back_x", "label") == [(0, 1.0, 1), (1, None, None), (2, 3.0, 12)]
+    expected = [(0, 1.0, 1), (1, None, None), (2, 3.0, 12)]
+    assert tuples(cut, "window_id", "back_x", "label") == expected
 
 
 def test_windows_cross_subjects_unless_they_restart(spark):

@@ -35,7 +35,7 @@ def test_all_stages_lead_from_files_to_the_best_model(spark, data_dir, out_dir):
     assert all(0.65 <= row.training_accuracy == row.evaluation_accuracy for row in rows)
     assert rows[0].training_accuracy >= 0.85
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row[4])]
-    logged = {name for (name,) in tuples(runs.run_overview(spark, f"{out_dir}/run_log"), "run_name")}
+    logged = {run.run_name for run in runs.run_overview(spark, f"{out_dir}/run_log").collect()}
     trainings = {f"training_{name}" for name in MODEL_NAMES}
     assert logged == {"data_preprocessing", *trainings, "model_evaluation"}
 
