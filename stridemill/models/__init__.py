@@ -1 +1 @@
-"""The three classifiers: fitting them with Spark ML, storing them and scoring with them."""
+"""The three classifiers: fitting them, storing them and scoring with them."""

@@ -1,4 +1,4 @@
-"""Fitting the classifiers with Spark ML, on unscaled channels."""
+"""Fitting the classifiers on unscaled channels: the forest and the regression with Spark ML."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridemill.errors import MissingInputError
+from stridemill.errors import InvalidInputError, MissingInputError
 from stridemill.models import forest
 from stridemill.models.files import Model
 from stridemill.models.forest import ForestModel
@@ -28,13 +28,16 @@ from stridemill.schemas import CHANNELS
 from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings, SvmSettings
 from stridemill.sources.workspace import cached, checkpoint
 
-# Every step of a fit is a Spark job, so small data gets few partitions; fewer for the linear
-# models, whose steps do far less per row.
+# Every step of a fit is a Spark job in which each partition sends its sums, so their number is
+# bounded. Small data gets few; fewer for the linear models, whose steps do far less per row.
 _ROWS_PER_PARTITION = 250_000
 _MIN_ROWS_PER_PARTITION = 1_000
+_MAX_PARTITIONS = 10_000
 _SMALL_FOREST_PARTITIONS = 8
 _SMALL_LINEAR_PARTITIONS = 4
-_MAX_LINEAR_PARTITIONS = 10_000
+
+# A forest is shipped to every executor that scores with it, at 24 bytes a node.
+MAX_FOREST_NODES = 20_000_000
 
 _LOGISTIC_TOLERANCE = 1e-5
 
@@ -65,9 +68,8 @@ class TrainingSet:
         return cls(windows.where(split.is_chosen()), split.quotas)
 
     def for_linear_fit(self) -> DataFrame:
-        """The rows in a bounded number of partitions, each of which sends sums at every step."""
-        n_partitions = self._partitions(_SMALL_LINEAR_PARTITIONS)
-        return self.rows.coalesce(min(n_partitions, _MAX_LINEAR_PARTITIONS))
+        """The rows in as few partitions as suits a linear model."""
+        return self.rows.coalesce(self._partitions(_SMALL_LINEAR_PARTITIONS))
 
     def class_index(self) -> Column:
         """A row's class as Spark ML wants it: its position among the classes."""
@@ -75,7 +77,7 @@ class TrainingSet:
 
     def _partitions(self, when_small: int) -> int:
         small = min(when_small, math.ceil(self.n_rows / _MIN_ROWS_PER_PARTITION))
-        return max(small, math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+        return min(max(small, math.ceil(self.n_rows / _ROWS_PER_PARTITION)), _MAX_PARTITIONS)
 
 
 def _examples(rows: DataFrame, target: Column, features: list[Column] | None = None) -> DataFrame:
@@ -90,8 +92,11 @@ def fit(model_name: str, data: TrainingSet, settings: ModelSettings) -> Model:
 
 
 def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
-    """Grow a random forest."""
-    return ForestModel(data.classes, read_trees(grow_forest(data, settings).toDebugString))
+    """Grow a random forest; fails if it is too large to ship to the executors."""
+    grown = grow_forest(data, settings)
+    if grown.totalNumNodes > MAX_FOREST_NODES:
+        raise InvalidInputError(f"the forest has {grown.totalNumNodes} nodes; lower max_leaves")
+    return ForestModel(data.classes, read_trees(grown.toDebugString))
 
 
 def channel_importances(data: TrainingSet, settings: ForestSettings) -> dict[str, float]:

@@ -29,7 +29,7 @@ REPORT_METRICS = {
 }
 
 
-def judged(predictions: DataFrame) -> DataFrame:
+def scorable(predictions: DataFrame) -> DataFrame:
     """The predictions that can be called right or wrong."""
     needed = [*MODEL_KEY, "label", "prediction"]
     return predictions.where(all_of(F.col(name).isNotNull() for name in needed))
@@ -38,7 +38,7 @@ def judged(predictions: DataFrame) -> DataFrame:
 def prediction_cells(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells of logged predictions, counting a repeated row once."""
     groups = [*keys, "label", "prediction"]
-    return count_once(judged(predictions), groups, MODEL_KEY, "window_no").select(*groups, "n")
+    return count_once(scorable(predictions), groups, MODEL_KEY, "window_no").select(*groups, "n")
 
 
 def is_right() -> Column:

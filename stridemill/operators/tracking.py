@@ -16,6 +16,7 @@ from stridemill.functions.numeric import (
     nan_to_null,
 )
 from stridemill.operators import ordering
+from stridemill.sources.workspace import checkpoint
 
 ENTRY_KEY = ["run_id", "kind", "entry_key"]
 
@@ -60,12 +61,12 @@ def overview(runs: DataFrame, entries: DataFrame) -> DataFrame:
     kinds = ("param", "metric", "artifact")
     main_metrics = ("accuracy", "train_size", "test_size")
     logged = (
-        current_entries(entries)
+        entries.groupBy(*ENTRY_KEY)
+        .agg(_current_param("model_type"), *[_current_metric(key) for key in main_metrics])
         .groupBy("run_id")
         .agg(
             *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds],
-            _current_param("model_type"),
-            *[_current_metric(key) for key in main_metrics],
+            *[F.max(key).alias(key) for key in ("model_type", *main_metrics)],
         )
     )
     return runs.join(logged, "run_id", "left").select(
@@ -115,9 +116,10 @@ def parameter_accuracies(runs: DataFrame, entries: DataFrame) -> DataFrame:
         "run_id", F.col("entry_key").alias("param_key"), F.col("value_string").alias("param_value")
     )
     best = F.min(F.struct((-F.col("accuracy")).alias("shortfall"), "run_id"))
+    # Spark splits a skewed join only if both sides are shuffled for it, hence the checkpoint.
+    scored = checkpoint(scored_runs(runs, entries).select("run_id", "model_type", "accuracy"))
     return (
-        scored_runs(runs, entries)
-        .join(settings, "run_id")
+        scored.join(settings, "run_id")
         .where(F.col("model_type").isNotNull() & F.col("param_value").isNotNull())
         .groupBy("model_type", "param_key", "param_value")
         .agg(

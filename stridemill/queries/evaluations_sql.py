@@ -5,16 +5,16 @@ _MODEL_ORDER = """
     model_name
 """
 
-JUDGED = """judged AS (
+SCORABLE = """scorable AS (
     SELECT DISTINCT *, label = prediction AS is_right
     FROM window_predictions WHERE label IS NOT NULL AND prediction IS NOT NULL
 )"""
 
-_ACCURACIES = f"""{JUDGED},
+_ACCURACIES = f"""{SCORABLE},
 accuracies AS (
     SELECT eval_id, model_name, count(*) AS n, count(*) FILTER (is_right) AS n_correct,
         n_correct / n AS accuracy
-    FROM judged GROUP BY eval_id, model_name
+    FROM scorable GROUP BY eval_id, model_name
 ),
 ranked AS (
     SELECT *,
@@ -26,10 +26,10 @@ ranked AS (
 
 _REPORTS = f"""{_ACCURACIES},
 classes AS (
-    SELECT eval_id, model_name, label AS code FROM judged
-    UNION SELECT eval_id, model_name, prediction FROM judged
+    SELECT eval_id, model_name, label AS code FROM scorable
+    UNION SELECT eval_id, model_name, prediction FROM scorable
 ),
-cells AS (SELECT eval_id, model_name, label, prediction, count(*) AS n FROM judged GROUP BY ALL),
+cells AS (SELECT eval_id, model_name, label, prediction, count(*) AS n FROM scorable GROUP BY ALL),
 grid AS (
     SELECT eval_id, model_name, label, prediction, coalesce(n, 0) AS n
     FROM (SELECT eval_id, model_name, code AS label FROM classes)
@@ -135,14 +135,14 @@ UNION ALL SELECT eval_id, 'best_model', 'param', NULL, model_name FROM ranked WH
 """
 
 SUBJECT_ACCURACIES = f"""
-WITH {JUDGED},
+WITH {SCORABLE},
 totals AS (
     SELECT model_name, subject_id, count(*) AS n, avg(is_right::INT) AS accuracy
-    FROM judged WHERE subject_id IS NOT NULL GROUP BY ALL
+    FROM scorable WHERE subject_id IS NOT NULL GROUP BY ALL
 ),
 mistakes AS (
     SELECT model_name, subject_id, label, prediction, count(*) AS times
-    FROM judged WHERE NOT is_right GROUP BY model_name, subject_id, label, prediction
+    FROM scorable WHERE NOT is_right GROUP BY model_name, subject_id, label, prediction
     QUALIFY row_number() OVER (
         PARTITION BY model_name, subject_id ORDER BY times DESC, label, prediction
     ) = 1
@@ -153,14 +153,14 @@ FROM totals LEFT JOIN mistakes USING (model_name, subject_id)
 """
 
 PAIRWISE_OUTCOMES = f"""
-WITH {JUDGED}
+WITH {SCORABLE}
 SELECT eval_id, a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_shared,
     count(*) FILTER (a.is_right AND b.is_right) AS both_right,
     count(*) FILTER (a.is_right AND NOT b.is_right) AS only_a_right,
     count(*) FILTER (NOT a.is_right AND b.is_right) AS only_b_right,
     count(*) FILTER (NOT a.is_right AND NOT b.is_right) AS both_wrong,
     count(*) FILTER (a.prediction <> b.prediction) AS n_differ
-FROM judged a JOIN judged b USING (eval_id, window_no, label)
+FROM scorable a JOIN scorable b USING (eval_id, window_no, label)
 WHERE a.model_name < b.model_name GROUP BY ALL
 """
 
@@ -168,7 +168,7 @@ ENSEMBLE_ACCURACIES = f"""
 WITH {_ACCURACIES},
 votes AS (
     SELECT eval_id, label = prediction AS is_right, count(*) OVER one_window = 1 AS unanimous
-    FROM (SELECT eval_id, window_no, label, prediction, count(*) AS n FROM judged GROUP BY ALL)
+    FROM (SELECT eval_id, window_no, label, prediction, count(*) AS n FROM scorable GROUP BY ALL)
     WINDOW one_window AS (PARTITION BY eval_id, window_no, label)
     QUALIFY row_number() OVER (one_window ORDER BY n DESC, prediction) = 1
 ),

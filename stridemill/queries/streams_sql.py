@@ -1,6 +1,6 @@
 """DuckDB statements of the final results of the jobs in ``streams``."""
 
-from stridemill.queries.evaluations_sql import JUDGED
+from stridemill.queries.evaluations_sql import SCORABLE
 from stridemill.queries.windows_sql import CHANNEL_LIST, READINGS, full_windows
 from stridemill.schemas import CHANNELS
 
@@ -34,11 +34,11 @@ FROM readings WHERE label IS NOT NULL AND recorded_at IS NOT NULL GROUP BY ALL
 """
 
 SLIDING_ACCURACIES = f"""
-WITH {JUDGED}
+WITH {SCORABLE}
 SELECT to_timestamp((floor(epoch(scored_at) / 21600) - steps_back) * 21600) AS period_start,
     model_name, count(*) AS n, count(*) FILTER (is_right) AS n_correct,
     avg(is_right::INT) AS accuracy
-FROM (SELECT *, unnest(range(4)) AS steps_back FROM judged) GROUP BY ALL
+FROM (SELECT *, unnest(range(4)) AS steps_back FROM scorable) GROUP BY ALL
 """
 
 RECORDING_SESSIONS = f"""

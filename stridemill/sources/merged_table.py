@@ -68,7 +68,7 @@ class MergedTable:
             merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.path)
 
         folders = {name: place for name, place in current.items() if name not in touched}
-        for name in touched.intersection(storage.list_names(self._spark, folder.path)):
+        for name in touched.intersection(storage.list_folders(self._spark, folder.path)):
             folders[name] = f"{folder.name}/{name}"
         last_batch = state["last_batch"] if batch_no is None else batch_no
         new_state = {**state, "folders": folders, "last_batch": last_batch}
@@ -84,6 +84,12 @@ class MergedTable:
 
         self.merge(changes, replace)
 
+    def unused_folders(self) -> list[str]:
+        """Folders without current rows, which a retention job may remove while no merge runs."""
+        in_use = _folder_names(self._state()["folders"].values())
+        names = storage.list_folders(self._spark, self._path)
+        return [f"{self._path}/{name}" for name in names if name not in in_use]
+
     def _state(self) -> dict[str, Any]:
         empty = {"n_buckets": self._n_buckets, "folders": {}, "last_batch": -1}
         return storage.read_json(self._spark, f"{self._path}/current.json") or empty
@@ -94,7 +100,11 @@ class MergedTable:
 
     def _remove_own_folders(self, except_for: Iterable[str]) -> None:
         """Remove superseded folders that this object wrote; those of earlier runs are left."""
-        in_use = {place.partition("/")[0] for place in except_for}
+        in_use = _folder_names(except_for)
         for folder in [folder for folder in self._written if folder.name not in in_use]:
             folder.remove()
             self._written.remove(folder)
+
+
+def _folder_names(places: Iterable[str]) -> set[str]:
+    return {place.partition("/")[0] for place in places}

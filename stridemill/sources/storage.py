@@ -33,10 +33,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder; none if it doesn't exist."""
     file_system, location = hadoop_path(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -75,7 +76,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small, indented JSON file in one step."""
-    write_text(spark, path, json.dumps(content, indent=2))
+    write_text(spark, path, json.dumps(content, indent=2) + "\n")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

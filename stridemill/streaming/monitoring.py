@@ -32,7 +32,7 @@ def accuracy_job(
 ) -> StreamingJob:
     """Per sliding period and model: distinct predictions, and the share of them that is right."""
     accuracies = (
-        metrics.judged(predictions)
+        metrics.scorable(predictions)
         .select(*metrics.MODEL_KEY, "window_no", "scored_at", metrics.is_right().alias("is_right"))
         .transform(first_deliveries_of_short_series, "eval_id", ["model_name"], "window_no")
         .groupBy(F.window("scored_at", length, step)["start"].alias("period_start"), "model_name")

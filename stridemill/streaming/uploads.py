@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stridemill.operators.windowing import cut_windows, select_labels
 from stridemill.schemas import CHANNELS
 from stridemill.settings import DEFAULTS, DataSettings
+from stridemill.sources import storage
 from stridemill.sources.merged_table import MergedTable, neighbourhood
 from stridemill.sources.subject_files import SubjectFiles, newest_uploads, quarantined
 from stridemill.sources.tables import write_table
@@ -40,6 +41,7 @@ class UploadTable:
     ):
         self._spark = spark
         self._folder = folder
+        self._loads = f"{folder}/loads"
         self._columns = columns
         self._derive = derive
         self._in_force = MergedTable(
@@ -83,7 +85,7 @@ class UploadTable:
         load_id = f"load-{uuid.uuid4().hex}"
         newest = newest_uploads(files.readable(), "n_lines")
         rows = self._derive(files.readings(newest)).withColumn("load_id", F.lit(load_id))
-        rows.write.parquet(f"{self._folder}/loads/{load_id}")
+        rows.write.parquet(f"{self._loads}/{load_id}")
         self._in_force.merge(
             newest.drop("n_lines").withColumn("load_id", F.lit(load_id)),
             lambda stored, offered: newest_uploads(stored.unionByName(offered), "load_id"),
@@ -96,8 +98,17 @@ class UploadTable:
     def read(self) -> DataFrame:
         """The rows of the uploads in force. Loads that are wholly replaced aren't opened."""
         current = self._in_force.read().select("load_id", "file_id")
-        loads = [row.load_id for row in current.select("load_id").distinct().collect()]
         rows = self._spark.read.schema(f"{self._columns}, load_id string").parquet(
-            *[f"{self._folder}/loads/{load_id}" for load_id in loads]
+            *[f"{self._loads}/{load_id}" for load_id in self._loads_in_use()]
         )
         return rows.join(current, current.columns, "left_semi").select(rows.columns[:-1])
+
+    def unused_folders(self) -> list[str]:
+        """Folders without current rows, which a retention job may remove while no batch runs."""
+        replaced = set(storage.list_folders(self._spark, self._loads)) - self._loads_in_use()
+        loads = [f"{self._loads}/{load_id}" for load_id in sorted(replaced)]
+        return loads + self._in_force.unused_folders()
+
+    def _loads_in_use(self) -> set[str]:
+        """At most one per batch applied."""
+        return {row.load_id for row in self._in_force.read().select("load_id").distinct().collect()}

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from stridemill.errors import InvalidInputError
 from stridemill.models import files, fitting
 from stridemill.models.forest import ForestModel
 from stridemill.models.separators import fit_separators
@@ -141,10 +142,13 @@ def test_trees_read_from_spark_ml_predict_as_they_do_there(tiny_windows):
         assert original.transform(rows).where(differs).count() == 0
 
 
-def test_the_leaf_budget_bounds_the_trees(tiny_windows):
+def test_the_leaf_budget_bounds_the_trees(tiny_windows, monkeypatch):
     data = fitting.TrainingSet(*tiny_windows)
     forest = fitting.fit_forest(data, ForestSettings(n_estimators=5, max_leaves=8))
     assert all(1 < len(tree) <= 2 * 8 - 1 for tree in forest.trees)
+    monkeypatch.setattr(fitting, "MAX_FOREST_NODES", forest.n_nodes)
+    with pytest.raises(InvalidInputError, match="lower max_leaves"):
+        fitting.fit_forest(data, ForestSettings(n_estimators=5))
 
 
 @pytest.mark.parametrize("name", ["random_forest", "svm"])

@@ -35,6 +35,7 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, out_dir):
     reopened.upsert(local_table(spark, [(7, 1)], COLUMNS), ["key"])
     assert tuples(reopened.read()) == [(key, int(key == 7)) for key in range(40)]
     assert (len(before), len(before & set(reopened.read().inputFiles()))) == (4, 3)
+    assert reopened.unused_folders() == []
 
 
 def test_a_numbered_batch_counts_once_even_after_a_failed_attempt(spark, out_dir, monkeypatch):
@@ -59,6 +60,7 @@ def test_a_table_removes_only_superseded_folders_of_its_own(spark, out_dir):
     folders = [path for path in Path(out_dir).iterdir() if path.is_dir()]
     assert inherited in folders and len(folders) == 3
     assert table.read().count() == 0
+    assert table.unused_folders() == sorted(map(str, folders))
 
 
 def test_the_log_keeps_earlier_runs(spark, out_dir):

@@ -1,5 +1,6 @@
 """Late rows, restarts and repeated batches."""
 
+import shutil
 from dataclasses import replace
 
 import pyarrow as pa
@@ -95,6 +96,14 @@ def test_only_a_later_readable_upload_replaces_a_subjects_rows(spark, out_dir):
     quarantined = spark.read.parquet(f"{out_dir}/quarantine")
     assert tuples(quarantined, "file_id", "status") == [(4, "bad_value")]
 
+    assert apply(3, (6, 502, at(6), csv_text([8]))) == [(502, 8)]
+    table = UploadTable.of_readings(spark, out_dir)
+    unused = table.unused_folders()
+    assert sum("/loads/" in folder for folder in unused) == 2
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert tuples(table.read(), "subject_id", "label") == [(502, 8)]
+
 
 def test_a_single_file_is_replayed_in_batches_and_no_setting_changes(spark, tiny_dir, out_dir):
     before, sizes = dict(spark.conf.getAll), []
