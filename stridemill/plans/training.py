@@ -67,7 +67,6 @@ def train(
     labels = settings.data.selected_labels
     windows = usable_windows(processed.read_windows(spark, processed_path), labels)
     split = split_windows(windows, settings)
-
     data = fitting.TrainingSet.drawn(windows, split)
 
     def fit_and_save(name: str) -> scoring.Scorecard:
@@ -93,12 +92,14 @@ def train(
 
 def publish(spark: SparkSession, out_dir: str, data_dir: str) -> list[str]:
     """Append the trained models to a ``saved_models`` table, making them the current ones."""
+    table = table_path(data_dir, "saved_models")
+    if storage.exists(spark, table) and not storage.is_folder(spark, table):
+        raise InvalidInputError(f"{table} is a single file; only a folder can be appended to")
     folder = ModelFolder(spark, OutputLayout(out_dir).models)
     names, _ = folder.read_index()
     now = datetime.now(timezone.utc)
     rows = [(secrets.randbits(63), name, now, files.to_json(folder.load(name))) for name in names]
-    saved = local_table(spark, rows, TABLES["saved_models"].toDDL())
-    saved.write.parquet(table_path(data_dir, "saved_models"), mode="append")
+    local_table(spark, rows, TABLES["saved_models"].toDDL()).write.parquet(table, mode="append")
     return names
 
 

@@ -35,7 +35,8 @@ def first_deliveries(
     """Each row of a stream once. Its ``series`` columns and its ``position`` must not be null.
 
     With a ``block_size``, a row waits in the state until all positions of its block,
-    ``position // block_size``, have arrived; the whole block then leaves in one batch.
+    ``position // block_size``, have arrived; the whole block then leaves in one batch. The size
+    shapes the state, so a job with another size needs a new folder.
     """
     width = block_size * math.ceil(_POSITIONS_PER_BITMAP / block_size)
     schema = to_arrow_schema(rows.schema)

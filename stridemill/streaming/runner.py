@@ -18,6 +18,9 @@ from stridemill.sources.tables import read_table, table_path
 _MAX_FILES_PER_BATCH = 1000
 _STARTING = threading.Lock()
 
+# By default, Spark ignores a file that lands with a modification time a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
 # Rows count however late they come, so state never expires and must not live on the heap.
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,8 +33,9 @@ _STATE_CONF = {
 
 def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a known table's schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(folder).select(TABLES[name].names)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
+    return reader.parquet(folder).select(TABLES[name].names)
 
 
 def stream_table(

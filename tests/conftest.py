@@ -6,7 +6,7 @@ import pytest
 from stridemill import build_session
 from stridemill.session import session_settings
 from tests import odd_tables
-from tests.support import LIKE_A_CLUSTER
+from tests.support import LIKE_A_CLUSTER, add_rows, unusable_windows, window
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,14 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def easy_dir(tmp_path_factory):
+    """60 windows of label 1, 20 of them equal, and 30 of label 7; unusable ones lie among them."""
+    rows = [window(no, 1 if no < 40 else 7, subject_id=no % 3 or None) for no in range(70)]
+    rows += [(no, *rows[0][1:]) for no in range(70, 90)]
+    return add_rows(tmp_path_factory.mktemp("easy"), "feature_windows", rows + unusable_windows())
+
+
 @pytest.fixture(params=["tiny_dir", "data_dir"])
 def sample_dir(request):
     return request.getfixturevalue(request.param)

@@ -21,6 +21,7 @@ def write_all(data_dir):
         "tracking_runs": _runs(rng),
         "run_entries": _with_copies(_entries(rng), rng),
         "result_files": _documents(),
+        "saved_models": _models(rng),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -166,3 +167,30 @@ def _documents():
     texts = [json.dumps(content, indent=1).replace("\n", "\r\n") for content in contents]
     texts += [None, "", "null", texts[2][:-4], f"{texts[2]} and more", "{'svm': {'accuracy': 1}}"]
     return [(number, at(0), text) for number, text in enumerate([*texts, texts[2]])]
+
+
+def _models(rng):
+    classes = [-3, 1, 7, 12]
+
+    def linear(n_scores):
+        weights = [[rng.uniform(-1, 1) for _ in CHANNELS] for _ in range(n_scores)]
+        return json.dumps({"classes": classes, "weights": weights, "intercepts": [0] * n_scores})
+
+    def node(position):
+        if position > 8 or rng.random() < 0.15:
+            return {"vote": rng.choice(classes)}
+        left, right = rng.choices(range(position + 1, 14), k=2)
+        threshold = rng.uniform(-0.3, 0.3)
+        return {"feature": rng.randrange(6), "threshold": threshold, "left": left, "right": right}
+
+    trees = [[node(position) for position in range(14)] for _ in range(6)]
+    forest = json.dumps({"classes": classes, "trees": trees})
+    return [
+        (9, "random_forest", at(1), forest),
+        (8, "random_forest", at(2), forest[:-1]),
+        (7, "svm", at(1), linear(6)),
+        (6, "svm", at(1), linear(6)),
+        (5, "logistic_regression", at(1), linear(4)),
+        (4, "logistic_regression", at(2), linear(4)),
+        (3, "logistic_regression", at(3), None),
+    ]

@@ -47,6 +47,13 @@ def window(window_id, label, subject_id=501):
     return (window_id, subject_id, *[label + noise.uniform(-0.2, 0.2) for _ in CHANNELS], label)
 
 
+def unusable_windows():
+    """Rows of ``feature_windows``, with negative ids, that no classifier may learn from."""
+    bad_channels = [(0.5, 0.5, value, 0.5, 0.5, 0.5, 1) for value in (None, math.nan, -math.inf)]
+    bad_labels = [(*[0.5] * len(CHANNELS), label) for label in (None, 8, 12)]
+    return [(-no, 501, *values) for no, values in enumerate(bad_channels + bad_labels, start=1)]
+
+
 def csv_text(labels, value=0.5):
     """A well-formed subject file with one line per label."""
     cells = ",".join([str(value)] * len(CHANNELS))

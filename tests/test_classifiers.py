@@ -18,6 +18,12 @@ from stridemill.sources.tables import read_table
 from tests import brute_force
 from tests.support import QUICK, add_rows, tuples, window
 
+PREDICTING = [
+    classifiers.train_random_forest,
+    classifiers.train_logistic_regression,
+    classifiers.train_linear_svm,
+]
+
 
 @pytest.fixture(scope="module")
 def tiny_windows(spark, tiny_dir):
@@ -161,13 +167,22 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(tiny_windows, name):
     assert len(texts) == 1
 
 
+@pytest.mark.parametrize("query", PREDICTING)
+def test_only_usable_windows_are_learnt_and_predicted(spark, easy_dir, query):
+    rows = with_channels(query(spark, easy_dir, settings=QUICK), easy_dir)
+    assert list(rows.index) == list(range(90))
+    assert accuracy(rows, "test") == accuracy(rows, "train") == 1
+
+
+def test_a_label_unseen_in_training_has_no_probability(spark, easy_dir):
+    rows = with_channels(classifiers.svm_class_probabilities(spark, easy_dir), easy_dir)
+    assert set(rows.p_6) == {0}
+    assert np.allclose(rows.p_1, rows.label == 1, atol=0.1)
+
+
 def test_a_single_label_is_always_predicted(spark, tmp_path):
     data_dir = add_rows(tmp_path, "feature_windows", [window(no, 6) for no in range(10)])
-    for query in (
-        classifiers.train_random_forest,
-        classifiers.train_logistic_regression,
-        classifiers.train_linear_svm,
-    ):
+    for query in PREDICTING:
         assert set(tuples(query(spark, data_dir, settings=QUICK), "prediction")) == {(6,)}
     probabilities = classifiers.svm_class_probabilities(spark, data_dir)
     assert set(tuples(probabilities, "p_1", "p_6", "p_7")) == {(0, 1, 0)}

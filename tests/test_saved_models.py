@@ -22,7 +22,7 @@ def model_rows(*models):
 
 
 def loadable(data_dir):
-    """The sample table's sound models, oldest first, as (id, name, content)."""
+    """A table's sound models, oldest first, as (id, name, content)."""
     statement = "FROM saved_models WHERE json_valid(model_json) ORDER BY saved_at, model_id"
     rows = run_sql(data_dir, statement).to_pylist()
     return [(row["model_id"], row["model_name"], json.loads(row["model_json"])) for row in rows]
@@ -114,30 +114,30 @@ def test_ties_go_to_the_smallest_class(spark, tmp_path):
     assert answers == [(0, 1, 6), (1, 1, 6), (2, 1, 1)]
 
 
-def test_batch_scoring_equals_brute_force(spark, data_dir):
-    answers = predictions(data_dir, "FROM feature_windows", current(data_dir))
+def test_batch_scoring_equals_brute_force(spark, each_dir):
+    answers = predictions(each_dir, "FROM feature_windows", current(each_dir))
     expected = [(name, row["window_id"], no, row["label"], got) for row, name, no, got in answers]
-    assert tuples(saved_models.score_saved_models(spark, data_dir)) == sorted(expected)
+    assert tuples(saved_models.score_saved_models(spark, each_dir)) == sorted(expected)
 
 
-def test_the_timeline_equals_brute_force(spark, data_dir):
-    forests = [model for model in current(data_dir) if model[1] == "random_forest"]
+def test_the_timeline_equals_brute_force(spark, each_dir):
+    forests = [model for model in current(each_dir) if model[1] == "random_forest"]
     answers = {
         (row["subject_id"], row["window_no"]): answer
-        for row, _, _, answer in predictions(data_dir, windows_sql.SUBJECT_WINDOWS, forests)
+        for row, _, _, answer in predictions(each_dir, windows_sql.SUBJECT_WINDOWS, forests)
     }
     expected = []
-    for row in run_sql(data_dir, windows_sql.SUBJECT_WINDOWS).to_pylist():
+    for row in run_sql(each_dir, windows_sql.SUBJECT_WINDOWS).to_pylist():
         key = row["subject_id"], row["window_no"]
         expected.append((*key, row["first_seq_no"], forests[0][0], row["label"], answers.get(key)))
     assert len(answers) < len(expected)
-    assert tuples(saved_models.classify_readings(spark, data_dir)) == sorted(expected)
+    assert tuples(saved_models.classify_readings(spark, each_dir)) == sorted(expected)
 
 
-def test_live_predictions_equal_brute_force(spark, data_dir):
-    answers = predictions(data_dir, streams_sql.COMPLETE_BLOCKS, current(data_dir))
+def test_live_predictions_equal_brute_force(spark, each_dir):
+    answers = predictions(each_dir, streams_sql.COMPLETE_BLOCKS, current(each_dir))
     expected = [(row["subject_id"], row["block_no"], *answer) for row, *answer in answers]
-    assert tuples(streams.stream_classify_readings(spark, data_dir)) == sorted(expected)
+    assert tuples(streams.stream_classify_readings(spark, each_dir)) == sorted(expected)
 
 
 @pytest.mark.parametrize("models_per_load", [32, 4])

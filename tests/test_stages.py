@@ -161,3 +161,9 @@ def test_published_models_become_the_current_ones(spark, trained, tmp_path):
     report = saved_models.model_load_report(spark, str(tmp_path))
     summary = report.groupBy("status", "class_list").agg(F.count("*"), F.count_if("is_current"))
     assert tuples(summary) == [("loaded", "1,6,7", 6, 3)]
+
+
+def test_publishing_leaves_a_single_file_alone(spark, trained, tmp_path):
+    (tmp_path / "saved_models.parquet").touch()
+    with pytest.raises(InvalidInputError, match="single file"):
+        publish(spark, str(trained[0]), str(tmp_path))
