@@ -1,4 +1,9 @@
-"""Exact counts of rows that may be delivered more than once."""
+"""Counting rows once although they may be delivered more than once.
+
+A row is identified by its series and a whole-number position in that series. Each sets one bit in
+the 64-bit word of its position. Setting a bit twice changes nothing, so copies vanish on the map
+side, and the shuffle carries one word for up to 64 rows.
+"""
 
 from __future__ import annotations
 
@@ -11,17 +16,26 @@ from pyspark.sql import functions as F
 def count_once(
     rows: DataFrame, groups: Sequence[str], series: Sequence[str], position: str
 ) -> DataFrame:
-    """Per group, ``n`` distinct rows and ``n_delivered`` rows with their copies.
+    """Per group, ``n`` distinct rows and ``n_delivered`` rows with their copies."""
+    words = _words(rows, list(dict.fromkeys([*groups, *series])), position)
+    return words.groupBy(*groups).agg(
+        F.sum(F.bit_count("seen")).alias("n"), F.sum("n_delivered").alias("n_delivered")
+    )
+
 
-    A row is identified by its ``series`` columns and a whole-number ``position`` in that series.
-    Each sets one bit in the 64-bit word of its position. Setting a bit twice changes nothing, so
-    copies vanish on the map side, and the shuffle carries one word for up to 64 rows.
-    """
+def distinct_positions(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+    """The distinct combinations of the position and some columns that vary little along it."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("seen", place) == 1)
+    return (
+        _words(rows, columns, position)
+        .withColumn("place", F.explode(places))
+        .select(*columns, (F.shiftleft("word_no", 6) + F.col("place")).alias(position))
+    )
+
+
+def _words(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     place = F.col(position).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = rows.groupBy(*dict.fromkeys([*groups, *series]), F.shiftright(position, 6)).agg(
+    return rows.groupBy(*columns, F.shiftright(position, 6).alias("word_no")).agg(
         F.bit_or(bit).alias("seen"), F.count("*").alias("n_delivered")
     )
-    return words.groupBy(*groups).agg(
-        F.sum(F.bit_count("seen")).alias("n"), F.sum("n_delivered").alias("n_delivered")
-    )
