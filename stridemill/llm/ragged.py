@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +51,22 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of anything but ASCII white space in texts, and their offsets."""
+    parts = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    return parts.values.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
+
+
+def matrix_of(lists: pa.Array, width: int | None = None) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix; short ones are padded with zeros."""
+    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    width = lengths.max(initial=0) if width is None else width
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
+
+
 def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts before each space that follows a visible ASCII character.
 

@@ -47,10 +47,24 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even if ids are null or reused; repeated rows share a key."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """What tells documents apart even if ids are null or reused; repeated rows share a key.
+
+    Keys sort by ``doc_id``, null last.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return F.struct(number.alias("number"), F.xxhash64("text").alias("text_hash"))
+
+
+def digest(value: Column | str) -> Column:
+    """A 128-bit hash that stands for a long value in shuffles."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
+def is_in_fold(n_folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; true for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each ``document`` key beside its whole ``row``, so that no column name can clash in a join."""
+    """Each ``document`` key beside its whole ``row``, so that no column names clash in joins."""
     return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
