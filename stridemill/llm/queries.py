@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridemill.llm import main_text, token_counts, unigram
-from stridemill.llm.tables import read_corpus
+from stridemill.llm import (
+    embedding_dedup,
+    line_dedup,
+    lm_scoring,
+    main_text,
+    mixing,
+    quality,
+    simhash,
+    token_counts,
+    unigram,
+    vector_search,
+)
+from stridemill.llm.tables import is_in_fold, read_corpus
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
 CONTEXT_LENGTH = 512
 
+QUANTISATION_STEPS = 256
+QUERY_SPACING = 50
+N_NEIGHBOURS = 5
+
+# The number of folds, and the one that a model doesn't learn from.
+QUALITY_HOLD_OUT = (3, 1)
+LANGUAGE_MODEL_HOLD_OUT = (10, 0)
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer's file; the folder defaults to the variable ``TOKENIZER_DIR``."""
@@ -42,3 +62,62 @@ def document_token_counts(
     tokenizer = token_counts.ByteBpe.load(tokenizer_file(BYTE_BPE, tokenizer_dir))
     counts = token_counts.count_tokens(read_corpus(spark, data_dir, "documents"), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LENGTH)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and how many those were."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs, removed_column="n_lines_removed")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group of near copies, and whether it is the one that stays."""
+    linked = embedding_dedup.link_near_vectors(read_corpus(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document when the sources weigh 5, 2, 1, 5, 2, 1 and so on."""
+    plan = mixing.plan_mix(read_corpus(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "n_copies")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by integer inner product, of the embeddings with ids 0, 50, 100 ..."""
+
+    def quantised(value: Column) -> Column:
+        return F.when(F.abs(value) < math.inf, F.floor(value.cast("double") * QUANTISATION_STEPS))
+
+    vectors = read_corpus(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", quantised).alias("vector")
+    )
+    asked = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return vector_search.top_k(vectors, asked, N_NEIGHBOURS)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier learnt from the labelled documents that aren't held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_in_fold(*QUALITY_HOLD_OUT))
+    return quality.train_classifier(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether it was held out."""
+    scored = read_corpus(spark, data_dir, "documents").select(
+        "doc_id",
+        is_in_fold(*QUALITY_HOLD_OUT).alias("held_out"),
+        quality_model(spark, data_dir).score().alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED_SCORE).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under models learnt from nine tenths of them."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return lm_scoring.score_texts(docs, is_in_fold(*LANGUAGE_MODEL_HOLD_OUT))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and its group of near copies."""
+    groups = simhash.group_near_copies(read_corpus(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
