@@ -44,6 +44,8 @@ _LAYOUT_NAME = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S+")
 _ARTICLE_NAME = re.compile(r"\b(?:article|entry|main|post|story)[-_]?(?:body|content|text)\b", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses numbers of thousands of digits; eight already lie beyond the last character.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 PAGE, ARTICLE, ARTICLE_HEADER, FURNITURE = "page", "article", "article header", "furniture"
 
@@ -76,7 +78,7 @@ def cut_into_blocks(html: str) -> list[Block]:
     Unclosed and stray tags are tolerated.
     """
     cutter = _BlockCutter()
-    cutter.feed(html)
+    cutter.feed(_OVERLONG_NUMBER.sub(r"&#\1", html))
     cutter.close()
     return cutter.blocks
 
