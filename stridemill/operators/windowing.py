@@ -79,14 +79,16 @@ def block_windows(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """A window for each block of ``size`` consecutive ``seq_no`` values of distinct readings.
 
     Unlike gapless positions, blocks don't shift when a reading comes late, so they suit streams.
+    On a stream in update mode, a block comes out once: in the batch that completes it.
     """
-    completed_at = F.max("received_at").alias("received_at")
-    return _assemble(
-        _pieces(readings, "seq_no", size, ["subject_id"], completed_at),
-        ["subject_id", F.col("piece_no").alias("block_no")],
-        size,
-        completed_at.alias("completed_at"),
+    block_no = floor_div(F.col("seq_no"), size).alias("block_no")
+    blocks = readings.groupBy("subject_id", block_no).agg(
+        *per_channel("avg(nanvl({0}, NULL)) AS {0}"),
+        F.collect_list("label").alias("labels"),
+        F.count("*").alias("n_readings"),
+        F.max("received_at").alias("completed_at"),
     )
+    return _full_and_labelled(blocks, size)
 
 
 def select_labels(windows: DataFrame, labels: Sequence[int] = SELECTED_LABELS) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +15,26 @@ from stridemill.sources import storage
 from stridemill.sources.workspace import OwnFolder, cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Key = Sequence[Column | str]
 
+BUCKET_ROWS = 50_000
 
-def neighbourhood(key: str) -> Column:
-    """A locality for ids that are given out in order: 1,024 neighbours tend to change together."""
-    return F.shiftright(key, 10)
+
+class _Bucket(NamedTuple):
+    first_key: list[int]
+    n_rows: int
+    place: str
 
 
 class MergedTable:
-    """Rows in hash buckets, and a small file that names the current folder of each bucket.
+    """Rows in ranges of a key, and a small file that names the current folder of each range.
 
     A merge rewrites only the buckets that its changes touch, into a new folder, and then replaces
     that file. A job that stops halfway leaves the table as it was. One writer at a time is assumed.
 
-    Rows with an equal ``locality`` share a bucket. It must be equal for rows that combine, and the
-    coarser it is for rows that change together, the fewer buckets a batch rewrites.
+    A bucket that outgrows ``bucket_rows`` is split, so there are more buckets as the table grows
+    and a merge costs as much as its batch touches, however long the history is. ``key`` is one or
+    more non-null whole numbers; rows that change together should have neighbouring keys.
     """
 
     def __init__(
@@ -35,45 +42,57 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        locality: Column,
-        n_buckets: int | None = None,
+        key: Key,
+        bucket_rows: int | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._locality = locality
-        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self._key = _as_array(key)
+        self._bucket_rows = bucket_rows or BUCKET_ROWS
         self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable while the next merge runs, and until one more."""
-        return self._scan(self._state()["folders"].values())
+        return self._scan(self._state()[0])
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_no: int | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        batch_no: int | None = None,
+        reach: tuple[Key, Key] | None = None,
+    ) -> None:
         """Replace the touched buckets by ``combine(their stored rows, changes)``.
 
+        A change touches the stored rows with its key. Given a ``reach``, it touches those between
+        its two keys, and the last one before them.
+
         If combining the same changes twice would count them twice, number the batches in rising
         order: a batch that the table already holds is then skipped.
         """
-        state = self._state()
-        bucket = F.pmod(F.xxhash64(self._locality), state["n_buckets"])
+        buckets, last_batch = self._state()
+        ends = map(_as_array, reach) if reach else [self._key]
+        numbers = F.transform(F.array(*ends), lambda key: _bucket_no(key, buckets))
+        reached = changes.select(numbers.alias("ends")).select(
+            F.explode(F.sequence(F.array_min("ends"), F.array_max("ends"))).alias("bucket")
+        )
         with cached(changes):
-            touched = {f"bucket={row[0]}" for row in changes.select(bucket).distinct().collect()}
-            if not touched or (batch_no is not None and batch_no <= state["last_batch"]):
+            n_changes = dict(reached.groupBy("bucket").count().collect())
+            if not n_changes or (batch_no is not None and batch_no <= last_batch):
                 return
-            current = state["folders"]
-            stored = self._scan(current[name] for name in touched & current.keys())
+            touched = {no: bucket for no, bucket in enumerate(buckets) if no in n_changes}
+            most_rows = n_changes | {no: n_changes[no] + old.n_rows for no, old in touched.items()}
             folder = OwnFolder(self._spark, self._path)
-            merged = combine(stored, changes).withColumn("bucket", bucket)
-            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.path)
-
-        folders = {name: place for name, place in current.items() if name not in touched}
-        for name in touched.intersection(storage.list_folders(self._spark, folder.path)):
-            folders[name] = f"{folder.name}/{name}"
-        last_batch = state["last_batch"] if batch_no is None else batch_no
-        new_state = {**state, "folders": folders, "last_batch": last_batch}
-        storage.write_json(self._spark, f"{self._path}/current.json", new_state)
-        self._remove_own_folders(except_for=current.values())
+            merged = combine(self._scan(touched.values()), changes)
+            merged = merged.withColumn("bucket", _bucket_no(self._key, buckets))
+            written = self._write(merged, most_rows, folder)
+
+        untouched = [bucket for no, bucket in enumerate(buckets) if no not in touched]
+        last_batch = last_batch if batch_no is None else batch_no
+        state = {"buckets": sorted(untouched + written), "last_batch": last_batch}
+        storage.write_text(self._spark, f"{self._path}/current.json", [json.dumps(state)])
+        self._remove_own_folders(except_for=buckets)
         self._written.append(folder)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
@@ -86,19 +105,39 @@ class MergedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders without current rows, which a retention job may remove while no merge runs."""
-        in_use = _folder_names(self._state()["folders"].values())
+        in_use = _folder_names(self._state()[0])
         names = storage.list_folders(self._spark, self._path)
         return [f"{self._path}/{name}" for name in names if name not in in_use]
 
-    def _state(self) -> dict[str, Any]:
-        empty = {"n_buckets": self._n_buckets, "folders": {}, "last_batch": -1}
-        return storage.read_json(self._spark, f"{self._path}/current.json") or empty
-
-    def _scan(self, places: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{place}" for place in places]
+    def _write(self, rows: DataFrame, most_rows: dict[int, int], folder: OwnFolder) -> list[_Bucket]:
+        """Write rows by ``bucket``, cutting those that may be overfull into half-full ranges."""
+        overfull = [no for no, n_rows in most_rows.items() if n_rows > self._bucket_rows]
+        if overfull:
+            n_ranges = math.ceil(2 * sum(most_rows.values()) / self._bucket_rows)
+            part = F.when(F.col("bucket").isin(overfull), F.spark_partition_id()).otherwise(0)
+            rows = rows.repartitionByRange(n_ranges, self._key).withColumn("part", part)
+        else:
+            rows = rows.repartition("bucket").withColumn("part", F.lit(0))
+        rows.write.partitionBy("bucket", "part").parquet(folder.path)
+        stored = self._spark.read.schema(rows.schema).parquet(folder.path)
+        summaries = stored.groupBy("bucket", "part").agg(F.min(self._key), F.count("*"))
+        return [
+            _Bucket(first_key, n_rows, f"{folder.name}/bucket={bucket}/part={part}")
+            for bucket, part, first_key, n_rows in summaries.collect()
+        ]
+
+    def _state(self) -> tuple[list[_Bucket], int]:
+        """The buckets by rising key, and the number of the last batch merged."""
+        state = storage.read_json(self._spark, f"{self._path}/current.json")
+        if state is None:
+            return [], -1
+        return [_Bucket(*bucket) for bucket in state["buckets"]], state["last_batch"]
+
+    def _scan(self, buckets: Iterable[_Bucket]) -> DataFrame:
+        paths = [f"{self._path}/{bucket.place}" for bucket in buckets]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _remove_own_folders(self, except_for: Iterable[str]) -> None:
+    def _remove_own_folders(self, except_for: Iterable[_Bucket]) -> None:
         """Remove superseded folders that this object wrote; those of earlier runs are left."""
         in_use = _folder_names(except_for)
         for folder in [folder for folder in self._written if folder.name not in in_use]:
@@ -106,5 +145,23 @@ class MergedTable:
             self._written.remove(folder)
 
 
-def _folder_names(places: Iterable[str]) -> set[str]:
-    return {place.partition("/")[0] for place in places}
+def _folder_names(buckets: Iterable[_Bucket]) -> set[str]:
+    return {bucket.place.partition("/")[0] for bucket in buckets}
+
+
+def _as_array(key: Key) -> Column:
+    return F.array(*key).cast("array<long>")
+
+
+def _bucket_no(key: Column, buckets: Sequence[_Bucket]) -> Column:
+    """The last bucket that starts at or before a key, or else the first, by binary search."""
+    if len(buckets) < 2:
+        return F.lit(0)
+    listed = json.dumps([bucket.first_key for bucket in buckets])
+    first_keys = F.from_json(F.lit(listed), "array<array<long>>")
+
+    def advance(no: Column, step: Column) -> Column:
+        return F.when(F.get(first_keys, no + step) <= key, no + step).otherwise(no)
+
+    steps = [1 << bit for bit in reversed(range((len(buckets) - 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

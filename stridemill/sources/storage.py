@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file under another name and rename it, so no reader sees half of it."""
+def write_text(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Write a file in parts under another name and rename it, so no reader sees half of it."""
     file_system, target = hadoop_path(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode("utf-8"))
+        for part in parts:
+            stream.write(part.encode("utf-8"))
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -68,6 +70,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(file_system.makeQualified(draft), file_system.makeQualified(target), options)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a small folder to a new path, without passing it through Python."""
+    file_system, location = hadoop_path(spark, source)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        file_system, location, *hadoop_path(spark, target), False, file_system.getConf()
+    )
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if there is no such file."""
     text = read_text(spark, path)
@@ -76,7 +86,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small, indented JSON file in one step."""
-    write_text(spark, path, json.dumps(content, indent=2) + "\n")
+    write_text(spark, path, [json.dumps(content, indent=2) + "\n"])
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.functions.channels import channels_finite
-from stridemill.functions.numeric import nan_to_null
+from stridemill.functions.numeric import MICROS_PER_SECOND, nan_to_null
 from stridemill.models.catalog import SavedModel, model_answers
 from stridemill.operators import episodes
 from stridemill.operators.feed import READING_KEY
 from stridemill.operators.windowing import block_windows
 from stridemill.schemas import CHANNELS, WINDOW_SIZE
 from stridemill.sources.merged_table import MergedTable
-from stridemill.streaming.deliveries import first_deliveries
 from stridemill.streaming.runner import StreamingJob, appending_job
 
 _SESSION_COLUMNS = (
@@ -24,9 +24,9 @@ _SESSION_COLUMNS = (
 )
 
 
-def new_readings(readings: DataFrame, block_size: int = 1) -> DataFrame:
-    """Each reading of the live feed once, as soon as its block of ``seq_no`` values is complete."""
-    return first_deliveries(readings, ["subject_id"], "seq_no", block_size)
+def new_readings(readings: DataFrame) -> DataFrame:
+    """Each reading of the live feed once. There is no watermark, because late readings count."""
+    return readings.dropDuplicates(READING_KEY)
 
 
 def ingest_job(readings: DataFrame, folder: str) -> StreamingJob:
@@ -37,12 +37,8 @@ def ingest_job(readings: DataFrame, folder: str) -> StreamingJob:
 
 def window_job(readings: DataFrame, folder: str, size: int = WINDOW_SIZE) -> StreamingJob:
     """Store each block of ``size`` consecutive ``seq_no`` values as a window, once complete."""
-
-    def windows(blocks: DataFrame) -> DataFrame:
-        columns = ["subject_id", "block_no", *CHANNELS, "label", "completed_at"]
-        return block_windows(blocks, size).select(columns)
-
-    return appending_job(new_readings(readings.drop("recorded_at"), size), folder, windows)
+    columns = ["subject_id", "block_no", *CHANNELS, "label", "completed_at"]
+    return _block_job(readings, folder, size, lambda windows: windows.select(columns))
 
 
 def classify_job(
@@ -51,28 +47,43 @@ def classify_job(
     """Store each model's prediction for each complete block with six finite means."""
     is_usable, answers = channels_finite(), model_answers(models)
 
-    def predictions(blocks: DataFrame) -> DataFrame:
-        windows = block_windows(blocks, size).where(is_usable)
-        return windows.select("subject_id", "block_no", answers)
+    def predictions(windows: DataFrame) -> DataFrame:
+        return windows.where(is_usable).select("subject_id", "block_no", answers)
+
+    return _block_job(readings, folder, size, predictions)
 
-    return appending_job(new_readings(readings.drop("recorded_at"), size), folder, predictions)
+
+def _block_job(
+    readings: DataFrame, folder: str, size: int, derive: Callable[[DataFrame], DataFrame]
+) -> StreamingJob:
+    windows = block_windows(new_readings(readings.drop("recorded_at")), size)
+    job = appending_job(windows, folder, derive)
+    return replace(job, output_mode="update", parameters={"window_size": size})
 
 
 def session_job(readings: DataFrame, folder: str, max_pause_seconds: int = 60) -> StreamingJob:
     """Keep each subject's recording sessions; a late reading can join two of them into one.
 
     Spark's session windows need a watermark, which would drop late readings. So each batch of new
-    readings is reduced to short spans, and these are joined with the stored sessions instead.
+    readings is reduced to short spans, and these are joined with the stored sessions near them.
     """
-    table = MergedTable(
-        readings.sparkSession, f"{folder}/table", _SESSION_COLUMNS, F.col("subject_id")
-    )
+    subject, pause = F.col("subject_id"), max_pause_seconds * MICROS_PER_SECOND
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    table = MergedTable(readings.sparkSession, f"{folder}/table", _SESSION_COLUMNS, [subject, start])
 
     def rejoin(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-        return episodes.join_spans(sessions.unionByName(spans), max_pause_seconds)
+        reaches = spans.groupBy(subject.alias("reached_subject")).agg(
+            (F.min(start) - pause).alias("earliest"), (F.max(end) + pause).alias("latest")
+        )
+        overlaps = (end >= F.col("earliest")) & (start <= F.col("latest"))
+        is_near = (subject == F.col("reached_subject")) & overlaps
+        near, far = (sessions.join(reaches, is_near, how) for how in ("left_semi", "left_anti"))
+        return episodes.join_spans(near.unionByName(spans), max_pause_seconds).unionByName(far)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        table.merge(episodes.recording_spans(batch, max_pause_seconds), rejoin, batch_no)
+        spans = episodes.recording_spans(batch, max_pause_seconds)
+        table.merge(spans, rejoin, batch_no, ([subject, start - pause], [subject, end + pause]))
 
     timed = readings.select(*READING_KEY, "recorded_at", "label").dropna(subset="recorded_at")
-    return StreamingJob(new_readings(timed), folder, apply, table.read)
+    parameters = {"max_pause_seconds": max_pause_seconds}
+    return StreamingJob(new_readings(timed), folder, apply, table.read, parameters=parameters)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridemill.functions.numeric import MICROS_PER_SECOND, micros_between, utc_date
+from stridemill.functions.numeric import MICROS_PER_SECOND, micros_between
 from stridemill.operators import metrics
 from stridemill.operators.feed import READING_KEY
 from stridemill.sources.merged_table import MergedTable
-from stridemill.streaming.deliveries import first_deliveries_of_short_series
 from stridemill.streaming.feed import new_readings
 from stridemill.streaming.runner import StreamingJob
 
@@ -24,7 +23,7 @@ def label_count_job(readings: DataFrame, folder: str, late_seconds: int = 60) ->
         .groupBy(F.window("recorded_at", "1 hour")["start"].alias("hour_start"), "label")
         .agg(F.count("*").alias("n_readings"), F.count_if("is_late").alias("n_late"))
     )
-    return _upserting_job(counts, folder, "hour_start", "label")
+    return _upserting_job(counts, folder, "hour_start", "label", late_seconds=late_seconds)
 
 
 def accuracy_job(
@@ -34,19 +33,22 @@ def accuracy_job(
     accuracies = (
         metrics.scorable(predictions)
         .select(*metrics.MODEL_KEY, "window_no", "scored_at", metrics.is_right().alias("is_right"))
-        .transform(first_deliveries_of_short_series, "eval_id", ["model_name"], "window_no")
+        .dropDuplicates([*metrics.MODEL_KEY, "window_no"])
         .groupBy(F.window("scored_at", length, step)["start"].alias("period_start"), "model_name")
         .agg(F.count("*").alias("n"), F.count_if("is_right").alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n"))
     )
-    return _upserting_job(accuracies, folder, "period_start", "model_name")
+    return _upserting_job(accuracies, folder, "period_start", "model_name", period=[length, step])
 
 
-def _upserting_job(totals: DataFrame, folder: str, start: str, group: str) -> StreamingJob:
-    """Store the totals that each batch changes. A day's periods share a bucket of the table."""
-    table = MergedTable(totals.sparkSession, f"{folder}/table", totals.schema, utc_date(start))
+def _upserting_job(
+    totals: DataFrame, folder: str, start: str, group: str, **parameters: object
+) -> StreamingJob:
+    """Store the totals that each batch changes, in the order of their periods."""
+    key = [F.unix_micros(start)]
+    table = MergedTable(totals.sparkSession, f"{folder}/table", totals.schema, key)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         table.upsert(changed, [start, group])
 
-    return StreamingJob(totals, folder, apply, table.read, output_mode="update")
+    return StreamingJob(totals, folder, apply, table.read, "update", parameters)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridemill.operators.tracking import current_entries
-from stridemill.sources.merged_table import MergedTable, neighbourhood
+from stridemill.sources.merged_table import MergedTable
 from stridemill.streaming.runner import StreamingJob
 
 
@@ -14,8 +15,8 @@ def current_entry_job(entries: DataFrame, folder: str) -> StreamingJob:
 
     Taking the newest doesn't depend on the order of the batches, or on how often one is merged.
     """
-    schema = current_entries(entries).schema
-    table = MergedTable(entries.sparkSession, f"{folder}/table", schema, neighbourhood("run_id"))
+    schema, key = current_entries(entries).schema, ["run_id", F.xxhash64("kind", "entry_key")]
+    table = MergedTable(entries.sparkSession, f"{folder}/table", schema, key)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         table.merge(current_entries(batch), lambda old, new: current_entries(old.unionByName(new)))

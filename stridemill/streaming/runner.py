@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridemill.errors import InvalidInputError
 from stridemill.schemas import TABLES
 from stridemill.session import session_settings
 from stridemill.sources import storage
@@ -63,6 +64,7 @@ class StreamingJob:
 
     The table and the checkpoint share ``folder``; starting a job on the same folder again resumes
     it. Spark may repeat the batch that a stop interrupted, so ``apply`` must be safe to repeat.
+    ``parameters`` are those that shape the state or the table; resuming with others is refused.
     """
 
     stream: DataFrame
@@ -70,6 +72,7 @@ class StreamingJob:
     apply: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     output_mode: str = "append"
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``.
@@ -78,6 +81,7 @@ class StreamingJob:
         filled in for that moment: state on disk, in one partition per core.
         """
         spark = self.stream.sparkSession
+        self._pin_parameters()
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
@@ -99,6 +103,17 @@ class StreamingJob:
             query.stop()
         return self.read()
 
+    def _pin_parameters(self) -> None:
+        spark, path = self.stream.sparkSession, f"{self.folder}/parameters.json"
+        pinned = storage.read_json(spark, path)
+        if pinned is None:
+            storage.write_json(spark, path, self.parameters)
+        elif pinned != self.parameters:
+            raise InvalidInputError(
+                f"the job in {self.folder} was started with {pinned}, not {self.parameters};"
+                " use a new folder"
+            )
+
 
 def appending_job(
     stream: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame]

@@ -12,7 +12,7 @@ from stridemill.operators.windowing import cut_windows, select_labels
 from stridemill.schemas import CHANNELS
 from stridemill.settings import DEFAULTS, DataSettings
 from stridemill.sources import storage
-from stridemill.sources.merged_table import MergedTable, neighbourhood
+from stridemill.sources.merged_table import MergedTable
 from stridemill.sources.subject_files import SubjectFiles, newest_uploads, quarantined
 from stridemill.sources.tables import write_table
 from stridemill.streaming.runner import StreamingJob
@@ -44,9 +44,7 @@ class UploadTable:
         self._loads = f"{folder}/loads"
         self._columns = columns
         self._derive = derive
-        self._in_force = MergedTable(
-            spark, f"{folder}/in_force", _IN_FORCE, neighbourhood("subject_id")
-        )
+        self._in_force = MergedTable(spark, f"{folder}/in_force", _IN_FORCE, ["subject_id"])
 
     @classmethod
     def of_readings(cls, spark: SparkSession, folder: str) -> UploadTable:

@@ -1,16 +1,18 @@
 """Late rows, restarts and repeated batches."""
 
+import re
 import shutil
 from dataclasses import replace
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stridemill.errors import InvalidInputError
 from stridemill.queries import runs_sql, streams, streams_sql, uploads_sql
 from stridemill.schemas import TABLES
+from stridemill.settings import Settings
+from stridemill.sources import merged_table
 from stridemill.streaming import feed, monitoring
-from stridemill.streaming.deliveries import _opened, _parcels
 from stridemill.streaming.run_entries import current_entry_job
 from stridemill.streaming.runner import stream_table
 from stridemill.streaming.uploads import UploadTable
@@ -43,8 +45,9 @@ def upload_window_job(uploads, folder):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_stop_between_table_and_checkpoint_doubles_nothing(
-    spark, odd_dir, out_dir, make_job, table, statement
+    spark, odd_dir, out_dir, make_job, table, statement, monkeypatch
 ):
+    monkeypatch.setattr(merged_table, "BUCKET_ROWS", run_sql(odd_dir, statement).num_rows // 2)
     job = make_job(stream_table(spark, odd_dir, table, out_dir), out_dir)
 
     def apply_then_fail(rows, batch_no):
@@ -114,15 +117,25 @@ def test_a_single_file_is_replayed_in_batches_and_no_setting_changes(spark, tiny
     assert spark.conf.getAll == before
 
 
-def test_a_flood_of_copies_leaves_its_task_as_one_row():
-    batch = pa.record_batch({"subject_id": [1] * 9999 + [2], "seq_no": [-7] * 10_000})
-    parcels = _parcels(batch, ["subject_id"], "seq_no", width=100).to_pylist()
-    assert [(row["subject_id"], row["bitmap_no"]) for row in parcels] == [(1, -1), (2, -1)]
-    content = _opened([parcels[0]["parcel"]], batch.schema)
-    assert content.to_pylist() == [{"subject_id": 1, "seq_no": -7}]
+def test_resuming_with_another_window_size_is_refused(spark, tmp_path, out_dir):
+    data_dir = add_rows(tmp_path, "sensor_readings", [reading(1, no) for no in range(40)])
+    assert streams.stream_subject_windows(spark, data_dir, out_dir).count() == 2
+    wider = Settings().updated({"data.window_size": 40})
+    with pytest.raises(InvalidInputError, match="window_size"):
+        streams.stream_subject_windows(spark, data_dir, out_dir, wider)
 
 
-def test_thousands_of_readings_share_one_entry_of_state(spark, tiny_dir, out_dir):
-    stored = streams.stream_ingest_readings(spark, tiny_dir, out_dir).toPandas()
-    state = spark.read.format("statestore").load(f"{out_dir}/live_readings/checkpoint")
-    assert len(stored) <= state.count() < stored.n_rows.sum() / 100
+@pytest.mark.parametrize(
+    "make_job, table",
+    [
+        (feed.ingest_job, "sensor_readings"),
+        (feed.window_job, "sensor_readings"),
+        (feed.session_job, "sensor_readings"),
+        (monitoring.label_count_job, "sensor_readings"),
+        (monitoring.accuracy_job, "window_predictions"),
+    ],
+)
+def test_repeats_are_dropped_without_python_or_a_watermark(spark, odd_dir, out_dir, make_job, table):
+    job = make_job(stream_table(spark, odd_dir, table, out_dir), out_dir)
+    plan = job.stream._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and not re.findall("Python|Pandas|Arrow|Watermark", plan)
