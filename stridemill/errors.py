@@ -9,6 +9,10 @@ class InvalidInputError(ValueError):
     """An input is there but can't be used, such as a table with the wrong columns."""
 
 
+class ConvergenceError(RuntimeError):
+    """A fit used up its iterations before it reached its tolerance."""
+
+
 class NoModelError(RuntimeError):
     """Not one model could be trained, loaded or evaluated."""
 

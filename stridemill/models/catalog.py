@@ -26,7 +26,9 @@ logger = logging.getLogger(__name__)
 MAX_BYTES_PER_LOAD = 256 * 2**20
 MAX_MODELS_PER_LOAD = 32
 
-_SUMMARY = pa.struct({"class_list": pa.string(), "n_trees": pa.int32(), "n_nodes": pa.int32()})
+_SUMMARY = pa.struct(
+    {"class_list": pa.string(), "n_trees": pa.int32(), "n_nodes": pa.int32(), "fault": pa.string()}
+)
 
 
 @dataclass(frozen=True)
@@ -38,35 +40,42 @@ class SavedModel:
     model: Model
 
 
-def _summary(model_name: str, text: str | None) -> tuple[str | None, int | None, int | None]:
+def _summary(model_name: str, text: str | None) -> tuple[str | int | None, ...]:
     try:
         model = from_json(model_name, text)
-    except InvalidInputError:
-        return None, None, None
+    except InvalidInputError as fault:
+        return None, None, None, str(fault)
     sizes = (len(model.trees), model.n_nodes) if isinstance(model, ForestModel) else (None, None)
-    return ",".join(map(str, model.classes)), *sizes
+    return ",".join(map(str, model.classes)), *sizes, None
 
 
 def load_report(saved: DataFrame) -> DataFrame:
     """Per file: ``status`` (loaded, broken or missing), classes, size, and whether it's current."""
-
-    @F.arrow_udf(from_arrow_type(_SUMMARY))
-    def summary(names: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(_summary, names.to_pylist(), texts.to_pylist())), _SUMMARY)
-
-    loads = F.col("summary.class_list").isNotNull()
+    loads = F.col("fault").isNull()
     status = F.when(loads, "loaded").when(F.isnull("model_json"), "missing").otherwise("broken")
     versions = F.when(loads, F.struct("saved_at", "model_id"))
     current_id = F.max(versions).over(Window.partitionBy("model_name"))["model_id"]
-    return saved.withColumn("summary", summary("model_name", "model_json")).select(
+    return _with_summary(saved).select(
         "model_id",
         "model_name",
         status.alias("status"),
-        "summary.*",
+        "class_list",
+        "n_trees",
+        "n_nodes",
         F.col("model_id").eqNullSafe(current_id).alias("is_current"),
     )
 
 
+def _with_summary(saved: DataFrame) -> DataFrame:
+    """Parse every file on the executors; ``fault`` says why one doesn't load."""
+
+    @F.arrow_udf(from_arrow_type(_SUMMARY))
+    def summary(names: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(_summary, names.to_pylist(), texts.to_pylist())), _SUMMARY)
+
+    return saved.withColumn("summary", summary("model_name", "model_json")).select("*", "summary.*")
+
+
 def load_in_groups(saved: DataFrame) -> Iterator[list[SavedModel]]:
     """The loadable models, newest first, in groups small enough to ship to the executors.
 
@@ -92,21 +101,32 @@ def _load(saved: DataFrame, ids: list[int]) -> list[SavedModel]:
         try:
             model = from_json(row.model_name, row.model_json)
         except InvalidInputError as fault:
-            logger.warning("skipping model %d (%s): %s", row.model_id, row.model_name, fault)
+            _report_skipped(row.model_id, row.model_name, str(fault))
         else:
             models.append(SavedModel(row.model_id, row.model_name, model))
     return models
 
 
+def _report_skipped(model_id: int, model_name: str, fault: str) -> None:
+    logger.warning("skipping model %d (%s): %s", model_id, model_name, fault)
+
+
 def current_models(saved: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list[SavedModel]:
-    """The current model of each of these names that has one. Older groups are not even read."""
-    current: dict[str, SavedModel] = {}
-    for group in load_in_groups(saved.where(F.col("model_name").isin(*names))):
-        for entry in group:
-            current.setdefault(entry.model_name, entry)
-        if len(current) == len(names):
-            break
-    return list(current.values())
+    """The current model of each of these names that has one.
+
+    Every file that doesn't load is logged, however old it is and whatever its name. The executors
+    check the files, and only the current ones are fetched.
+    """
+    newest: dict[str, tuple[int, int]] = {}
+    checked = _with_summary(saved).select(
+        "model_id", "model_name", F.unix_micros("saved_at"), "fault"
+    )
+    for model_id, name, saved_at, fault in checked.toLocalIterator(prefetchPartitions=True):
+        if fault:
+            _report_skipped(model_id, name, fault)
+        elif name in names:
+            newest[name] = max(newest.get(name, ()), (saved_at, model_id))
+    return _load(saved, [model_id for _, model_id in sorted(newest.values(), reverse=True)])
 
 
 def model_answers(models: Sequence[SavedModel]) -> Column:

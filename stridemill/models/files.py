@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
 
@@ -34,25 +35,38 @@ _LABEL_CODES = range(-(2**31), 2**31)
 
 def to_json(model: Model) -> str:
     """The text of a model's file."""
-    return json.dumps(_members(model), separators=(",", ":"), allow_nan=False)
-
-
-def _members(model: Model) -> dict[str, Any]:
-    members: dict[str, Any] = {"classes": model.classes}
-    if isinstance(model, ForestModel):
-        members["trees"] = [
-            [
-                {"vote": model.classes[vote]}
-                if feature == forest.LEAF
-                else {"feature": feature, "threshold": threshold, "left": left, "right": right}
-                for threshold, feature, left, right, vote in tree.tolist()
-            ]
-            for tree in model.trees
+    return "".join(json_parts(model))
+
+
+def json_parts(model: Model) -> Iterator[str]:
+    """The text of a model's file in parts; a forest's comes a tree at a time."""
+    if not isinstance(model, ForestModel):
+        yield _compact(_linear_members(model))
+        return
+    yield f'{{"classes":{_compact(model.classes)},"trees":['
+    for tree_no, tree in enumerate(model.trees):
+        nodes = [
+            {"vote": model.classes[vote]}
+            if feature == forest.LEAF
+            else {"feature": feature, "threshold": threshold, "left": left, "right": right}
+            for threshold, feature, left, right, vote in tree.tolist()
         ]
-    else:
-        members.update(weights=model.weights.tolist(), intercepts=model.intercepts.tolist())
+        yield ("," if tree_no else "") + _compact(nodes)
+    yield "]}"
+
+
+def _compact(value: Any) -> str:
+    return json.dumps(value, separators=(",", ":"), allow_nan=False)
+
+
+def _linear_members(model: LogisticModel | SvmModel) -> dict[str, Any]:
+    members = {
+        "classes": model.classes,
+        "weights": model.weights.tolist(),
+        "intercepts": model.intercepts.tolist(),
+    }
     if isinstance(model, SvmModel) and model.calibration:
-        members["calibration"] = _members(model.calibration)
+        members["calibration"] = _linear_members(model.calibration)
     return members
 
 

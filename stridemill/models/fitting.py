@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import combinations
 
@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridemill.errors import InvalidInputError, MissingInputError
@@ -23,22 +23,18 @@ from stridemill.models.files import Model
 from stridemill.models.forest import ForestModel
 from stridemill.models.linear import LogisticModel, SvmModel
 from stridemill.models.separators import fit_separators
-from stridemill.operators.sampling import Draw, per_label
+from stridemill.operators.sampling import Draw, draw, per_label, proportional_quotas
 from stridemill.schemas import CHANNELS
 from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings, SvmSettings
-from stridemill.sources.workspace import cached, checkpoint
+from stridemill.sources.workspace import cached, checkpoint, scratch_folder
 
-# Every step of a fit is a Spark job in which each partition sends its sums, so their number is
-# bounded. Small data gets few; fewer for the linear models, whose steps do far less per row.
-_ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_PER_PARTITION = 1_000
-_MAX_PARTITIONS = 10_000
+# Every step of a fit is a Spark job in which each partition sends its sums, so small data gets few
+# partitions; fewer for the linear models, whose steps do far less per row.
+_ROWS_PER_PARTITION = 1_000_000
+_MIN_ROWS_PER_PARTITION = 2_500
 _SMALL_FOREST_PARTITIONS = 8
 _SMALL_LINEAR_PARTITIONS = 4
 
-# A forest is shipped to every executor that scores with it, at 24 bytes a node.
-MAX_FOREST_NODES = 20_000_000
-
 _LOGISTIC_TOLERANCE = 1e-5
 
 
@@ -56,6 +52,7 @@ class TrainingSet:
         self.n_rows = sum(self.sizes.values())
         if not self.n_rows:
             raise MissingInputError("there are no usable windows to train on")
+        self._windows = windows
         self.rows = checkpoint(
             windows.repartition(self._partitions(_SMALL_FOREST_PARTITIONS), "window_id")
             .sortWithinPartitions("window_id")
@@ -67,6 +64,14 @@ class TrainingSet:
         """The train rows of a split."""
         return cls(windows.where(split.is_chosen()), split.quotas)
 
+    def at_most(self, n_rows: int, seed: int) -> TrainingSet:
+        """All rows if there are no more, or else a uniform draw that keeps each label's share."""
+        if self.n_rows <= n_rows:
+            return self
+        quotas = proportional_quotas(self.sizes, n_rows)
+        chosen = draw(self._windows, self.classes, lambda _: quotas, f"fit:{seed}")
+        return TrainingSet.drawn(self._windows, chosen)
+
     def for_linear_fit(self) -> DataFrame:
         """The rows in as few partitions as suits a linear model."""
         return self.rows.coalesce(self._partitions(_SMALL_LINEAR_PARTITIONS))
@@ -77,7 +82,7 @@ class TrainingSet:
 
     def _partitions(self, when_small: int) -> int:
         small = min(when_small, math.ceil(self.n_rows / _MIN_ROWS_PER_PARTITION))
-        return min(max(small, math.ceil(self.n_rows / _ROWS_PER_PARTITION)), _MAX_PARTITIONS)
+        return max(small, math.ceil(self.n_rows / _ROWS_PER_PARTITION))
 
 
 def _examples(rows: DataFrame, target: Column, features: list[Column] | None = None) -> DataFrame:
@@ -92,15 +97,15 @@ def fit(model_name: str, data: TrainingSet, settings: ModelSettings) -> Model:
 
 
 def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
-    """Grow a random forest; fails if it is too large to ship to the executors."""
+    """Grow a random forest on at most ``max_train_rows`` of the rows."""
+    data = data.at_most(settings.max_train_rows, settings.random_state)
     grown = grow_forest(data, settings)
-    if grown.totalNumNodes > MAX_FOREST_NODES:
-        raise InvalidInputError(f"the forest has {grown.totalNumNodes} nodes; lower max_leaves")
-    return ForestModel(data.classes, read_trees(grown.toDebugString))
+    return ForestModel(data.classes, list(read_trees(data.rows.sparkSession, grown)))
 
 
 def channel_importances(data: TrainingSet, settings: ForestSettings) -> dict[str, float]:
     """Each channel's share of a tree's decrease in Gini impurity, averaged over a forest."""
+    data = data.at_most(settings.max_train_rows, settings.random_state)
     shares = grow_forest(data, settings).featureImportances.toArray().tolist()
     return dict(zip(CHANNELS, shares, strict=True))
 
@@ -110,40 +115,50 @@ def grow_forest(data: TrainingSet, settings: ForestSettings) -> RandomForestClas
 
     Caching each row's node saves shipping the growing trees to every task at every level.
     """
+    if settings.n_estimators < 1:
+        raise InvalidInputError("a forest needs at least one tree")
     return RandomForestClassifier(
         numTrees=settings.n_estimators,
         seed=settings.random_state,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        minInstancesPerNode=math.ceil(data.n_rows / settings.max_leaves),
         featureSubsetStrategy=str(math.isqrt(len(CHANNELS))),
         impurity="gini",
         cacheNodeIds=True,
     ).fit(_examples(data.rows, data.class_index()))
 
 
-def read_trees(description: str) -> list[np.ndarray]:
-    """The node arrays of a Spark ML forest, from the full description that it prints.
+def read_trees(spark: SparkSession, grown: RandomForestClassificationModel) -> Iterator[np.ndarray]:
+    """The node arrays of a Spark ML forest, tree by tree, from the node table that it saves.
 
-    Each tree is listed root first: ``If (feature 3 <= 0.5)``, the left side, ``Else (...)``, the
-    right side; a leaf is ``Predict: 2.0``. Thresholds are printed without loss.
+    That table numbers each tree's nodes from the root down, so children follow their parents.
     """
-    trees = []
-    for listing in description.split("\n  Tree ")[1:]:
-        nodes: list[tuple] = []
-        open_branches = []
-        for word, *rest in (line.split() for line in listing.splitlines()[1:]):
-            if word == "Predict:":
-                nodes.append(forest.leaf(int(float(rest[0]))))
-            elif word == "If":
-                open_branches.append(len(nodes))
-                nodes.append(())
-            else:
-                place = open_branches.pop()
-                feature, threshold = int(rest[1]), float(rest[3].rstrip(")"))
-                nodes[place] = forest.branch(feature, threshold, place + 1, len(nodes))
-        trees.append(np.array(nodes, forest.NODE))
-    return trees
+    folder = scratch_folder(spark)
+    try:
+        grown.write().session(spark).save(folder.path)
+        nodes = (
+            spark.read.parquet(f"{folder.path}/data")
+            .selectExpr("treeID AS tree_no", "nodeData.*")
+            .selectExpr(
+                "tree_no",
+                "id",
+                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+                f"if(leftChild < 0, {forest.LEAF}, split.featureIndex) AS feature",
+                "greatest(leftChild, 0) AS left",
+                "greatest(rightChild, 0) AS right",
+                "int(prediction) AS vote",
+            )
+            .toArrow()
+            .sort_by([("tree_no", "ascending"), ("id", "ascending")])
+        )
+    finally:
+        folder.remove()
+    _, starts, sizes = np.unique(nodes["tree_no"], return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes, strict=True):
+        tree = np.empty(size, forest.NODE)
+        for name in forest.NODE.names:
+            tree[name] = nodes[name].slice(start, size)
+        yield tree
 
 
 def fit_logistic(data: TrainingSet, settings: LogisticSettings) -> LogisticModel:

@@ -6,7 +6,7 @@ built from a stored model file. Arrays are also far cheaper to ship to tasks tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,41 +47,47 @@ class ForestModel:
         """The nodes of all trees, leaves included."""
         return sum(len(tree) for tree in self.trees)
 
-    def first_trees(self, n_trees: int) -> ForestModel:
-        """A smaller forest. Trees are grown independently, so it is as good as one fitted anew."""
-        return ForestModel(self.classes, self.trees[:n_trees])
-
     def prediction(self) -> Column:
         """The class with most votes, the smallest on ties."""
         classes, trees = np.array(self.classes, np.int32), self.trees
 
         @F.arrow_udf("int")
-        def forest_vote(*channels: pa.Array) -> pa.Array:
-            rows = np.column_stack([channel.to_numpy(zero_copy_only=False) for channel in channels])
-            return pa.array(classes[_count_votes(trees, rows, len(classes)).argmax(axis=1)])
+        def forest_vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            walkers = [_TreeWalker(tree) for tree in trees]
+            for batch in batches:
+                rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(CHANNELS))
+                yield pa.array(classes[_count_votes(walkers, rows, len(classes)).argmax(axis=1)])
+
+        return forest_vote(F.array(*CHANNELS))
+
+
+class _TreeWalker:
+    """A tree's nodes as contiguous arrays, which a task prepares once for all its batches."""
 
-        return forest_vote(*CHANNELS)
+    def __init__(self, tree: np.ndarray):
+        self._feature = tree["feature"].astype(np.intp)
+        self._threshold = tree["threshold"].copy()
+        self._children = np.column_stack([tree["right"], tree["left"]]).astype(np.intp)
+        self._vote = tree["vote"].copy()
 
+    def votes(self, rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Walk the asked rows down the tree together, a level at a time."""
+        reached = np.zeros(len(rows), np.intp)
+        walking, node = asked, np.zeros(len(asked), np.intp)
+        while len(inner := np.flatnonzero(self._feature.take(node) != LEAF)):
+            walking, node = walking.take(inner), node.take(inner)
+            values = rows.take(walking * rows.shape[1] + self._feature.take(node))
+            goes_left = values <= self._threshold.take(node)
+            reached[walking] = node = self._children.take(2 * node + goes_left)
+        return self._vote.take(reached.take(asked))
 
-def _count_votes(trees: Sequence[np.ndarray], rows: np.ndarray, n_classes: int) -> np.ndarray:
+
+def _count_votes(trees: Sequence[_TreeWalker], rows: np.ndarray, n_classes: int) -> np.ndarray:
     """Votes per row and class. A row asks no more trees once a class has an absolute majority."""
     votes = np.zeros((len(rows), n_classes), np.int32)
     undecided = np.arange(len(rows))
     for tree in trees:
-        chosen = undecided * n_classes + _tree_votes(tree, rows, undecided)
+        chosen = undecided * n_classes + tree.votes(rows, undecided)
         votes.reshape(-1)[chosen] += 1
         undecided = undecided[2 * votes.take(chosen) <= len(trees)]
     return votes
-
-
-def _tree_votes(tree: np.ndarray, rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Walk the asked rows down one tree together, a level at a time."""
-    feature, threshold = tree["feature"].astype(np.intp), tree["threshold"].copy()
-    children = np.column_stack([tree["right"], tree["left"]]).astype(np.intp)
-    reached = np.zeros(len(rows), np.intp)
-    walking, node = asked, np.zeros(len(asked), np.intp)
-    while len(inner := np.flatnonzero(feature.take(node) != LEAF)):
-        walking, node = walking.take(inner), node.take(inner)
-        goes_left = rows.take(walking * rows.shape[1] + feature.take(node)) <= threshold.take(node)
-        reached[walking] = node = children.take(2 * node + goes_left)
-    return tree["vote"].take(reached.take(asked))

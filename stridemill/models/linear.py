@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridemill.errors import InvalidInputError
 from stridemill.functions.numeric import sum_of
 from stridemill.schemas import CHANNELS
 
@@ -76,3 +77,10 @@ class SvmModel(LinearModel):
             votes[first] += first_wins
             votes[second] += 1 - first_wins
         return self._class_with_most(list(votes.values()))
+
+    def probabilities(self, labels: Sequence[int]) -> list[Column]:
+        """The calibrated probability ``p_<label>`` of each label; 0 if training never saw it."""
+        if self.calibration is None:
+            raise InvalidInputError("the SVM has no probabilities; train it with probability: true")
+        known = {label: F.exp(log) for label, log in self.calibration.log_probabilities().items()}
+        return [known.get(label, F.lit(0.0)).alias(f"p_{label}") for label in labels]

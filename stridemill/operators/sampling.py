@@ -90,17 +90,22 @@ def held_out_rows(n_rows: int, test_share: float) -> int:
     return math.ceil(n_rows * Fraction(str(test_share)))
 
 
-def train_quotas(sizes: Counts, test_share: float) -> Counts:
-    """Train rows shared among the labels by largest remainder, the smaller label on ties."""
+def proportional_quotas(sizes: Counts, n_chosen: int) -> Counts:
+    """So many rows shared among the labels by largest remainder, the smaller label on ties."""
     n_rows = sum(sizes.values())
-    n_train = n_rows - held_out_rows(n_rows, test_share)
-    quotas = {label: size * n_train // n_rows for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * n_train % n_rows), label))
-    for label in by_remainder[: n_train - sum(quotas.values())]:
+    quotas = {label: size * n_chosen // n_rows for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * n_chosen % n_rows), label))
+    for label in by_remainder[: n_chosen - sum(quotas.values())]:
         quotas[label] += 1
     return quotas
 
 
+def train_quotas(sizes: Counts, test_share: float) -> Counts:
+    """Each label's share of the rows that aren't held out."""
+    n_rows = sum(sizes.values())
+    return proportional_quotas(sizes, n_rows - held_out_rows(n_rows, test_share))
+
+
 def require_two_labels(sizes: Counts) -> None:
     """Fail unless there is something to tell apart."""
     if len(sizes) < 2:

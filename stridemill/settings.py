@@ -46,19 +46,20 @@ class PreprocessingSettings:
 class ForestSettings:
     """A forest of Gini trees on bootstrap samples, with two random channels per split.
 
-    A tree that is grown until pure grows with its data. ``max_leaves`` keeps the model small
-    enough to ship to executors: with up to that many training rows it has no effect, and beyond
-    that each leaf must hold at least ``rows / max_leaves`` of them. All rows are still used.
+    Trees grow until their leaves are pure or ``max_depth`` deep, so a forest grows with the rows
+    that it is fitted on. ``max_train_rows`` bounds those: of more labelled rows, that many are
+    drawn by ``random_state``, each label keeping its share. Every row is still predicted.
+    A channel's thresholds are chosen among ``max_bins`` quantiles.
     """
 
     n_estimators: int = 100
     random_state: int = 42
     max_depth: int = 30
-    max_bins: int = 64
-    max_leaves: int = 1_000_000
+    max_bins: int = 256
+    max_train_rows: int = 250_000
 
     def __post_init__(self) -> None:
-        _require(self.n_estimators >= 1, "n_estimators must be at least 1")
+        _require(self.max_train_rows >= 1, "max_train_rows must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class SvmSettings:
     """One separator per pair of labels; ``probability`` adds a calibration to the saved model."""
 
     kernel: str = "linear"
-    probability: bool = False
+    probability: bool = True
     max_iter: int = 1000
     c: float = 1.0
 

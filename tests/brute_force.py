@@ -100,3 +100,31 @@ def exact_svm(points, labels):
     planes = [exact_separator(*pair_rows(points, labels, pair)) for pair in pairs]
     weights, intercepts, _ = zip(*planes, strict=True)
     return {"classes": classes, "weights": weights, "intercepts": intercepts}
+
+
+def forest_importances(points, labels, n_trees):
+    """Each channel's mean share of the Gini decrease in pure trees that try every threshold."""
+    random = np.random.default_rng(0)
+    classes = np.asarray(labels)[:, None] == np.unique(labels)
+
+    def purity(counts):
+        return (counts**2).sum(axis=-1) / counts.sum(axis=-1)
+
+    def best_split(rows, channel):
+        rows = rows[np.argsort(points[rows, channel])]
+        left = classes[rows].cumsum(axis=0)
+        gains = purity(left[:-1]) + purity(left[-1] - left[:-1]) - purity(left[-1])
+        gains[np.diff(points[rows, channel]) == 0] = 0
+        return gains.max(), channel, np.split(rows, [gains.argmax() + 1])
+
+    decreases = np.zeros((n_trees, points.shape[1]))
+    for tree in decreases:
+        nodes = [random.integers(len(points), size=len(points))]
+        while nodes:
+            rows = nodes.pop()
+            if classes[rows].any(axis=0).sum() > 1:
+                tried = random.choice(points.shape[1], 2, replace=False)
+                gain, channel, sides = max(best_split(rows, channel) for channel in tried)
+                tree[channel] += gain
+                nodes += sides if gain > 1e-9 else []
+    return (decreases / decreases.sum(axis=1, keepdims=True)).mean(axis=0)

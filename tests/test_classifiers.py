@@ -5,18 +5,19 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stridemill.errors import InvalidInputError
-from stridemill.models import files, fitting
+from stridemill.errors import ConvergenceError, InvalidInputError, MissingInputError
+from stridemill.models import files, fitting, scoring
 from stridemill.models.forest import ForestModel
 from stridemill.models.separators import fit_separators
 from stridemill.operators.sampling import label_counts
 from stridemill.operators.windowing import usable_windows
-from stridemill.queries import classifiers
-from stridemill.schemas import CHANNELS, PROCESSED_DATA
-from stridemill.settings import ForestSettings
+from stridemill.plans.probabilities import feed_probabilities
+from stridemill.queries import classifiers, windows_sql
+from stridemill.schemas import CHANNELS, LABELLED_WINDOWS, PROCESSED_DATA
+from stridemill.settings import ForestSettings, Settings
 from stridemill.sources.tables import read_table
 from tests import brute_force
-from tests.support import QUICK, add_rows, tuples, window
+from tests.support import QUICK, add_rows, run_sql, tuples, window
 
 PREDICTING = [
     classifiers.train_random_forest,
@@ -138,23 +139,72 @@ def test_the_forest_relies_on_the_channel_that_tells_the_label(spark, tmp_path):
     assert set(ranked.n_rows) == {300}
 
 
-def test_trees_read_from_spark_ml_predict_as_they_do_there(tiny_windows):
+def test_importances_are_near_those_of_a_forest_with_exact_splits(spark, data_dir):
+    windows = brute_force.usable_windows(data_dir)
+    exact = brute_force.forest_importances(windows[list(CHANNELS)].to_numpy(), windows.label, 60)
+    found = dict(tuples(classifiers.forest_feature_importance(spark, data_dir), "channel", "importance"))
+    assert [found[channel] for channel in CHANNELS] == pytest.approx(exact, abs=0.12)
+
+
+def test_trees_read_from_spark_ml_predict_as_they_do_there(spark, tiny_windows):
     data = fitting.TrainingSet(*tiny_windows)
     grown = fitting.grow_forest(data, ForestSettings(n_estimators=3))
     rows = tiny_windows[0].withColumn("features", array_to_vector(F.array(*CHANNELS)))
-    for original, nodes in zip(grown.trees, fitting.read_trees(grown.toDebugString), strict=True):
+    for original, nodes in zip(grown.trees, fitting.read_trees(spark, grown), strict=True):
         differs = ForestModel((0, 1, 2), [nodes]).prediction() != F.col("prediction")
         assert len(nodes) == original.numNodes > 10
         assert original.transform(rows).where(differs).count() == 0
 
 
-def test_the_leaf_budget_bounds_the_trees(tiny_windows, monkeypatch):
-    data = fitting.TrainingSet(*tiny_windows)
-    forest = fitting.fit_forest(data, ForestSettings(n_estimators=5, max_leaves=8))
-    assert all(1 < len(tree) <= 2 * 8 - 1 for tree in forest.trees)
-    monkeypatch.setattr(fitting, "MAX_FOREST_NODES", forest.n_nodes)
-    with pytest.raises(InvalidInputError, match="lower max_leaves"):
-        fitting.fit_forest(data, ForestSettings(n_estimators=5))
+def test_above_the_row_bound_the_trees_are_still_grown_until_pure(tiny_windows):
+    data, settings = fitting.TrainingSet(*tiny_windows), ForestSettings(25, max_train_rows=100)
+    drawn = data.at_most(100, settings.random_state)
+    assert dict(tuples(drawn.rows.groupBy("label").count())) == drawn.sizes
+    assert drawn.n_rows == 100 < data.n_rows
+    assert all(abs(n - 100 * data.sizes[label] / data.n_rows) < 1 for label, n in drawn.sizes.items())
+
+    forest = fitting.fit_forest(data, settings)
+    assert files.to_json(forest) == files.to_json(fitting.fit_forest(drawn, ForestSettings(25)))
+    assert fitting.grow_forest(drawn, settings).getMinInstancesPerNode() == 1
+    assert scoring.score(forest, drawn.rows).accuracy >= 0.99
+
+
+def test_the_forest_resolves_two_hundred_stripes(spark):
+    rows = [(no, *[no / 2000] * 6, 1 if no // 10 % 2 else 6) for no in range(2000)]
+    stripes = spark.createDataFrame(rows, LABELLED_WINDOWS)
+    data = fitting.TrainingSet(stripes, {1: 1000, 6: 1000})
+    fine, coarse = (
+        scoring.score(fitting.fit_forest(data, settings), data.rows).accuracy
+        for settings in (ForestSettings(15), ForestSettings(15, max_bins=64))
+    )
+    assert coarse < 0.7 < 0.78 < fine
+
+
+def test_an_svm_that_has_not_converged_fails(tiny_windows):
+    with pytest.raises(ConvergenceError):
+        fit_separators(tiny_windows[0], [(1, 6)], c=1.0, max_passes=2)
+
+
+def test_the_saved_svm_gives_the_feed_calibrated_probabilities(spark, data_dir):
+    rows = classifiers.saved_svm_probabilities(spark, data_dir).toPandas()
+    finite = " AND ".join(f"isfinite({channel})" for channel in CHANNELS)
+    expected = run_sql(data_dir, f"FROM ({windows_sql.SUBJECT_WINDOWS}) WHERE {finite}").to_pandas()
+    assert len(rows.merge(expected)) == len(rows) == len(expected)
+    assert np.allclose(rows[["p_1", "p_6", "p_7"]].sum(axis=1), 1)
+    known = rows[rows.label.isin([1, 6, 7])]
+    assert np.mean([-math.log(row[f"p_{row.label:.0f}"]) for _, row in known.iterrows()]) <= 0.6
+
+
+def test_probabilities_need_a_whole_calibrated_model(spark, tiny_dir, tmp_path):
+    readings, path = read_table(spark, tiny_dir, "sensor_readings"), tmp_path / "broken.json"
+    with pytest.raises(MissingInputError):
+        feed_probabilities(readings, str(path))
+    path.write_text("{")
+    with pytest.raises(InvalidInputError, match="not a valid JSON"):
+        feed_probabilities(readings, str(path))
+    plain = Settings().updated({"models.svm.probability": False})
+    with pytest.raises(InvalidInputError, match="no probabilities"):
+        classifiers.saved_svm_probabilities(spark, tiny_dir, settings=plain)
 
 
 @pytest.mark.parametrize("name", ["random_forest", "svm"])
