@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_broadcastable(max_rows: int) -> bool:
+    """Whether a narrow table of at most so many rows is small enough to broadcast."""
+    return max_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a narrow table known to hold at most ``max_rows``; a larger one is shuffled."""
-    return F.broadcast(side) if max_rows <= MAX_BROADCAST_ROWS else side
+    return F.broadcast(side) if is_broadcastable(max_rows) else side

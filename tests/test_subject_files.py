@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridemill.errors import InvalidInputError, MissingInputError
+from stridemill.operators import joins
 from stridemill.queries import uploads
 from stridemill.session import session_settings
+from stridemill.sources import csv_lines
 from stridemill.sources.subject_files import READING_COLUMNS, SubjectFiles
 from tests.support import HEADER, add_rows, at, csv_text, tuples
 
@@ -60,6 +62,14 @@ def test_a_folder_and_a_table_of_uploads_load_alike(spark, folder, upload_dir):
         assert (files.n_readable, files.n_readings) == (3, 4)
 
 
+def test_files_parsed_in_place_and_dealt_out_load_alike(spark, upload_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(csv_lines, "LONG_FILE_BYTES", len(HEADER))
+    files = SubjectFiles.load(spark, f"{upload_dir}/subject_files.parquet")
+    assert tuples(files.report, *REPORT_COLUMNS) == REPORT
+    assert tuples(files.readings(), *READING_COLUMNS) == READINGS
+
+
 def test_listed_files_that_are_missing_are_reported_and_passed_over(spark, folder, caplog):
     files = SubjectFiles.load(spark, [str(folder / name) for name in ("502.csv", "510.csv")])
     assert tuples(files.report, *REPORT_COLUMNS) == [REPORT[1], (510, "missing", 0, None, None)]
