@@ -87,12 +87,12 @@ def transitions(activity_bouts: DataFrame) -> DataFrame:
 def outages(readings: DataFrame) -> DataFrame:
     """The runs of readings in which the ``back`` sensor, the ``thigh`` sensor or ``both`` fail.
 
-    A sensor fails when one of its three channels isn't finite. Runs of such a state are found just
+    A sensor fails when none of its three channels is finite. Runs of such a state are found just
     like bouts of an activity.
     """
-    back_works = all_of(is_finite(channel) for channel in CHANNELS[:3])
-    thigh_works = all_of(is_finite(channel) for channel in CHANNELS[3:])
-    state = F.nullif((~back_works).cast("int") + 2 * (~thigh_works).cast("int"), F.lit(0))
+    back_fails = all_of(~is_finite(channel) for channel in CHANNELS[:3])
+    thigh_fails = all_of(~is_finite(channel) for channel in CHANNELS[3:])
+    state = F.nullif(back_fails.cast("int") + 2 * thigh_fails.cast("int"), F.lit(0))
     sensor = F.element_at(F.lit(["back", "thigh", "both"]), F.col("label")).alias("sensor")
     runs = bouts(Feed(readings.withColumn("label", state)))
     return runs.select("subject_id", "first_seq_no", "last_seq_no", sensor, "n_readings")

@@ -16,6 +16,7 @@ from stridemill.functions.numeric import (
     nan_to_null,
 )
 from stridemill.operators import ordering
+from stridemill.schemas import EVALUATION_RUN, MODEL_NAMES, PREPROCESSING_RUN, TRAINING_RUN_PREFIX
 from stridemill.sources.workspace import checkpoint
 
 ENTRY_KEY = ["run_id", "kind", "entry_key"]
@@ -174,3 +175,96 @@ def _old_and_new(runs: DataFrame, values: DataFrame) -> DataFrame:
             F.max(F.when(is_new, F.col("value"))).alias("new_value"),
         )
     )
+
+
+def training_attempts(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every training run with its status, times, sizes, accuracy and number of report metrics."""
+    figures = ("train_size", "test_size", "accuracy")
+    is_report = F.col("entry_key").rlike("_(precision|recall|f1-score|support)$")
+    logged = (
+        current_entries(entries.where(F.col("kind") == "metric"))
+        .groupBy("run_id")
+        .agg(*map(_current_metric, figures), F.count_if(is_report).alias("n_report_metrics"))
+    )
+    return (
+        runs.where(F.col("run_name").startswith(TRAINING_RUN_PREFIX))
+        .join(logged, "run_id", "left")
+        .select(
+            "run_id",
+            "run_name",
+            "status",
+            "started_at",
+            "ended_at",
+            F.col("train_size").cast("long"),
+            F.col("test_size").cast("long"),
+            "accuracy",
+            F.zeroifnull("n_report_metrics").alias("n_report_metrics"),
+        )
+    )
+
+
+def lineage(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per finished evaluation and model: its training run, and that run's preprocessing run.
+
+    ``agrees`` says whether training and evaluation logged exactly the same accuracy.
+    """
+    sources = checkpoint(_sources(runs))
+    needs_data = F.col("source_name") == PREPROCESSING_RUN
+    trainings = sources.where(~needs_data).select(
+        "run_id",
+        F.substr("source_name", F.lit(len(TRAINING_RUN_PREFIX) + 1)).alias("model_name"),
+        F.col("source_id").alias("training_run_id"),
+    )
+    datasets = sources.where(needs_data).select("run_id", "source_id")
+
+    keys = ["accuracy", "processed_data_size", *(f"{name}_accuracy" for name in MODEL_NAMES)]
+    wanted = entries.where((F.col("kind") == "metric") & F.col("entry_key").isin(keys))
+    # One run may be the source of very many; with both sides checkpointed, Spark splits such joins.
+    figures = checkpoint(wanted.groupBy("run_id").agg(*map(_current_metric, keys)))
+    trained = figures.select("run_id", "accuracy").toDF("training_run_id", "training_accuracy")
+    sized = figures.select(F.col("run_id").alias("preprocessing_run_id"), "processed_data_size")
+    evaluated = F.coalesce(
+        *(F.when(F.col("model_name") == name, F.col(f"{name}_accuracy")) for name in MODEL_NAMES)
+    )
+    return (
+        trainings.join(figures.drop("processed_data_size"), "run_id", "left")
+        .join(datasets.toDF("training_run_id", "preprocessing_run_id"), "training_run_id", "left")
+        .join(sized, "preprocessing_run_id", "left")
+        .join(trained, "training_run_id", "left")
+        .select(
+            "run_id",
+            "model_name",
+            "training_run_id",
+            "preprocessing_run_id",
+            evaluated.alias("evaluation_accuracy"),
+            "training_accuracy",
+            "processed_data_size",
+            (evaluated == F.col("training_accuracy")).alias("agrees"),
+        )
+    )
+
+
+def _sources(runs: DataFrame) -> DataFrame:
+    """Per finished run and name of a run that it builds on: the last to end by its start.
+
+    This is an as-of join. Ends and starts are laid on one timeline per experiment and name, which
+    is cut into slices, so even the largest experiment is spread over tasks.
+    """
+    trainings = [TRAINING_RUN_PREFIX + name for name in MODEL_NAMES]
+    name, finished = F.col("run_name"), _finished(runs)
+    builds_on = F.when(name == EVALUATION_RUN, F.lit(trainings)).when(
+        name.isin(trainings), F.lit([PREPROCESSING_RUN])
+    )
+    series, order = ["experiment_name", "source_name"], ["at", "is_start"]
+    starts = finished.select(
+        "experiment_name", F.explode(builds_on), "started_at", F.lit(True), "run_id"
+    )
+    ends = finished.where(name.isin(PREPROCESSING_RUN, *trainings) & F.isnotnull("ended_at"))
+    ends = ends.select("experiment_name", "run_name", "ended_at", F.lit(False), "run_id")
+    events = ordering.cut_slices(starts.union(ends).toDF(*series, *order, "run_id"), *series, *order)
+    ended = F.when(~F.col("is_start"), F.struct("at", "run_id"))
+    return (
+        ordering.with_max_before(events, series, order, ended, "source")
+        .where("is_start")
+        .select("run_id", "source_name", F.col("source.run_id").alias("source_id"))
+    )

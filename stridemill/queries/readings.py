@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridemill.operators import episodes, profiles, quality
+from stridemill.operators import drift, episodes, profiles, quality, windowing
 from stridemill.operators.feed import Feed
 from stridemill.settings import DEFAULTS, Settings
 from stridemill.sources.tables import check_columns, read_table, write_table
@@ -45,7 +45,7 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and for how long each sensor gave no usable values; long outages leave null means."""
+    """When and for how long each sensor gave no finite value; long outages leave null means."""
     return episodes.outages(read_table(spark, data_dir, _TABLE))
 
 
@@ -62,3 +62,11 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different people and readings arrive for each activity per day."""
     return profiles.daily_coverage(read_table(spark, data_dir, _TABLE))
+
+
+def feed_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far the feed's windows have moved from those the models learn from; time to retrain?"""
+    feed, labels = Feed(read_table(spark, data_dir, _TABLE)), settings.data.selected_labels
+    live = windowing.windows_per_subject(feed, settings.data.window_size)
+    learnt = read_table(spark, data_dir, "feature_windows")
+    return drift.channel_drift(*(windowing.select_labels(side, labels) for side in (live, learnt)))

@@ -69,8 +69,8 @@ OUTAGES = f"""
 WITH {NUMBERED},
 states AS (
     SELECT *,
-        (isfinite(back_x) AND isfinite(back_y) AND isfinite(back_z)) IS NOT TRUE AS back,
-        (isfinite(thigh_x) AND isfinite(thigh_y) AND isfinite(thigh_z)) IS NOT TRUE AS thigh,
+        (isfinite(back_x) OR isfinite(back_y) OR isfinite(back_z)) IS NOT TRUE AS back,
+        (isfinite(thigh_x) OR isfinite(thigh_y) OR isfinite(thigh_z)) IS NOT TRUE AS thigh,
         CASE WHEN back AND thigh THEN 'both' WHEN back THEN 'back' WHEN thigh THEN 'thigh' END
             AS sensor
     FROM numbered

@@ -45,3 +45,8 @@ def param_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameter values have given each model type its best accuracy."""
     return tracking.parameter_accuracies(*_log(spark, data_dir))
+
+
+def evaluation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each evaluation to its training and preprocessing runs, and compare the accuracies."""
+    return tracking.lineage(*_log(spark, data_dir))

@@ -86,3 +86,29 @@ WHERE status = 'FINISHED' AND accuracy IS NOT NULL AND model_type IS NOT NULL
     AND entry_key <> 'model_type'
 GROUP BY ALL
 """
+
+LINEAGE = f"""
+WITH {_CURRENT},
+finished AS (FROM tracking_runs WHERE status = 'FINISHED'),
+sources AS (
+    SELECT r.run_id, s.run_name AS source_name, s.run_id AS source_id
+    FROM finished r
+    JOIN finished s ON s.experiment_name = r.experiment_name AND s.ended_at <= r.started_at
+    QUALIFY row_number() OVER (
+        PARTITION BY r.run_id, s.run_name ORDER BY s.ended_at DESC, s.run_id DESC
+    ) = 1
+),
+evaluated AS (
+    SELECT run_id, unnest(['random_forest', 'logistic_regression', 'svm']) AS model_name
+    FROM finished WHERE run_name = 'model_evaluation'
+)
+SELECT e.run_id, e.model_name, t.source_id AS training_run_id, p.source_id AS preprocessing_run_id,
+    own.value AS evaluation_accuracy, trained.value AS training_accuracy,
+    sized.value AS processed_data_size, own.value = trained.value AS agrees
+FROM evaluated e
+LEFT JOIN sources t ON t.run_id = e.run_id AND t.source_name = 'training_' || e.model_name
+LEFT JOIN sources p ON p.run_id = t.source_id AND p.source_name = 'data_preprocessing'
+LEFT JOIN metrics own ON own.run_id = e.run_id AND own.entry_key = e.model_name || '_accuracy'
+LEFT JOIN metrics trained ON trained.run_id = t.source_id AND trained.entry_key = 'accuracy'
+LEFT JOIN metrics sized ON sized.run_id = p.source_id AND sized.entry_key = 'processed_data_size'
+"""

@@ -21,6 +21,11 @@ SELECTED_LABELS = (1, 6, 7)
 # The classifiers, in the order that breaks ties between equally accurate ones.
 MODEL_NAMES = ("random_forest", "logistic_regression", "svm")
 
+# The names under which the stages log their runs; a model's name follows the training prefix.
+PREPROCESSING_RUN = "data_preprocessing"
+TRAINING_RUN_PREFIX = "training_"
+EVALUATION_RUN = "model_evaluation"
+
 READINGS_PER_SECOND = 50
 WINDOW_SIZE = 20
 

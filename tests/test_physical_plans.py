@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from stridemill.operators import joins
 from stridemill.queries import datasets, evaluations, readings, result_files, runs, windows
+from stridemill.sources import subject_files
+from stridemill.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -18,6 +21,7 @@ QUERIES = [
     readings.channel_stats_by_label,
     readings.activity_bouts,
     readings.daily_activity_time,
+    readings.feed_drift,
     evaluations.confusion_matrix,
     evaluations.report_averages,
     evaluations.model_comparison,
@@ -26,6 +30,7 @@ QUERIES = [
     runs.run_overview,
     runs.metric_changes,
     runs.accuracy_by_parameter,
+    runs.evaluation_lineage,
 ]
 
 
@@ -65,3 +70,11 @@ def test_the_leaderboard_cuts_each_experiment_before_the_shuffle(spark, tiny_dir
 def test_documents_are_parsed_once_without_a_shuffle(spark, tiny_dir):
     plan = plan_of(result_files.result_file_winners(spark, tiny_dir))
     assert "Exchange" not in plan and plan.count("model_results") == 1
+
+
+def test_an_ordinary_files_text_is_shuffled_once_without_broadcasts(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    plan = plan_of(subject_files.newest_upload_lines(read_table(spark, tiny_dir, "subject_files")))
+    above_ordinary_files = plan[: plan.index("FileScan")]
+    assert "NOT coalesce((octet_length(csv_text" in above_ordinary_files
+    assert above_ordinary_files.count("Exchange") == 1 and "Broadcast" not in plan

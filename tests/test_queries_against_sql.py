@@ -68,6 +68,7 @@ STATEMENTS = {
     runs.metric_changes: runs_sql.METRIC_CHANGES,
     runs.param_changes: runs_sql.PARAM_CHANGES,
     runs.accuracy_by_parameter: runs_sql.PARAMETER_ACCURACIES,
+    runs.evaluation_lineage: runs_sql.LINEAGE,
     result_files.flatten_result_files: result_files_sql.DOCUMENT_METRICS,
     result_files.result_file_winners: result_files_sql.DOCUMENT_WINNERS,
     streams.stream_ingest_readings: streams_sql.STORED_READING_COUNTS,
