@@ -10,17 +10,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from stridemill.errors import InvalidInputError, MissingInputError, NoModelError, StageError
-from stridemill.plans import evaluation, preprocessing, training
+from stridemill.errors import (
+    ConvergenceError,
+    InvalidInputError,
+    MissingInputError,
+    NoModelError,
+    StageError,
+)
+from stridemill.models.folder import ModelFolder
+from stridemill.plans import evaluation, preprocessing, restoration, training
 from stridemill.plans.layout import OutputLayout
+from stridemill.plans.probabilities import feed_probabilities
 from stridemill.plans.workflow import STAGES, Workflow
 from stridemill.queries import all_queries
 from stridemill.session import build_session
 from stridemill.settings import Settings
-from stridemill.sources.tables import write_table
+from stridemill.sources.run_log import RunLog
+from stridemill.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
+_FAILURES = (ConvergenceError, InvalidInputError, MissingInputError, NoModelError, StageError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if it failed."""
@@ -40,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stridemill").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args, settings)
-    except (InvalidInputError, MissingInputError, NoModelError, StageError) as error:
+    except _FAILURES as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -48,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _preprocess(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Turn subject files into balanced windows."""
-    preprocessing.preprocess(spark, _source(args), args.out, settings)
+    preprocessing.preprocess(spark, _source(args), args.out, settings, usable_only=False)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -75,8 +86,30 @@ def _status(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 def _publish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Add the trained classifiers to a data folder's saved models."""
-    for name in training.publish(spark, args.out, args.data_dir):
-        print(f"{name}: published")
+    for name, model_id in training.publish(spark, args.out, args.data_dir).items():
+        print(f"{name}: published as model {model_id}")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Score a logged evaluation's models again, from the artifacts of its runs."""
+    log = RunLog(spark, args.out, settings.tracking)
+    run_ids = args.run_id or restoration.latest_evaluations(log, 1)
+    if not run_ids:
+        raise MissingInputError(f"there is no finished evaluation in {log.path}")
+    for run_id in run_ids:
+        for model in restoration.restore(spark, log, run_id):
+            print(
+                f"{run_id} {model.model_name}: accuracy {model.restored_accuracy:.4f},"
+                f" reported {model.reported_accuracy:.4f}, at {model.model_path}"
+            )
+
+
+def _probabilities(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Store the feed's class probabilities from a saved SVM as <out>/probabilities.parquet."""
+    model_path = args.model or ModelFolder(spark, OutputLayout(args.out).models).file("svm")
+    readings = read_table(spark, args.data_dir, "sensor_readings")
+    windows = feed_probabilities(readings, model_path, settings.data)
+    write_table(windows, f"{args.out}/probabilities.parquet")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -136,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", help="processed CSV or .parquet data, if not that in --out")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    for options in (query, command("publish", _publish)):
+    restore = command("restore", _restore)
+    restore.add_argument("run_id", nargs="*", type=int, help="evaluation runs, if not the latest")
+    probabilities = command("probabilities", _probabilities)
+    probabilities.add_argument("--model", help="an SVM's file, if not that in --out")
+    for options in (query, probabilities, command("publish", _publish)):
         options.add_argument("data_dir", help="the folder that holds the tables")
     return parser

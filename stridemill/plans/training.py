@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +16,23 @@ from stridemill.operators import metrics, sampling
 from stridemill.operators.windowing import usable_windows
 from stridemill.plans.isolation import for_each_model
 from stridemill.plans.layout import OutputLayout
-from stridemill.schemas import MODEL_NAMES, TABLES
+from stridemill.schemas import MODEL_NAMES, TABLES, TRAINING_RUN_PREFIX
 from stridemill.settings import DEFAULTS, Settings
 from stridemill.sources import processed, storage
-from stridemill.sources.run_log import RunLog
-from stridemill.sources.tables import local_table, table_path
+from stridemill.sources.run_log import Run, RunLog
+from stridemill.sources.tables import local_table, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-RUN_PREFIX = "training_"
-
 
 @dataclass(frozen=True)
 class Trained:
-    """The split, and each saved model's scorecard on the test rows and the path of its file."""
+    """The split, each saved model's test scorecard and file, and every model's run."""
 
     split: sampling.Draw
     cards: dict[str, scoring.Scorecard]
     paths: dict[str, str]
+    run_ids: dict[str, int]
 
 
 def parameters(settings: Settings) -> dict[str, object]:
@@ -61,66 +58,96 @@ def train(
 ) -> Trained:
     """Fit the three classifiers side by side; write their files, the results and their runs.
 
-    The split is stored with the models, which is how evaluation finds the same test rows.
+    The split is stored with the models, which is how evaluation finds the same test rows. Each
+    model's run has its own times and keeps a copy of the model and the split. A model that fails
+    leaves a failed run, and the stage fails only if all do.
     """
     layout, log = OutputLayout(out_dir), RunLog(spark, out_dir, settings.tracking)
     folder = ModelFolder(spark, layout.models)
     labels = settings.data.selected_labels
-    windows = usable_windows(processed.read_windows(spark, processed_path), labels)
+    windows = processed.read_windows(spark, processed_path, layout.numbered_data)
+    windows = usable_windows(windows, labels)
     split = split_windows(windows, settings)
     data = fitting.TrainingSet.drawn(windows, split)
+    runs = {name: model_run(log, name, settings) for name in MODEL_NAMES}
 
     def fit_and_save(name: str) -> scoring.Scorecard:
-        model = fitting.fit(name, data, settings.models)
-        card = scoring.score(model, windows.where(~split.is_chosen()))
-        folder.save(name, model)
+        with runs[name] as run:
+            model = fitting.fit(name, data, settings.models)
+            card = scoring.score(model, windows.where(~split.is_chosen()))
+            folder.save(name, model)
+            log.keep(run, "model", folder.file(name))
+            storage.write_json(spark, run.new_artifact("split", "split.json"), split.to_json())
+            run.metrics.update(outcome_metrics(split, card))
         logger.info("trained %s: accuracy %.4f", name, card.accuracy)
         return card
 
     folder.clear_index()
-    cards = for_each_model(spark, MODEL_NAMES, fit_and_save)
+    cards: dict[str, scoring.Scorecard] = {}
+    try:
+        cards = for_each_model(spark, MODEL_NAMES, fit_and_save)
+    finally:
+        _log_runs(spark, log, runs, cards)
     folder.write_index(list(cards), split)
 
-    trained = Trained(split, cards, {name: folder.file(name) for name in cards})
+    paths = {name: folder.file(name) for name in cards}
     results = {
-        name: {"accuracy": card.accuracy, "model_path": trained.paths[name]}
-        for name, card in cards.items()
+        name: {"accuracy": card.accuracy, "model_path": paths[name]} for name, card in cards.items()
     }
     storage.write_json(spark, layout.training_results, results)
-    _log_runs(spark, log, trained, settings)
-    return trained
+    return Trained(split, cards, paths, {name: run.run_id for name, run in runs.items()})
+
+
+def model_run(log: RunLog, model_name: str, settings: Settings) -> Run:
+    """A new run for training one model, with that model's settings as its parameters."""
+    params = asdict(getattr(settings.models, model_name))
+    return log.new_run(TRAINING_RUN_PREFIX + model_name, **params, model_type=model_name)
+
 
+def outcome_metrics(split: sampling.Draw, card: scoring.Scorecard) -> dict[str, float | None]:
+    """What every training run logs: its sizes and its accuracy on the test rows."""
+    return {"accuracy": card.accuracy, "train_size": split.n_chosen, "test_size": split.n_left_over}
 
-def publish(spark: SparkSession, out_dir: str, data_dir: str) -> list[str]:
-    """Append the trained models to a ``saved_models`` table, making them the current ones."""
+
+def publish(spark: SparkSession, out_dir: str, data_dir: str) -> dict[str, int]:
+    """Append the trained models to a ``saved_models`` table, and return their ids.
+
+    They take the next ids and a ``saved_at`` later than any other, which makes them the current
+    ones. One publisher at a time is assumed.
+    """
     table = table_path(data_dir, "saved_models")
-    if storage.exists(spark, table) and not storage.is_folder(spark, table):
-        raise InvalidInputError(f"{table} is a single file; only a folder can be appended to")
+    last_id = last_micros = None
+    if storage.exists(spark, table):
+        if not storage.is_folder(spark, table):
+            raise InvalidInputError(f"{table} is a single file; only a folder can be appended to")
+        earlier = read_table(spark, data_dir, "saved_models")
+        latest = F.max(F.unix_micros("saved_at"))
+        last_id, last_micros = earlier.agg(F.max("model_id"), latest).first()
     folder = ModelFolder(spark, OutputLayout(out_dir).models)
     names, _ = folder.read_index()
-    now = datetime.now(timezone.utc)
-    rows = [(secrets.randbits(63), name, now, files.to_json(folder.load(name))) for name in names]
-    local_table(spark, rows, TABLES["saved_models"].toDDL()).write.parquet(table, mode="append")
-    return names
+    ids = {name: model_id for model_id, name in enumerate(names, start=(last_id or 0) + 1)}
+    rows = [(ids[name], name, files.to_json(folder.load(name))) for name in names]
+    saved_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit((last_micros or 0) + 1)))
+    new = local_table(spark, rows, "model_id bigint, model_name string, model_json string")
+    new = new.withColumn("saved_at", saved_at).select(TABLES["saved_models"].names)
+    new.coalesce(1).write.parquet(table, mode="append")
+    return ids
 
 
 def report_entries(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's flattened class report, as metric entries of its training run."""
-    run_name = F.concat(F.lit(RUN_PREFIX), "model_name")
+    run_name = F.concat(F.lit(TRAINING_RUN_PREFIX), "model_name")
     return metrics.flat_report(cells, keys).withColumns(
         {"run_name": run_name, "kind": F.lit("metric")}
     )
 
 
-def _log_runs(spark: SparkSession, log: RunLog, trained: Trained, settings: Settings) -> None:
-    sizes = {"train_size": trained.split.n_chosen, "test_size": trained.split.n_left_over}
-    runs = [
-        log.entries(
-            RUN_PREFIX + name,
-            params={**asdict(getattr(settings.models, name)), "model_type": name},
-            metrics={"accuracy": card.accuracy, **sizes},
-            artifacts={"model": trained.paths[name]},
-        )
-        for name, card in trained.cards.items()
-    ]
-    log.append(*runs, report_entries(scoring.as_cells(spark, trained.cards), ["model_name"]))
+def _log_runs(
+    spark: SparkSession,
+    log: RunLog,
+    runs: Mapping[str, Run],
+    cards: Mapping[str, scoring.Scorecard],
+) -> None:
+    ids = (F.when(F.col("model_name") == name, run.run_id) for name, run in runs.items())
+    reports = report_entries(scoring.as_cells(spark, cards), ["model_name"])
+    log.append(list(runs.values()), reports.withColumn("run_id", F.coalesce(*ids)))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from stridemill.operators import comparison, metrics
 from stridemill.operators.metrics import MODEL_KEY
 from stridemill.plans.evaluation import evaluation_entries
-from stridemill.plans.training import RUN_PREFIX, report_entries
+from stridemill.plans.training import report_entries
+from stridemill.schemas import TRAINING_RUN_PREFIX
 from stridemill.settings import DEFAULTS, Settings
-from stridemill.sources import result_documents, storage
+from stridemill.sources import result_documents
 from stridemill.sources.run_log import RunLog
-from stridemill.sources.tables import read_table, table_path
+from stridemill.sources.tables import read_table
 from stridemill.sources.workspace import output_dir
 
 _TABLE = "window_predictions"
@@ -91,9 +92,9 @@ def report_metrics_log(
     """Append each class report to the run log as named metrics; return them as stored."""
     entries = report_entries(_cells(spark, data_dir), MODEL_KEY)
     entries = entries.withColumnRenamed("eval_id", "run_no")
-    return _log_once(entries, "reports", data_dir, out_dir, settings).select(
+    return _log_once(entries, out_dir, settings).select(
         F.col("run_no").alias("eval_id"),
-        F.substr("run_name", F.lit(len(RUN_PREFIX) + 1)).alias("model_name"),
+        F.substr("run_name", F.lit(len(TRAINING_RUN_PREFIX) + 1)).alias("model_name"),
         "entry_key",
         "value_double",
     )
@@ -104,16 +105,11 @@ def evaluation_run_log(
 ) -> DataFrame:
     """Append each evaluation's accuracies and winner to the run log; return them as stored."""
     entries = evaluation_entries(accuracy_by_model(spark, data_dir))
-    return _log_once(entries, "evaluations", data_dir, out_dir, settings).select(
+    return _log_once(entries, out_dir, settings).select(
         F.col("run_no").alias("eval_id"), "entry_key", "kind", "value_double", "value_string"
     )
 
 
-def _log_once(
-    entries: DataFrame, topic: str, data_dir: str, out_dir: str | None, settings: Settings
-) -> DataFrame:
-    """Name the append after its input, so that a retry on the same input adds nothing twice."""
+def _log_once(entries: DataFrame, out_dir: str | None, settings: Settings) -> DataFrame:
     spark = entries.sparkSession
-    log = RunLog(spark, output_dir(spark, out_dir), settings.tracking)
-    version = storage.fingerprint(spark, table_path(data_dir, _TABLE))
-    return log.append(entries, write_id=f"{topic}-{version}")
+    return RunLog(spark, output_dir(spark, out_dir), settings.tracking).append_once(entries)

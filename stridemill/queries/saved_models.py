@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridemill.errors import NoModelError
 from stridemill.functions.channels import channels_finite
 from stridemill.models import catalog
+from stridemill.operators import metrics
 from stridemill.operators.feed import Feed
-from stridemill.operators.windowing import windows_per_subject
-from stridemill.plans.evaluation import evaluate_catalog
+from stridemill.operators.windowing import usable_windows, windows_per_subject
+from stridemill.plans import training
+from stridemill.plans.evaluation import catalog_cells, evaluate_catalog
 from stridemill.settings import DEFAULTS, Settings
-from stridemill.sources.tables import read_table, write_table
+from stridemill.sources.tables import local_table, read_table, table_path, write_table
 from stridemill.sources.workspace import output_dir
 
 
@@ -49,3 +53,40 @@ def evaluate_saved_models(
     saved = read_table(spark, data_dir, "saved_models")
     windows = read_table(spark, data_dir, "feature_windows")
     return evaluate_catalog(saved, windows, output_dir(spark, out_dir), settings)
+
+
+def publish_trained_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train, append the models to a copy of the saved ones, and score all files of that copy.
+
+    The copy lies in the data folder ``<out_dir>/published``; the given table stays as it is.
+    """
+    out_dir = output_dir(spark, out_dir)
+    published = f"{out_dir}/published"
+    trained = training.train(spark, table_path(data_dir, "feature_windows"), out_dir, settings)
+    write_table(read_table(spark, data_dir, "saved_models"), table_path(published, "saved_models"))
+    new_ids = list(training.publish(spark, out_dir, published).values())
+
+    saved = read_table(spark, published, "saved_models")
+    windows = read_table(spark, data_dir, "feature_windows")
+    try:
+        cells = catalog_cells(saved, usable_windows(windows, settings.data.selected_labels))
+        accuracies = metrics.accuracies(cells, ["model_id"])
+    except NoModelError:
+        accuracies = local_table(spark, [], "model_id bigint, accuracy double")
+    return (
+        catalog.load_report(saved)
+        .join(saved.select("model_id", "saved_at"), "model_id")
+        .join(accuracies, "model_id", "left")
+        .select(
+            "model_id",
+            "model_name",
+            "saved_at",
+            F.col("model_id").isin(new_ids).alias("is_new"),
+            "is_current",
+            "class_list",
+            F.lit(sum(trained.split.sizes.values())).cast("long").alias("n_windows"),
+            "accuracy",
+        )
+    )

@@ -13,7 +13,7 @@ from stridemill.operators import sampling, windowing
 from stridemill.operators.counting import count_once
 from stridemill.operators.feed import READING_KEY, Feed
 from stridemill.plans import preprocessing
-from stridemill.schemas import CHANNELS, LABELLED_WINDOWS
+from stridemill.schemas import CHANNELS, LABELLED_WINDOWS, PREPROCESSING_RUN
 from stridemill.settings import DEFAULTS, Settings
 from stridemill.sources.run_log import RunLog
 from stridemill.sources.tables import local_table, read_table, write_table
@@ -119,10 +119,11 @@ def preprocessing_run_log(
 ) -> DataFrame:
     """Log the sizes and class counts that preprocessing the feed gives; return them as stored."""
     log = RunLog(spark, output_dir(spark, out_dir), settings.tracking)
-    feed = _feed(spark, data_dir)
-    _, kept = _selected_and_kept(feed, settings)
-    figures = preprocessing.size_metrics(feed.n_readings, kept)
-    stored = log.append(log.entries(preprocessing.RUN_NAME, metrics=figures))
+    with log.new_run(PREPROCESSING_RUN) as run:
+        feed = _feed(spark, data_dir)
+        _, kept = _selected_and_kept(feed, settings)
+        run.metrics.update(preprocessing.size_metrics(feed.n_readings, kept))
+    stored = log.append([run]).withColumn("run_name", F.lit(run.name))
     return stored.select("entry_key", "run_name", "kind", "value_double")
 
 

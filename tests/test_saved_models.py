@@ -183,3 +183,20 @@ def test_without_usable_windows_there_is_nothing_to_evaluate(spark, tmp_path):
     add_rows(tmp_path, "saved_models", model_rows(("svm", LINEAR)))
     data_dir = add_rows(tmp_path, "feature_windows", [window(1, 8)])
     assert saved_models.evaluate_saved_models(spark, data_dir).count() == 0
+
+
+def test_every_skipped_file_is_reported(spark, tmp_path, caplog):
+    stored = model_rows(("svm", {}), ("perceptron", LINEAR), ("svm", LINEAR))
+    add_rows(tmp_path, "feature_windows", [window(1, 1)])
+    scored = saved_models.score_saved_models(spark, add_rows(tmp_path, "saved_models", stored))
+    assert tuples(scored, "model_id") == [(2,)]
+    assert "model 0 (svm)" in caplog.text and "model 1 (perceptron)" in caplog.text
+
+
+def test_results_without_usable_windows_replace_earlier_ones(spark, tmp_path, out_dir):
+    for label, names in (6, ["svm_0"]), (12, []):
+        data_dir = add_rows(tmp_path / str(label), "feature_windows", [window(1, label)])
+        add_rows(data_dir, "saved_models", model_rows(("svm", LINEAR)))
+        saved_models.evaluate_saved_models(spark, data_dir, out_dir)
+        assert list(json.loads(Path(out_dir, "evaluation_results.json").read_text())) == names
+        assert spark.read.parquet(f"{out_dir}/model_comparison.parquet").count() == len(names)

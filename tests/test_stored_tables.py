@@ -8,17 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridemill.queries import evaluations
-from stridemill.sources import storage, workspace
+from stridemill.schemas import TABLES
+from stridemill.settings import Settings
+from stridemill.sources import merged_table, storage, workspace
 from stridemill.sources.merged_table import MergedTable
 from stridemill.sources.run_log import RunLog
 from stridemill.sources.tables import local_table, read_table
-from tests.support import add_rows, at, tuples
+from stridemill.streaming.feed import session_job
+from stridemill.streaming.run_entries import current_entry_job
+from tests.support import add_rows, at, reading, tuples
 
 COLUMNS = "key bigint, n bigint"
 
 
-def open_table(spark, path, n_buckets=4):
-    return MergedTable(spark, path, COLUMNS, F.col("key"), n_buckets)
+def open_table(spark, path, bucket_rows=20):
+    return MergedTable(spark, path, COLUMNS, ["key"], bucket_rows)
 
 
 def add(stored, changes):
@@ -31,18 +35,62 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, out_dir):
     table.upsert(local_table(spark, [(key, 0) for key in range(40)], COLUMNS), ["key"])
     before = set(table.read().inputFiles())
 
-    reopened = open_table(spark, out_dir, n_buckets=9)
+    reopened = open_table(spark, out_dir, bucket_rows=90)
     reopened.upsert(local_table(spark, [(7, 1)], COLUMNS), ["key"])
     assert tuples(reopened.read()) == [(key, int(key == 7)) for key in range(40)]
     assert (len(before), len(before & set(reopened.read().inputFiles()))) == (4, 3)
     assert reopened.unused_folders() == []
 
 
+def log_entry(run_id):
+    return (run_id, run_id, "metric", "accuracy", 0.5, None, at(run_id))
+
+
+def lone_reading(no):
+    """Readings of one subject that are so far apart that each is a session."""
+    return reading(501, no, recorded=100 * no)
+
+
+@pytest.mark.parametrize(
+    "make_job, table, make_row",
+    [(current_entry_job, "run_entries", log_entry), (session_job, "sensor_readings", lone_reading)],
+)
+def test_a_batch_rewrites_as_much_of_a_table_ten_times_larger(
+    spark, tmp_path, monkeypatch, make_job, table, make_row
+):
+    monkeypatch.setattr(merged_table, "BUCKET_ROWS", 100)
+
+    def rows_rewritten(n_stored):
+        history, batch = (
+            local_table(spark, map(make_row, numbers), TABLES[table].toDDL())
+            for numbers in (range(n_stored), range(n_stored - 5, n_stored + 5))
+        )
+        job = make_job(history, str(tmp_path / str(n_stored)))
+        job.apply(history, 0)
+        before = set(job.read().inputFiles())
+        job.apply(batch, 1)
+        assert job.read().count() == n_stored + 5
+        return spark.read.parquet(*set(job.read().inputFiles()) - before).count()
+
+    assert 10 <= rows_rewritten(1500) <= 1.3 * rows_rewritten(150) <= 100
+
+
+def test_a_late_reading_joins_sessions_of_different_buckets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(merged_table, "BUCKET_ROWS", 2)
+    columns = TABLES["sensor_readings"].toDDL()
+    history = local_table(spark, map(lone_reading, range(5)), columns)
+    job = session_job(history, out_dir)
+    job.apply(history, 0)
+    assert len(job.read().inputFiles()) == 5
+    job.apply(local_table(spark, [reading(501, 9, recorded=250)], columns), 1)
+    assert tuples(job.read(), "n_readings") == [(1,), (1,), (1,), (3,)]
+
+
 def test_a_numbered_batch_counts_once_even_after_a_failed_attempt(spark, out_dir, monkeypatch):
     changes = local_table(spark, [(1, 5)], COLUMNS)
     open_table(spark, out_dir).merge(changes, add, batch_no=0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(storage, "write_json", Mock(side_effect=OSError("made to fail")))
+        patch.setattr(storage, "write_text", Mock(side_effect=OSError("made to fail")))
         open_table(spark, out_dir).merge(changes, add, batch_no=1)
     table = open_table(spark, out_dir)
     assert tuples(table.read()) == [(1, 5)]
@@ -66,7 +114,9 @@ def test_a_table_removes_only_superseded_folders_of_its_own(spark, out_dir):
 def test_the_log_keeps_earlier_runs(spark, out_dir):
     log = RunLog(spark, out_dir)
     for accuracy in (0.5, 0.75):
-        log.append(log.entries("trial", {"depth": 3}, {"accuracy": accuracy}, {"model": "a/b"}))
+        with log.recording("trial", depth=3) as run:
+            run.metrics["accuracy"] = accuracy
+            run.new_artifact("model", "model.json")
     stored = read_table(spark, log.path, "tracking_runs").join(
         read_table(spark, log.path, "run_entries"), "run_id"
     )
@@ -88,6 +138,33 @@ def test_a_retried_append_is_finished_without_doubling(spark, tmp_path, out_dir)
     assert read_table(spark, log_dir, "tracking_runs").count() == 2
 
 
+@pytest.mark.parametrize(
+    "query, n_entries", [(evaluations.evaluation_run_log, 3), (evaluations.report_metrics_log, 12)]
+)
+def test_each_experiment_logs_an_evaluation_once(spark, tmp_path, out_dir, query, n_entries):
+    def logged(settings):
+        query(spark, str(tmp_path), out_dir, settings)
+        log = RunLog(spark, out_dir)
+        return log.read("tracking_runs").count(), log.read("run_entries").count() / n_entries
+
+    add_rows(tmp_path, "window_predictions", [(no, "svm", 0, 501, 1, 1, at(0)) for no in (1, 2)])
+    assert logged(Settings()) == (2, 2)
+    next(tmp_path.glob("window_predictions.parquet/*")).touch()
+    assert logged(Settings()) == (2, 2)
+    add_rows(tmp_path, "window_predictions", [(3, "svm", 0, 501, 1, 1, at(0))])
+    assert logged(Settings()) == (3, 3)
+    assert logged(Settings().updated({"tracking.experiment_name": "stairs"})) == (6, 6)
+
+
+def test_an_evaluation_that_has_grown_logs_only_its_changed_entries(spark, tmp_path, out_dir):
+    for window_no, prediction in enumerate((1, 6)):
+        add_rows(tmp_path, "window_predictions", [(1, "svm", window_no, 501, 1, prediction, at(0))])
+        current = evaluations.evaluation_run_log(spark, str(tmp_path), out_dir)
+    assert tuples(current.where("kind = 'metric'"), "value_double") == [(0.5,), (0.5,)]
+    log = RunLog(spark, out_dir)
+    assert (log.read("tracking_runs").count(), log.read("run_entries").count()) == (1, 3 + 2)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     frozen = workspace.materialize(spark.range(3))
     shared = workspace.shared_dir(spark).removeprefix("file:")

@@ -105,3 +105,9 @@ def test_the_command_line_reports_failure_and_status(spark, tmp_path, out_dir, c
     assert main(["status", *arguments]) == main(["list"]) == 0
     printed = capsys.readouterr().out
     assert "evaluation: no complete output" in printed and "\nwindowed_dataset: Write" in printed
+
+
+def test_the_preprocess_command_keeps_windows_without_means(spark, tmp_path, out_dir):
+    (tmp_path / "1.csv").write_text("label\n1\n6\n")
+    assert main(["preprocess", str(tmp_path), "--out", out_dir, "--set", "data.window_size=1"]) == 0
+    assert spark.read.csv(f"{out_dir}/processed_data.csv", header=True).count() == 2
