@@ -21,7 +21,7 @@ from stridemill.llm.skew import look_up
 from stridemill.llm.steps import Steps
 from stridemill.llm.tables import digest, document_key, keyed_rows
 from stridemill.llm.union_find import find_roots
-from stridemill.operators.joins import broadcast_if_small
+from stridemill.operators.joins import broadcast_if_small, is_broadcastable
 
 BLOCK_LINES = 256
 
@@ -42,52 +42,59 @@ def dedup_lines(
     """
     minhash = minhash or MinHash()
     with Steps() as steps:
-        lines = _distinct_lines(docs, minhash, steps)
+        lines, repeats = _distinct_lines(docs, minhash, steps)
         circles, n_pairs = _verified_circles(docs, lines, minhash, steps)
         roots = find_roots(circles.where("is_linked").select("place", "leader"), steps)
         merged = find_roots(_remaining_links(circles, n_pairs, roots, minhash, steps), steps)
-        copies = roots.union(merged).select(F.col("node").alias("place"))
-        kept = steps.result(
-            lines.join(broadcast_if_small(copies, n_pairs), "place", "left_anti")
+        removed = steps.result(
+            repeats.union(roots.union(merged).select("node"))
             .groupBy(_document_of("place"))
-            .agg(F.collect_list("place.line_no").alias("kept"))
+            .agg(F.collect_list("place.line_no").alias("removed"))
         )
-    return _rewritten(docs, kept, removed_column)
-
-
-def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(" \t\v\f\r")) == ""
+    return _rewritten(docs, removed, removed_column)
 
 
 def _document_of(place: str) -> Column:
     return F.struct(f"{place}.number", f"{place}.text_hash").alias("document")
 
 
-def _distinct_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
-    """The first ``place`` of each distinct line that isn't blank, its ``n_copies`` and ``bands``."""
+def _distinct_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The first ``place``, ``n_copies`` and ``bands`` of each line, and the places of its repeats."""
     place = ["number", "text_hash", "line_no"]
-    lines = (
+    texts = (
         computed_once(docs, document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(~_is_blank(F.col("line")))
+        .where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("digest", digest("line"))
         .select(*place, "digest.*", "line")
     )
-    first = F.min(F.struct(F.struct(*place).alias("place"), "bands", "inconclusive"))
-    distinct, n_inconclusive = steps.counted(
-        minhash.band_keys(lines, [*place, "high", "low"], reject_early=True)
-        .groupBy("high", "low")
-        .agg(first.alias("first"), F.count("*").alias("n_copies"))
-        .select("first.*", "n_copies"),
-        F.col("inconclusive"),
+    lines, n_lines = steps.counted(
+        minhash.band_keys(texts, [*place, "high", "low"], reject_early=True)
+        .withColumns({"place": F.struct(*place), "digest": F.struct("high", "low")})
+        .select("place", "digest", "bands", "inconclusive")
+    )
+    repeated, n_repeated = steps.counted(
+        lines.groupBy("digest.high", "digest.low")
+        .agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+        .select(F.struct("high", "low").alias("digest"), "first", "n_copies")
     )
-    if not n_inconclusive:
-        return distinct
-    inconclusive = distinct.where("inconclusive").select("place", "n_copies")
-    texts = _texts_at(docs, inconclusive, n_inconclusive).select("place.*", "n_copies", "line")
-    redone = minhash.band_keys(texts, [*place, "n_copies"], reject_early=False)
-    redone = redone.withColumn("place", F.struct(*place)).select(distinct.columns)
-    return distinct.where(~F.col("inconclusive")).union(steps.store(redone))
+    n_inconclusive = lines.where("inconclusive").count()
+    if is_broadcastable(n_repeated):
+        lines = lines.join(F.broadcast(repeated), "digest", "left")
+    else:
+        lines = steps.store(look_up(lines, repeated, "digest", "place", n_lines))
+    is_repeat = F.coalesce(F.col("first") != F.col("place"), F.lit(False))
+    distinct = lines.where(~is_repeat).fillna({"n_copies": 1})
+
+    banded = distinct.where(~F.col("inconclusive")).select("place", "n_copies", "bands")
+    if n_inconclusive:
+        unsettled = distinct.where("inconclusive").select("place", "n_copies")
+        texts = _texts_at(docs, unsettled, n_inconclusive).select("place.*", "n_copies", "line")
+        redone = minhash.band_keys(texts, [*place, "n_copies"], reject_early=False)
+        redone = redone.withColumn("place", F.struct(*place)).select(banded.columns)
+        banded = banded.union(steps.store(redone))
+    return banded, lines.where(is_repeat).select("place")
 
 
 def _texts_at(docs: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
@@ -158,8 +165,8 @@ def _remaining_links(
     Two lines differ in the shingles in which exactly one of them differs from the leader, so their
     exact similarity follows from the short differences alone.
     """
-    members = circles.join(roots.toDF("place", "root"), "place", "left").withColumn(
-        "root", F.coalesce("root", "place")
+    members = circles.join(roots.toDF("place", "root"), "place", "left").select(
+        "leader", "place", F.coalesce("root", "place").alias("root")
     )
     divided = (
         members.groupBy("leader", "root")
@@ -172,7 +179,8 @@ def _remaining_links(
         )
         .where(F.col("n_components") > 1)
     )
-    members = steps.store(look_up(members, divided, "leader", "place", n_pairs, "inner"))
+    members, n_open = steps.counted(look_up(members, divided, "leader", "place", n_pairs, "inner"))
+    members = circles.join(broadcast_if_small(members, n_open), ["leader", "place"])
     blocks = members.withColumn("block", F.pmod(F.xxhash64("place"), "n_blocks"))
     outsiders = members.where(F.col("root") != F.col("largest")).select(
         "leader",
@@ -189,20 +197,17 @@ def _remaining_links(
     )
 
 
-def _rewritten(docs: DataFrame, kept: DataFrame, removed_column: str | None) -> DataFrame:
-    """The documents with only their blank lines and those whose numbers are ``kept``."""
-    lines = F.col("lines")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda no: _is_blank(lines[no]))
-    staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
+def _rewritten(docs: DataFrame, removed: DataFrame, removed_column: str | None) -> DataFrame:
+    """The documents without the lines whose numbers are ``removed``."""
+    is_edited, lines = F.col("removed").isNotNull(), F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    edited = F.array_join(F.transform(staying, lambda no: lines[no]), "\n")
+    row = F.col("row").withField("text", F.when(is_edited, edited).otherwise(F.col("row.text")))
+    if removed_column:
+        row = row.withField(removed_column, F.zeroifnull(F.array_size("removed")).cast("long"))
     rows = (
         keyed_rows(docs)
-        .join(kept, "document", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("staying", F.when(lines.isNotNull(), staying))
+        .join(removed, "document", "left")
+        .withColumn("lines", F.when(is_edited, F.split("row.text", "\n")))
     )
-    text = F.array_join(F.transform("staying", lambda no: lines[no]), "\n")
-    row = F.col("row").withField("text", text)
-    if removed_column:
-        n_removed = F.coalesce(F.array_size(lines) - F.array_size("staying"), F.lit(0))
-        row = row.withField(removed_column, n_removed.cast("long"))
     return computed_once(rows, row.alias("row")).select("row.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,19 +12,24 @@ _RING = 1 << 32
 _CHARACTER_BYTES = 4
 _HASHES_PER_BIN = 2.5
 
+# An empty bin first borrows from the bins at these uneven distances. Borrowing from the next one
+# would make the bands of a short line so alike that they all fail together.
+_BORROWING_DISTANCES = (5, 17, 30, 38)
+
 
 @dataclass(frozen=True)
 class MinHash:
     """What makes two lines near copies, and how they are found.
 
     Two lines whose shingle sets have Jaccard similarity ``s`` share a band with a probability of
-    about ``1 - (1 - s ** band_size) ** n_bands``: by default 99.7% at 0.8 and 99.95% at 0.85.
+    about ``1 - (1 - s ** band_size) ** n_bands``: by default 99.7% at 0.8 and 99.97% at 0.85.
+    Longer bands, and more of them, keep that recall while fewer unrelated lines meet by chance.
     """
 
     threshold: float = 0.8
     shingle_length: int = 8
-    n_bands: int = 8
-    band_size: int = 3
+    n_bands: int = 11
+    band_size: int = 4
 
     def shingles(self, line: Column | str) -> Column:
         """The 64-bit hashes of a line's shingles, repeats included; a short line is one shingle."""
@@ -43,7 +48,7 @@ class MinHash:
         """The ``keys`` of each line with its ``bands``, and whether they are ``inconclusive``.
 
         This is one-permutation MinHash. Every shingle is hashed once onto a ring of equal bins, and
-        a signature holds the first hash at or after the start of each bin.
+        a signature holds the lowest hash of each bin; empty bins borrow from others.
 
         In a long line that hash lies near the bin's start, so ``reject_early`` discards the far
         ones before the costly aggregation. A line that repeats itself has fewer distinct shingles
@@ -60,19 +65,27 @@ class MinHash:
         hashes = encoded.withColumn("at", F.explode(self._starts(characters))).withColumn(
             "hash", self._hash(characters, F.col("at")).bitwiseAND(_RING - 1)
         )
+        is_first = F.col("at") == 1
         if reject_early:
-            is_near = F.col("hash") % width * F.length(characters) < reach
-            hashes = hashes.where(is_near | (F.col("at") == 1))
-        firsts = [
-            F.min((F.col("hash") - no * width).bitwiseAND(_RING - 1)) for no in range(n_bins)
-        ]
-        bands = [F.xxhash64(F.lit(no), *firsts[no :: self.n_bands]) for no in range(self.n_bands)]
-        n_empty = sum((first >= width).cast("int") for first in firsts)
-        is_long = F.max(F.length(characters)) > reach // width
-        return hashes.groupBy(*keys).agg(
-            F.array(*bands).alias("bands"),
-            (F.lit(reject_early) & is_long & (n_empty > n_bins // 4)).alias("inconclusive"),
+            hashes = hashes.where((F.col("hash") % width * F.length(characters) < reach) | is_first)
+        is_sifted = F.lit(reject_early) & is_first & (F.length(characters) > reach // width)
+
+        # With FILTER, a hash updates only its own bin's minimum.
+        bins = [f"bin_{no}" for no in range(n_bins)]
+        minima = (f"min(hash) FILTER (WHERE bin = {no}) AS {name}" for no, name in enumerate(bins))
+        n_empty = " + ".join(f"int({name} IS NULL)" for name in bins)
+        signatures = (
+            hashes.withColumn("is_sifted", is_sifted)
+            .selectExpr(*keys, "hash", f"hash div {width} AS bin", "is_sifted")
+            .groupBy(*keys)
+            .agg(*map(F.expr, [*minima, "count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"]))
+            .selectExpr(*keys, f"is_sifted AND {n_empty} > {n_bins // 4} AS inconclusive", *bins)
         )
+        doubling = ([1 << bit] for bit in range((n_bins - 1).bit_length()))
+        for distances in (_BORROWING_DISTANCES, *doubling):
+            signatures = signatures.selectExpr(*keys, "inconclusive", *_borrowing(bins, distances))
+        bands = [F.xxhash64(F.lit(no), *bins[no :: self.n_bands]) for no in range(self.n_bands)]
+        return signatures.select(*keys, F.array(*bands).alias("bands"), "inconclusive")
 
     def _starts(self, characters: Column) -> Column:
         last = F.length(characters) - self.shingle_length * _CHARACTER_BYTES + 1
@@ -82,6 +95,13 @@ class MinHash:
         return F.xxhash64(F.substring(characters, at, self.shingle_length * _CHARACTER_BYTES))
 
 
+def _borrowing(bins: Sequence[str], distances: Sequence[int]) -> Iterator[str]:
+    """Each bin's value, or else the first among the bins at these distances round the ring."""
+    for no, name in enumerate(bins):
+        lenders = ", ".join(bins[(no + distance) % len(bins)] for distance in distances)
+        yield f"coalesce({name}, {lenders}) AS {name}"
+
+
 def _characters(line: Column | str) -> Column:
     """A line at a fixed width per character, so that cutting a shingle takes constant time."""
     return F.encode(line, "UTF-32")
