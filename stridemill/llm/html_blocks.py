@@ -35,9 +35,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that describe a layout, such as "has-sidebar", and names of an article's container.
 _LAYOUT_NAME = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S+")
@@ -55,12 +56,14 @@ class Block:
     """Text between two block boundaries.
 
     ``shared_depth`` is the number of elements that enclose both this block and the one before it.
+    ``article_no`` tells the page's ``article`` elements apart, and is 0 outside them.
     """
 
     text: str
     n_link_chars: int
     tag: str
     region: str
+    article_no: int
     shared_depth: int
 
 
@@ -70,6 +73,7 @@ class _Element:
     block_tag: str
     region: str
     is_seen: bool
+    article_no: int
 
 
 def cut_into_blocks(html: str) -> list[Block]:
@@ -113,7 +117,9 @@ class _BlockCutter(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", PAGE, True)]
+        self._open = [_Element("", "", PAGE, True, 0)]
+        self._n_articles = 0
+        self._has_title = False
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._n_link_chars = 0
@@ -129,14 +135,20 @@ class _BlockCutter(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
+        if tag == "h1" and self._n_open["article"] and not self._has_title:
+            self._reclaim_article()
         outer = self._open[-1]
         region = _region(tag, attributes, outer.region)
         is_seen = outer.is_seen and not _is_hidden(tag, attributes)
         if tag in _BLOCKS or tag in _UNSEEN:
-            self._open.append(_Element(tag, tag, region, is_seen))
+            self._n_articles += tag == "article"
+            self._has_title |= tag == "h1" and region != FURNITURE
+            article_no = self._n_articles if tag == "article" else outer.article_no
+            element = _Element(tag, tag, region, is_seen, article_no)
         else:
             is_seen &= region != FURNITURE or outer.region == FURNITURE
-            self._open.append(_Element(tag, outer.block_tag, outer.region, is_seen))
+            element = _Element(tag, outer.block_tag, outer.region, is_seen, outer.article_no)
+        self._open.append(element)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -170,6 +182,16 @@ class _BlockCutter(HTMLParser):
         super().close()
         self._add_block()
 
+    def _reclaim_article(self) -> None:
+        """The article with the page's title is content, even inside a form or a "sidebar-left"."""
+        if not any(self._n_open[tag] for tag in ("aside", "footer", "nav")):
+            self._has_title = True
+            for element in reversed(self._open):
+                if element.region == FURNITURE:
+                    element.region = ARTICLE_HEADER if element.tag == "header" else ARTICLE
+                if element.tag == "article":
+                    break
+
     def _end_block(self) -> None:
         if self._texts and self._open[-1].is_seen:
             self._add_block()
@@ -177,8 +199,7 @@ class _BlockCutter(HTMLParser):
     def _add_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             element = self._open[-1]
-            self.blocks.append(
-                Block(text, self._n_link_chars, element.block_tag, element.region, self._shallowest)
-            )
+            place = element.block_tag, element.region, element.article_no, self._shallowest
+            self.blocks.append(Block(text, self._n_link_chars, *place))
             self._shallowest = len(self._open)
         self._texts, self._n_link_chars = [], 0

@@ -9,6 +9,7 @@ the scan and shuffles nothing.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,8 +36,8 @@ STOP_WORDS = frozenset(
     "für hat ich im in ist mit nach nicht noch oder sich sie sind und von war wie wird zu zum zur "
     "à au aux avec ce cette dans de des du elle en est et il la le les mais ne nous on ou par pas "
     "plus pour que qui sa se ses son sont sur un une vous "
-    "a al como con de del el en es esta este ha la las le lo los más no o para pero por que se sin "
-    "sobre su sus un una y".split()
+    "a al como con de del el en es esta este ha la las le lo los más no o para pero por que se "
+    "sin sobre su sus un una y".split()
 )
 
 _PUNCTUATION = ".,;:!?\"'()"
@@ -79,22 +80,44 @@ def main_blocks(html: str, rules: BlockRules) -> list[str]:
 
     If the page marks its article, only blocks inside it count, and its two ends are neighbours
     labelled as content. Otherwise the page's ends are boilerplate, and if no block is long enough
-    to be content, the longest one that reads like prose is.
+    to be content, the longest one that reads like prose is, or else the longest paragraph.
     """
     blocks = cut_into_blocks(html)
     labels = [rules.judge(block, rules.long_length) for block in blocks]
-    inside = [no for no, block in enumerate(blocks) if _is_in_article(block)]
+    inside = _main_article(blocks, labels)
     if any(labels[no] for no in inside) or (inside and not any(labels)):
         blocks, labels = [blocks[no] for no in inside], [labels[no] for no in inside]
         kept = _inherit_in_article(blocks, labels)
     else:
         prose = [no for no, block in enumerate(blocks) if rules.judge(block, long_length=0)]
-        if prose:
-            labels[max(prose, key=lambda no: len(blocks[no].text))] = True
+        plain = [no for no, block in enumerate(blocks) if labels[no] is None and block.tag == "p"]
+        if prose or plain:
+            labels[max(prose or plain, key=lambda no: len(blocks[no].text))] = True
         kept = _inherit_in_page(blocks, labels)
     return [block.text for block, is_kept in zip(blocks, kept, strict=True) if is_kept]
 
 
+def _main_article(blocks: list[Block], labels: list[bool | None]) -> list[int]:
+    """The numbers of the blocks of the article that has the title, or else the most text.
+
+    Teasers and comments are often marked as articles too.
+    """
+    articles = defaultdict(list)
+    for no, block in enumerate(blocks):
+        if _is_in_article(block):
+            articles[block.article_no].append(no)
+
+    def titles(article_no: int) -> list[int]:
+        return [no for no in articles.get(article_no, ()) if blocks[no].tag == "h1"]
+
+    def merit(article_no: int) -> tuple[bool, int]:
+        texts = (blocks[no].text for no in articles[article_no] if labels[no] is not False)
+        return bool(article_no and titles(article_no)), sum(map(len, texts))
+
+    best = max(articles, key=merit, default=0)
+    return sorted({*articles[best], *(titles(best) or titles(0))})
+
+
 def _last_decided(
     labels: Iterable[bool | None], shared_depths: Iterable[int], edge: bool
 ) -> Iterator[tuple[bool, float]]:

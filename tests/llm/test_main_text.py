@@ -33,7 +33,8 @@ def test_a_page_without_telling_markup_is_judged_by_its_text_alone():
 
 
 @pytest.mark.parametrize(
-    "before, after, is_kept", [(FIRST, SECOND, True), (LINKS, LINKS, False), (LINKS, KEYWORDS, False)]
+    "before, after, is_kept",
+    [(FIRST, SECOND, True), (LINKS, LINKS, False), (LINKS, KEYWORDS, False)],
 )
 def test_a_short_block_takes_its_neighbours_label(before, after, is_kept):
     page = f"<div>{FIRST}</div><div>{before}</div><div>Yes.</div><div>No.</div><div>{after}</div>"
@@ -75,6 +76,26 @@ def test_an_article_keeps_what_has_no_stop_words_but_not_its_lists_of_links():
     assert blocks(page) == ["Flood", KEYWORDS[5:-7], "3", "4"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><article>{title}{body}</article><section><p>{remark} {remark}</section></main>",
+        "<article>{title}{body}<article><p>{remark} {remark}</article></article>",
+        "<main>{title}<article>{body}</article><article><p>A teaser.</article></main>",
+        "<form><div class=sidebar-left><p>{remark}<article>{title}{body}</article></div></form>",
+        "<aside><article><h1>Teaser</h1>{remark}</article></aside><div>{title}{body}</div>",
+    ],
+)
+def test_one_article_is_chosen_whatever_surrounds_it(page):
+    page = page.format(title="<h1>Flood</h1>", body=f"<p>{FIRST}</p>", remark=REMARK)
+    assert blocks(page) == ["Flood", FIRST]
+
+
+def test_paragraphs_in_an_unknown_language_stay_if_nothing_else_does():
+    page = f"<nav>{REMARK}</nav><div><h1>洪水</h1><p>橋は閉鎖された。</p></div>{LINKS}"
+    assert blocks(page) == ["洪水", "橋は閉鎖された。"]
+
+
 def test_references_white_space_and_broken_markup():
     page = (
         "<article><P TITLE='a>b'>Fish &amp;amp; ch<b>ip</b>s,\n\t&#8364;5 &lt;b&gt; 1 < 2<br>next"
