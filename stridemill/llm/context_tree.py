@@ -36,8 +36,9 @@ _EVIDENCE = [f"evidence_{bit}" for bit in range(8)]
 class Mixture(NamedTuple):
     """What some levels of one bit's trees say about each gram.
 
-    The probability of the gram's bit is ``own + deferred * p``, where ``p`` is what the levels below
-    give it. ``evidence`` is the gram's equal share of its top node's log weighted probability.
+    The probability of the gram's bit is ``own + deferred * p``, where ``p`` is what the levels
+    below give it. ``evidence`` is the gram's equal share of its top node's log weighted
+    probability.
     """
 
     own: np.ndarray
@@ -110,7 +111,8 @@ def gram_probabilities(counts: DataFrame, n_grams: int, depth: int) -> DataFrame
     n_deep_levels = depth + 1 - _TOP_LEVELS
     subtree = F.shiftright("unit", 8 * n_deep_levels)
     n_shards = max(1, math.ceil(n_grams / SHARD_GRAMS))
-    shards = counts.withColumn("shard", F.pmod(F.xxhash64(subtree), F.lit(n_shards))).groupBy("shard")
+    shard_no = F.pmod(F.xxhash64(subtree), F.lit(n_shards))
+    shards = counts.withColumn("shard_no", shard_no).groupBy("shard_no")
 
     def weigh_subtrees(shard: pa.Table) -> tuple[np.ndarray, Iterator[Mixture]]:
         grams = shard["unit"].to_numpy()

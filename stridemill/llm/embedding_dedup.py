@@ -143,18 +143,16 @@ def _search_leaves(
         for length in np.unique(lengths):
             chosen = lengths == length
             leaves[chosen] = forest.leaves(_scaled_matrix(vectors.filter(chosen)))
-        return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * leaves.shape[1], leaves.ravel())
+        offsets = np.arange(len(leaves) + 1) * leaves.shape[1]
+        return pa.ListArray.from_arrays(offsets, leaves.ravel())
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         leaf, _, first_part, second_part = (value.as_py() for value in key)
         return _compare(tile, leaf, first_part, second_part, forest.depth, threshold)
 
     leaves = F.arrow_udf(route, "array<long>")("embedding")
-    routed = steps.store(
-        nodes.select(
-            "node", "n_copies", "embedding", F.size("embedding").alias("n_dims"), leaves.alias("leaves")
-        )
-    )
+    routed = nodes.select("node", "n_copies", "embedding")
+    routed = steps.store(routed.withColumns({"n_dims": F.size("embedding"), "leaves": leaves}))
     placed = routed.withColumn("leaf", F.explode(F.array_distinct("leaves")))
     n_placed = n_nodes * forest.n_trees * _PATHS
     return (

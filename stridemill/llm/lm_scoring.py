@@ -24,7 +24,8 @@ def score_texts(
     Returns ``doc_id`` and ``held_out``, and from two models:
 
     - ``score``, the log10 probability of the text's bytes and its end under context-tree weighting
-      over ``depth`` bytes, and ``bits_per_byte``, that code length per byte, the end counted as one.
+      over ``depth`` bytes, and ``bits_per_byte``, that code length per byte, the end counted as
+      one.
     - ``base_score``, the log10 probability of its ``n_tokens``, which are its words and one end,
       from their counts plus ``smoothing``. ``n_known`` of them occur among the ``train_tokens``.
 

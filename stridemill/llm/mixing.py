@@ -10,11 +10,12 @@ most.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stridemill.llm.skew import look_up
 from stridemill.llm.steps import Steps
@@ -99,10 +100,9 @@ def _copies(docs: DataFrame, mix: Mix) -> DataFrame:
 
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         words = (F.col("size") * F.col("n_rows")).cast("double")
-        stakes = units.where(words * (rate % 1) > 0).select(
-            "pool",
-            F.struct("unit", words.alias("words"), (words * (rate % 1)).alias("mass")).alias("stake"),
-        )
+        mass = words * (rate % 1)
+        stake = F.struct("unit", words.alias("words"), mass.alias("mass")).alias("stake")
+        stakes = units.where(mass > 0).select("pool", stake)
         winners = _round_pivotally(stakes, largest_pool, mix.seed, steps)
         by_coin = (F.col("size") == 0) & (_uniform(F.col("unit"), mix.seed, 0) < rate % 1)
         n_copies = F.floor(rate) + F.coalesce("has_won", by_coin).cast("long")
@@ -130,7 +130,8 @@ def _sources(units: DataFrame, mix: Mix, steps: Steps) -> DataFrame:
     # Sources may be as many as hosts, so they are ranked within ranges, and only the ranges' sizes
     # meet in one task.
     order = name.asc_nulls_last()
-    ranged = steps.store(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    ranged = sources.repartitionByRange(order)
+    ranged = steps.store(ranged.withColumn("range", F.spark_partition_id()))
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offsets = ranged.groupBy("range").count().select("range", before.alias("offset"))
     rank = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
@@ -166,7 +167,7 @@ def _round_pivotally(stakes: DataFrame, largest_pool: int, seed: int, steps: Ste
     ``FAN_IN`` stakes into winners and one remaining stake, however large the pool is.
     """
     height = next(levels for levels in range(1, 64) if FAN_IN**levels >= largest_pool)
-    no_winners = F.array().cast(f"array<{stakes.schema['stake'].dataType['unit'].dataType.simpleString()}>")
+    no_winners = F.array().cast(ArrayType(stakes.schema["stake"].dataType["unit"].dataType))
     winners = []
     for level in range(1, height + 1):
         node = F.floor(_uniform(F.col("stake.unit"), seed, -1) * FAN_IN ** (height - level))
@@ -187,7 +188,7 @@ def _round_pivotally(stakes: DataFrame, largest_pool: int, seed: int, steps: Ste
     return rounded_up
 
 
-def _duel(seed: int, level: int):
+def _duel(seed: int, level: int) -> Callable[[Column, Column], Column]:
     """The fold step in which a challenger meets the stake that is still undecided.
 
     One of the two gains as much of the other's mass as it can hold, with the odds that keep both
@@ -197,7 +198,8 @@ def _duel(seed: int, level: int):
     def step(state: Column, challenger: Column) -> Column:
         holder = state["stake"]
         mass = holder["mass"] + challenger["mass"]
-        most, least = F.least(holder["words"], mass), F.greatest(mass - challenger["words"], F.lit(0))
+        most = F.least(holder["words"], mass)
+        least = F.greatest(mass - challenger["words"], F.lit(0))
         chance = _uniform(challenger["unit"], seed, level)
 
         def outcome(gainer: Column, giver: Column) -> Column:
@@ -209,6 +211,7 @@ def _duel(seed: int, level: int):
             return F.when(mass >= gainer["words"], filled).otherwise(unfilled)
 
         holder_gains = least + chance * (most - least) < holder["mass"]
-        return F.when(holder_gains, outcome(holder, challenger)).otherwise(outcome(challenger, holder))
+        held, lost = outcome(holder, challenger), outcome(challenger, holder)
+        return F.when(holder_gains, held).otherwise(lost)
 
     return step

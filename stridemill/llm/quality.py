@@ -51,10 +51,10 @@ class Training:
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Feature numbers, their values and the texts' offsets into both.
 
-        There are n-grams of lower-cased words and of their shapes (``Hello,`` is ``Aa,``, and a word
-        that repeats the one before it has a shape apart), so what is learnt carries over to unseen
-        words. A value is the root of the n-gram's frequency, so long and short texts are alike.
-        Every text also has a bias feature and one for the magnitude of its length.
+        There are n-grams of lower-cased words and of their shapes (``Hello,`` is ``Aa,``, and a
+        word that repeats the one before it has a shape apart), so what is learnt carries over to
+        unseen words. A value is the root of the n-gram's frequency, so long and short texts are
+        alike. Every text also has a bias feature and one for the magnitude of its length.
         """
         words, offsets = ragged.words_of(texts)
         rows, n_words = ragged.row_numbers(offsets), np.diff(offsets)
@@ -132,7 +132,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The weights that aren't zero. Their number is bounded by ``feature_bits``, not by the data."""
+    """The weights that aren't zero. ``feature_bits`` bounds their number, whatever the data."""
 
     training: Training
     features: np.ndarray

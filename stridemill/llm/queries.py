@@ -65,7 +65,7 @@ def document_token_counts(
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that nearly repeat an earlier one, and how many those were."""
+    """Every document without the lines that nearly repeat an earlier one, and their number."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs, removed_column="n_lines_removed")
 

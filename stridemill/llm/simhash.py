@@ -37,8 +37,8 @@ class SimHash:
         A to Z count as a to z. A text with too few words is one shingle, and one with none gives 0.
         """
         words = text.lower().split()
-        n_shingles = max(1, len(words) - self.shingle_length + 1)
-        columns = (words[at : at + n_shingles] for at in range(min(self.shingle_length, len(words))))
+        length = min(self.shingle_length, len(words))
+        columns = (words[at : at + len(words) - length + 1] for at in range(length))
         shingles = map(b" ".join, zip(*columns, strict=True))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)

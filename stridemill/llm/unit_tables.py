@@ -42,7 +42,8 @@ class Units:
                 held_out = np.repeat(rows["held_out"].to_numpy(False), np.diff(offsets))
                 n_all = np.bincount(numbers, minlength=n_distinct)
                 n_train = n_all - np.bincount(numbers[held_out], minlength=n_distinct)
-                yield pa.record_batch({"unit": encoded.dictionary, "n_all": n_all, "n_train": n_train})
+                columns = {"unit": encoded.dictionary, "n_all": n_all, "n_train": n_train}
+                yield pa.record_batch(columns)
 
         return (
             texts.select("text", "held_out")

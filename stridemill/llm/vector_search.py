@@ -31,7 +31,7 @@ _NO_SCORE = np.iinfo(np.int64).min
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """A block of integer vectors. Cell ``c`` of a dimension spans its ``marks`` ``c`` and ``c + 1``."""
+    """A block of integer vectors. In each dimension, a cell lies between two adjacent marks."""
 
     ids: np.ndarray
     marks: np.ndarray
@@ -62,14 +62,17 @@ class ApproximationFile:
             np.frombuffer(vectors, np.int64).reshape(len(vec_ids), -1),
         )
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[pa.RecordBatch]:
         """The best ``k`` of this block for each query, leaving out the query's own id."""
         lows = np.take_along_axis(self.marks[:-1], self.cells, axis=0).astype(np.float64)
         highs = np.take_along_axis(self.marks[1:], self.cells, axis=0).astype(np.float64)
         centres = (lows + highs) / 2
         # The small surcharge keeps the bounds true although they are rounded.
         radii = (highs - lows) / 2 + 1e-9 * (np.abs(lows) + np.abs(highs))
-        n_at_once = max(1, _BOUNDS_AT_ONCE // max(len(self.ids), _MAX_READ_AHEAD * queries.shape[1]))
+        values_per_query = max(len(self.ids), _MAX_READ_AHEAD * queries.shape[1])
+        n_at_once = max(1, _BOUNDS_AT_ONCE // values_per_query)
         for start in range(0, len(queries), n_at_once):
             ids, some = query_ids[start : start + n_at_once], queries[start : start + n_at_once]
             estimates, errors = some @ centres.T, np.abs(some) @ radii.T
@@ -77,14 +80,13 @@ class ApproximationFile:
             rows, columns, scores = self.refine(some, estimates - errors, estimates + errors, k)
             order = np.lexsort((self.ids[columns], -scores, rows))
             best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            yield pa.record_batch(
-                {"query_id": ids[rows[best]], "vec_id": self.ids[columns[best]], "score": scores[best]}
-            )
+            found = ids[rows[best]], self.ids[columns[best]], scores[best]
+            yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
     def refine(
         self, queries: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query numbers, vector numbers and scores of the exact reads that settle the best ``k``."""
+        """Query numbers, vector numbers and scores of the reads that settle the best ``k``."""
         k = min(k, len(self.ids))
         assured = np.partition(at_least, -k, axis=1)[:, -k, None]
         rows, columns = np.nonzero((at_most >= assured) & (at_most > -np.inf))
@@ -116,21 +118,23 @@ def _searchable(vectors: DataFrame) -> DataFrame:
 
 
 def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best
+    candidates.
 
-    Both tables hold ``vec_id`` and an integer ``vector``. The score is the exact inner product, ties
-    go to the smaller ``vec_id``, and a candidate with the query's own id is left out. A query with
-    fewer candidates gets them all.
+    Both tables hold ``vec_id`` and an integer ``vector``. The score is the exact inner product,
+    ties go to the smaller ``vec_id``, and a candidate with the query's own id is left out. A query
+    with fewer candidates gets them all.
 
     A row takes no part if its id, vector or a component is null, or if it is so large that a score
-    might overflow a long. Shorter vectors are padded with zeros. A repeated candidate is ranked once
-    per row, and queries with the same id are ranked as one. Other columns are ignored, and the
+    might overflow a long. Shorter vectors are padded with zeros. A repeated candidate is ranked
+    once per row, and queries with the same id are ranked as one. Other columns are ignored, and the
     result is empty if either table is.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     (n_candidates, width), (n_queries, query_width) = (
-        rows.agg(F.count("*"), F.max(F.array_size("vector"))).first() for rows in (candidates, queries)
+        rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+        for rows in (candidates, queries)
     )
     width = max(width or 1, query_width or 1)
     block_rows = max(1, BLOCK_VALUES // width)

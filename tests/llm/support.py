@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "same same same same",
     "same same same same",
     "ÄRGER Ärger ärger İß ſ K",
-    "no break em\x1cunit\x85next line",
-    "日本語のテキスト 😀👍🏽 é \x00 � \U0010ffff",
+    "no\xa0break\u2003em\x1cunit\x85next\u2028line",
+    "日本語のテキスト 😀👍🏽 e\u0301 \x00 � \U0010ffff",
     "it's I'll 12,345.6 a▁b <s> <0x41> <|endoftext|>  <|endoftext|>x",
 ]
 

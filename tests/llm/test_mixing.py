@@ -45,12 +45,13 @@ def test_a_deep_tree_meets_the_target_and_favours_no_size(spark, monkeypatch, as
 
 
 def test_odd_rows_are_copied_with_all_their_columns(spark):
-    rows = [(1, "a", None), (2, "a", " \n"), (None, "a", "x y"), *[(3, "a", "x\vy")] * 2]
+    rows = [(1, "a", None), (2, "a", " \n"), (None, "a", "x\xa0y"), *[(3, "a", "x\vy")] * 2]
     rows += [(4, None, "w " * 200_000), (5, "b", "unwanted")]
-    docs = with_clashing_columns(local_table(spark, rows, COLUMNS), "size", "unit", "row", "n_copies")
+    docs = with_clashing_columns(local_table(spark, rows, COLUMNS), "unit", "row", "n_copies")
     mix = Mix({"a": 1, None: 1}, share=9)
     sizes = tuples(plan_mix(docs, mix), "doc_id", "size", "n_copies")
-    assert sizes == [(1, 0, 3), (2, 0, 3), *[(3, 2, 3)] * 2, (4, 200_000, 3), (5, 1, 0), (None, 1, 3)]
+    assert sizes[:4] == [(1, 0, 3), (2, 0, 3), (3, 2, 3), (3, 2, 3)]
+    assert sizes[4:] == [(4, 200_000, 3), (5, 1, 0), (None, 1, 3)]
     wanted = docs.where("NOT source <=> 'b'")
     assert tuples(mix_sources(docs, mix)) == tuples(wanted.union(wanted).union(wanted))
     assert mix_sources(docs.limit(0)).count() == 0

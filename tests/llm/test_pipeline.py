@@ -19,7 +19,7 @@ def through_stages(spark, docs, data_dir):
 @pytest.fixture(scope="module")
 def clean_texts(data_dir):
     docs = stored(data_dir, "documents").merge(stored(data_dir, "labels"))
-    return [" ".join(text.split()) for text in docs.text[(docs.quality == 1) & (docs.n_chars > 2000)]]
+    return [" ".join(text.split()) for text in docs.query("quality == 1 and n_chars > 2000").text]
 
 
 def test_each_stages_decisions_take_effect(spark, data_dir, clean_texts):

@@ -46,7 +46,7 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
     features, values, offsets = Training(max_gram=3).features(pa.array(texts))
     for text, start, stop in zip(texts, offsets[:-1], offsets[1:], strict=True):
         alone = Training(max_gram=3).features(pa.array([text]))
-        assert (list(alone[0]), list(alone[1])) == (list(features[start:stop]), list(values[start:stop]))
+        assert np.array_equal(alone[:2], (features[start:stop], values[start:stop]))
 
 
 def test_held_out_sample_documents_are_classified_well(spark, data_dir):
@@ -77,7 +77,8 @@ def test_odd_rows_with_several_shards_and_a_bounded_sample(spark):
     model = train_classifier(docs, local_table(spark, labels, LABELS), training)
     assert all(0 < score < 1 for (score,) in tuples(docs, model.score()))
 
-    unseen = [example(301), example(301), example(302), *((example(no) + " ") * 9000 for no in (3, 4))]
+    unseen = [example(301), example(301), example(302)]
+    unseen += [(example(no) + " ") * 9000 for no in (3, 4)]
     fresh = with_clashing_columns(documents(spark, unseen, [1, 1, 2, None, 4]), "score")
     kept = tuples(model.accepted(fresh), "doc_id", "score")
     assert kept == [(1, "extra"), (1, "extra"), (None, "extra")]
