@@ -33,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, the first by ``doc_id``; texts without words are a group."""
+    """Keep one row of each SimHash group, the first by ``doc_id``; empty texts are a group."""
     return simhash.drop_near_copies(docs)
 
 
