@@ -261,7 +261,8 @@ def _sources(runs: DataFrame) -> DataFrame:
     )
     ends = finished.where(name.isin(PREPROCESSING_RUN, *trainings) & F.isnotnull("ended_at"))
     ends = ends.select("experiment_name", "run_name", "ended_at", F.lit(False), "run_id")
-    events = ordering.cut_slices(starts.union(ends).toDF(*series, *order, "run_id"), *series, *order)
+    events = starts.union(ends).toDF(*series, *order, "run_id")
+    events = ordering.cut_slices(events, *series, *order)
     ended = F.when(~F.col("is_start"), F.struct("at", "run_id"))
     return (
         ordering.with_max_before(events, series, order, ended, "source")

@@ -20,11 +20,9 @@ def ingest_subject_files(
 ) -> DataFrame:
     """Combine each subject's newest upload into one typed table, skipping unreadable files."""
     out_dir = output_dir(spark, out_dir)
-    files = SubjectFiles.load(spark, table_path(data_dir, "subject_files"))
-    write_table(subject_files.unreadable(files.report), f"{out_dir}/skipped_files.parquet")
-    readings = write_table(files.readings().select(READING_COLUMNS), f"{out_dir}/readings.parquet")
-    files.release()
-    return readings
+    with SubjectFiles.load(spark, table_path(data_dir, "subject_files")) as files:
+        write_table(subject_files.unreadable(files.report), f"{out_dir}/skipped_files.parquet")
+        return write_table(files.readings().select(READING_COLUMNS), f"{out_dir}/readings.parquet")
 
 
 def file_load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

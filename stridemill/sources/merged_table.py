@@ -109,7 +109,9 @@ class MergedTable:
         names = storage.list_folders(self._spark, self._path)
         return [f"{self._path}/{name}" for name in names if name not in in_use]
 
-    def _write(self, rows: DataFrame, most_rows: dict[int, int], folder: OwnFolder) -> list[_Bucket]:
+    def _write(
+        self, rows: DataFrame, most_rows: dict[int, int], folder: OwnFolder
+    ) -> list[_Bucket]:
         """Write rows by ``bucket``, cutting those that may be overfull into half-full ranges."""
         overfull = [no for no, n_rows in most_rows.items() if n_rows > self._bucket_rows]
         if overfull:

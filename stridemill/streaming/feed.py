@@ -69,7 +69,9 @@ def session_job(readings: DataFrame, folder: str, max_pause_seconds: int = 60) -
     """
     subject, pause = F.col("subject_id"), max_pause_seconds * MICROS_PER_SECOND
     start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-    table = MergedTable(readings.sparkSession, f"{folder}/table", _SESSION_COLUMNS, [subject, start])
+    table = MergedTable(
+        readings.sparkSession, f"{folder}/table", _SESSION_COLUMNS, [subject, start]
+    )
 
     def rejoin(sessions: DataFrame, spans: DataFrame) -> DataFrame:
         reaches = spans.groupBy(subject.alias("reached_subject")).agg(

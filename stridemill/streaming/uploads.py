@@ -70,14 +70,11 @@ class UploadTable:
 
     def apply(self, uploads: DataFrame, batch_no: int) -> None:
         """Apply one batch, in any order and any number of times; quarantine unreadable files."""
-        files = SubjectFiles.from_uploads(uploads)
-        try:
+        with SubjectFiles.from_uploads(uploads) as files:
             quarantine = f"{self._folder}/quarantine/batch_no={batch_no}"
             write_table(quarantined(uploads, files.report), quarantine)
             if files.n_readable:
                 self._load(files)
-        finally:
-            files.release()
 
     def _load(self, files: SubjectFiles) -> None:
         load_id = f"load-{uuid.uuid4().hex}"

@@ -142,7 +142,8 @@ def test_the_forest_relies_on_the_channel_that_tells_the_label(spark, tmp_path):
 def test_importances_are_near_those_of_a_forest_with_exact_splits(spark, data_dir):
     windows = brute_force.usable_windows(data_dir)
     exact = brute_force.forest_importances(windows[list(CHANNELS)].to_numpy(), windows.label, 60)
-    found = dict(tuples(classifiers.forest_feature_importance(spark, data_dir), "channel", "importance"))
+    importances = classifiers.forest_feature_importance(spark, data_dir)
+    found = dict(tuples(importances, "channel", "importance"))
     assert [found[channel] for channel in CHANNELS] == pytest.approx(exact, abs=0.12)
 
 
@@ -161,7 +162,8 @@ def test_above_the_row_bound_the_trees_are_still_grown_until_pure(tiny_windows):
     drawn = data.at_most(100, settings.random_state)
     assert dict(tuples(drawn.rows.groupBy("label").count())) == drawn.sizes
     assert drawn.n_rows == 100 < data.n_rows
-    assert all(abs(n - 100 * data.sizes[label] / data.n_rows) < 1 for label, n in drawn.sizes.items())
+    for label, size in data.sizes.items():
+        assert abs(drawn.sizes[label] - 100 * size / data.n_rows) < 1
 
     forest = fitting.fit_forest(data, settings)
     assert files.to_json(forest) == files.to_json(fitting.fit_forest(drawn, ForestSettings(25)))

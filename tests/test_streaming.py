@@ -135,7 +135,7 @@ def test_resuming_with_another_window_size_is_refused(spark, tmp_path, out_dir):
         (monitoring.accuracy_job, "window_predictions"),
     ],
 )
-def test_repeats_are_dropped_without_python_or_a_watermark(spark, odd_dir, out_dir, make_job, table):
+def test_repeats_are_dropped_without_python_or_watermark(spark, odd_dir, out_dir, make_job, table):
     job = make_job(stream_table(spark, odd_dir, table, out_dir), out_dir)
     plan = job.stream._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in plan and not re.findall("Python|Pandas|Arrow|Watermark", plan)
