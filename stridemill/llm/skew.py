@@ -22,11 +22,13 @@ def look_up(
     A table row is copied only for the salts that its key has, so rare keys stay single.
     """
     n_salts = math.ceil(n_rows / MAX_ROWS_PER_JOIN_KEY)
-    if n_salts <= 1:
-        return rows.join(table, key, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    if n_salts > 1:
+        rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+        table = rows.select(key, "salt").distinct().join(table, key)
+    else:
+        # Both sides are then shuffled anew, without which Spark can't split a skewed partition.
+        rows, table = (side.withColumn("salt", F.hash(key)) for side in (rows, table))
+    return rows.join(table, ["salt", key], how).drop("salt")
 
 
 def split_groups(
