@@ -59,7 +59,7 @@ def _document_of(place: str) -> Column:
 
 
 def _distinct_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The first ``place``, ``n_copies`` and ``bands`` of each line, and the places of its repeats."""
+    """The first ``place``, ``n_copies`` and ``bands`` of each line, and its repeats' places."""
     place = ["number", "text_hash", "line_no"]
     texts = (
         computed_once(docs, document_key().alias("document"), "text")
@@ -188,11 +188,13 @@ def _remaining_links(
         F.struct("root", "size", "difference").alias("outsider"),
     )
     one, other = F.col("outsider.difference"), F.col("difference")
-    n_differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
+    sizes = F.col("outsider.size") + F.col("size")
     is_open = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("outsider.root"))
+    may_link = is_open & minhash.is_similar(sizes, F.abs(F.size(one) - F.size(other)))
+    n_differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
     return (
         outsiders.join(blocks, ["leader", "block"])
-        .where(is_open & minhash.is_similar(F.col("outsider.size") + F.col("size"), n_differing))
+        .where(may_link & minhash.is_similar(sizes, n_differing))
         .select("root", F.col("outsider.root").alias("outsider_root"))
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,6 @@ _RING = 1 << 32
 _CHARACTER_BYTES = 4
 _HASHES_PER_BIN = 2.5
 
-# An empty bin first borrows from the bins at these uneven distances. Borrowing from the next one
-# would make the bands of a short line so alike that they all fail together.
-_BORROWING_DISTANCES = (5, 17, 30, 38)
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -71,21 +68,25 @@ class MinHash:
         is_sifted = F.lit(reject_early) & is_first & (F.length(characters) > reach // width)
 
         # With FILTER, a hash updates only its own bin's minimum.
-        bins = [f"bin_{no}" for no in range(n_bins)]
-        minima = (f"min(hash) FILTER (WHERE bin = {no}) AS {name}" for no, name in enumerate(bins))
-        n_empty = " + ".join(f"int({name} IS NULL)" for name in bins)
+        minima = ", ".join(f"min(hash) FILTER (WHERE bin = {no})" for no in range(n_bins))
         signatures = (
             hashes.withColumn("is_sifted", is_sifted)
             .selectExpr(*keys, "hash", f"hash div {width} AS bin", "is_sifted")
             .groupBy(*keys)
-            .agg(*map(F.expr, [*minima, "count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"]))
-            .selectExpr(*keys, f"is_sifted AND {n_empty} > {n_bins // 4} AS inconclusive", *bins)
+            .agg(
+                F.expr(f"array({minima}) AS bins"),
+                F.expr("count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"),
+            )
+            .withColumn("signature", _densified(F.col("bins"), n_bins))
+        )
+        values = [F.col("signature")[no] for no in range(n_bins)]
+        bands = [F.xxhash64(F.lit(no), *values[no :: self.n_bands]) for no in range(self.n_bands)]
+        is_sparse = F.size(F.array_compact("bins")) < 0.75 * n_bins
+        return signatures.select(
+            *keys,
+            F.array(*bands).alias("bands"),
+            (F.col("is_sifted") & is_sparse).alias("inconclusive"),
         )
-        doubling = ([1 << bit] for bit in range((n_bins - 1).bit_length()))
-        for distances in (_BORROWING_DISTANCES, *doubling):
-            signatures = signatures.selectExpr(*keys, "inconclusive", *_borrowing(bins, distances))
-        bands = [F.xxhash64(F.lit(no), *bins[no :: self.n_bands]) for no in range(self.n_bands)]
-        return signatures.select(*keys, F.array(*bands).alias("bands"), "inconclusive")
 
     def _starts(self, characters: Column) -> Column:
         last = F.length(characters) - self.shingle_length * _CHARACTER_BYTES + 1
@@ -95,11 +96,15 @@ class MinHash:
         return F.xxhash64(F.substring(characters, at, self.shingle_length * _CHARACTER_BYTES))
 
 
-def _borrowing(bins: Sequence[str], distances: Sequence[int]) -> Iterator[str]:
-    """Each bin's value, or else the first among the bins at these distances round the ring."""
-    for no, name in enumerate(bins):
-        lenders = ", ".join(bins[(no + distance) % len(bins)] for distance in distances)
-        yield f"coalesce({name}, {lenders}) AS {name}"
+def _densified(bins: Column, n_bins: int) -> Column:
+    """The bins, each empty one filled from the first other bin that isn't, in a scrambled order.
+
+    Borrowing from the next bin would make a short line's bands so alike that they fail together.
+    """
+    distances = random.Random(0).sample(range(1, n_bins), n_bins - 1)
+    return F.transform(
+        bins, lambda own, no: F.coalesce(own, *(bins[(no + ahead) % n_bins] for ahead in distances))
+    )
 
 
 def _characters(line: Column | str) -> Column:
