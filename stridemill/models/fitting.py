@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import random
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -25,16 +26,21 @@ from stridemill.models.linear import LogisticModel, SvmModel
 from stridemill.models.separators import fit_separators
 from stridemill.operators.sampling import Draw, draw, per_label, proportional_quotas
 from stridemill.schemas import CHANNELS
+from stridemill.session import Result, run_concurrently
 from stridemill.settings import ForestSettings, LogisticSettings, ModelSettings, SvmSettings
 from stridemill.sources.workspace import cached, checkpoint, scratch_folder
 
 # Every step of a fit is a Spark job in which each partition sends its sums, so small data gets few
 # partitions; fewer for the linear models, whose steps do far less per row.
 _ROWS_PER_PARTITION = 1_000_000
-_MIN_ROWS_PER_PARTITION = 2_500
+_MIN_ROWS_PER_PARTITION = 25_000
 _SMALL_FOREST_PARTITIONS = 8
 _SMALL_LINEAR_PARTITIONS = 4
 
+# Every task of a fit sends sums for all its open nodes, so more partitions only multiply that work.
+# Groups of trees, fitted side by side, divide it.
+_TREES_PER_GROUP = 20
+
 _LOGISTIC_TOLERANCE = 1e-5
 
 
@@ -99,15 +105,39 @@ def fit(model_name: str, data: TrainingSet, settings: ModelSettings) -> Model:
 def fit_forest(data: TrainingSet, settings: ForestSettings) -> ForestModel:
     """Grow a random forest on at most ``max_train_rows`` of the rows."""
     data = data.at_most(settings.max_train_rows, settings.random_state)
-    grown = grow_forest(data, settings)
-    return ForestModel(data.classes, list(read_trees(data.rows.sparkSession, grown)))
+    spark = data.rows.sparkSession
+    groups = _grow_in_groups(data, settings, lambda grown: list(read_trees(spark, grown)))
+    return ForestModel(data.classes, list(chain.from_iterable(groups)))
 
 
 def channel_importances(data: TrainingSet, settings: ForestSettings) -> dict[str, float]:
     """Each channel's share of a tree's decrease in Gini impurity, averaged over a forest."""
+
+    def summed_shares(grown: RandomForestClassificationModel) -> np.ndarray:
+        return grown.featureImportances.toArray() * grown.getNumTrees
+
     data = data.at_most(settings.max_train_rows, settings.random_state)
-    shares = grow_forest(data, settings).featureImportances.toArray().tolist()
-    return dict(zip(CHANNELS, shares, strict=True))
+    shares = sum(_grow_in_groups(data, settings, summed_shares)) / settings.n_estimators
+    return dict(zip(CHANNELS, shares.tolist(), strict=True))
+
+
+def _grow_in_groups(
+    data: TrainingSet,
+    settings: ForestSettings,
+    read: Callable[[RandomForestClassificationModel], Result],
+) -> list[Result]:
+    """Grow the forest's trees in groups with seeds of their own, and ``read`` each group."""
+    if settings.n_estimators < 1:
+        raise InvalidInputError("a forest needs at least one tree")
+    seeds = random.Random(settings.random_state)
+    groups = [
+        replace(
+            settings, n_estimators=min(n_left, _TREES_PER_GROUP), random_state=seeds.getrandbits(31)
+        )
+        for n_left in range(settings.n_estimators, 0, -_TREES_PER_GROUP)
+    ]
+    spark = data.rows.sparkSession
+    return run_concurrently(spark, lambda group: read(grow_forest(data, group)), groups)
 
 
 def grow_forest(data: TrainingSet, settings: ForestSettings) -> RandomForestClassificationModel:
@@ -115,8 +145,6 @@ def grow_forest(data: TrainingSet, settings: ForestSettings) -> RandomForestClas
 
     Caching each row's node saves shipping the growing trees to every task at every level.
     """
-    if settings.n_estimators < 1:
-        raise InvalidInputError("a forest needs at least one tree")
     return RandomForestClassifier(
         numTrees=settings.n_estimators,
         seed=settings.random_state,
