@@ -25,6 +25,8 @@ from stridemill.operators.joins import broadcast_if_small, is_broadcastable
 
 BLOCK_LINES = 256
 
+_SMALL_BUCKET_LINES = 64
+
 
 def dedup_lines(
     docs: DataFrame, minhash: MinHash | None = None, removed_column: str | None = None
@@ -48,8 +50,9 @@ def dedup_lines(
         merged = find_roots(_remaining_links(circles, n_pairs, roots, minhash, steps), steps)
         removed = steps.result(
             repeats.union(roots.union(merged).select("node"))
-            .groupBy(_document_of("place"))
+            .groupBy("place.number", "place.text_hash")
             .agg(F.collect_list("place.line_no").alias("removed"))
+            .select(F.struct("number", "text_hash").alias("document"), "removed")
         )
     return _rewritten(docs, removed, removed_column)
 
@@ -70,24 +73,25 @@ def _distinct_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> tuple[Da
     )
     lines, n_lines = steps.counted(
         minhash.band_keys(texts, [*place, "high", "low"], reject_early=True)
-        .withColumns({"place": F.struct(*place), "digest": F.struct("high", "low")})
-        .select("place", "digest", "bands", "inconclusive")
+        .withColumn("place", F.struct(*place))
+        .drop(*place)
     )
     repeated, n_repeated = steps.counted(
-        lines.groupBy("digest.high", "digest.low")
+        lines.groupBy("high", "low")
         .agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
-        .select(F.struct("high", "low").alias("digest"), "first", "n_copies")
     )
     n_inconclusive = lines.where("inconclusive").count()
     if is_broadcastable(n_repeated):
-        lines = lines.join(F.broadcast(repeated), "digest", "left")
+        lines = lines.join(F.broadcast(repeated), ["high", "low"], "left")
     else:
-        lines = steps.store(look_up(lines, repeated, "digest", "place", n_lines))
+        key = F.struct("high", "low").alias("digest")
+        repeated = repeated.select(key, "first", "n_copies")
+        lines = steps.store(look_up(lines.select("*", key), repeated, "digest", "place", n_lines))
     is_repeat = F.coalesce(F.col("first") != F.col("place"), F.lit(False))
     distinct = lines.where(~is_repeat).fillna({"n_copies": 1})
 
-    banded = distinct.where(~F.col("inconclusive")).select("place", "n_copies", "bands")
+    banded = distinct.where(~F.col("inconclusive")).select("place", "n_copies", "bands", "sketch")
     if n_inconclusive:
         unsettled = distinct.where("inconclusive").select("place", "n_copies")
         texts = _texts_at(docs, unsettled, n_inconclusive).select("place.*", "n_copies", "line")
@@ -112,30 +116,37 @@ def _texts_at(docs: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
     )
 
 
-def _verified_circles(
-    docs: DataFrame, lines: DataFrame, minhash: MinHash, steps: Steps
-) -> tuple[DataFrame, int]:
-    """Each line beside every ``leader`` that it shares a band with, and the number of such pairs.
+def _candidate_pairs(lines: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+    """Each line's ``place`` beside every ``leader`` that it shares a band with.
 
-    A bucket's leader is its most copied line, which is likely the one that the others vary.
-    ``difference`` holds the shingles that only one of the two has, ``size`` counts the line's own.
+    A bucket's leader is its most copied line, which is likely the one that the others vary. A line
+    leaves a small bucket if its sketch is unlike that of every other line there.
     """
-    banded = lines.select("place", "n_copies", F.explode("bands").alias("bucket"))
-    shared, n_shared = steps.counted(
-        banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    )
-    members, n_members = steps.counted(
-        banded.join(broadcast_if_small(shared, n_shared), "bucket", "left_semi")
-    )
+    banded = lines.select("place", "n_copies", "sketch", F.explode("bands").alias("bucket"))
+    n_lines = F.col("count")
+    shared, n_shared = steps.counted(banded.groupBy("bucket").count().where(n_lines > 1))
+    members, n_members = steps.counted(banded.join(broadcast_if_small(shared, n_shared), "bucket"))
     leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(-F.col("n_copies"), "place"))["place"].alias("leader")
+        F.min(F.struct(-F.col("n_copies"), "place"))["place"].alias("leader"),
+        F.collect_list(F.when(n_lines <= _SMALL_BUCKET_LINES, F.col("sketch"))).alias("sketches"),
     )
-    pairs, n_pairs = steps.counted(
+    unlike = F.filter("sketches", lambda other: ~minhash.may_be_similar(F.col("sketch"), other))
+    return (
         look_up(members, leaders, "bucket", "place", n_members)
-        .where(F.col("place") != F.col("leader"))
+        .where((F.col("place") != F.col("leader")) & (F.size(unlike) < n_lines - 1))
         .select("place", "leader")
         .distinct()
     )
+
+
+def _verified_circles(
+    docs: DataFrame, lines: DataFrame, minhash: MinHash, steps: Steps
+) -> tuple[DataFrame, int]:
+    """The candidate pairs, whether each ``is_linked``, and their number.
+
+    ``difference`` holds the shingles that only one of the two has, ``size`` counts the line's own.
+    """
+    pairs, n_pairs = steps.counted(_candidate_pairs(lines, minhash, steps))
     places = pairs.select(F.explode(F.array("place", "leader")).alias("place")).distinct()
     texts = steps.store(_texts_at(docs, places, 2 * n_pairs))
     leader_texts = texts.toDF("leader", "leader_line")
@@ -207,9 +218,11 @@ def _rewritten(docs: DataFrame, removed: DataFrame, removed_column: str | None)
     row = F.col("row").withField("text", F.when(is_edited, edited).otherwise(F.col("row.text")))
     if removed_column:
         row = row.withField(removed_column, F.zeroifnull(F.array_size("removed")).cast("long"))
+    # Eight line numbers take as much room as one narrow row.
+    (n_rows,) = removed.agg(F.zeroifnull(F.sum(1 + F.size("removed") / 8))).first()
     rows = (
         keyed_rows(docs)
-        .join(removed, "document", "left")
+        .join(broadcast_if_small(removed, n_rows), "document", "left")
         .withColumn("lines", F.when(is_edited, F.split("row.text", "\n")))
     )
     return computed_once(rows, row.alias("row")).select("row.*")

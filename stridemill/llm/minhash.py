@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 _RING = 1 << 32
 _CHARACTER_BYTES = 4
 _HASHES_PER_BIN = 2.5
+_SKETCHED_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -19,14 +21,15 @@ class MinHash:
     """What makes two lines near copies, and how they are found.
 
     Two lines whose shingle sets have Jaccard similarity ``s`` share a band with a probability of
-    about ``1 - (1 - s ** band_size) ** n_bands``: by default 99.7% at 0.8 and 99.97% at 0.85.
-    Longer bands, and more of them, keep that recall while fewer unrelated lines meet by chance.
+    about ``1 - (1 - s ** band_size) ** n_bands``: by default 99.7% at 0.8 and 99.95% at 0.85.
+    Unrelated lines meet more often as a corpus grows. Beyond some ten million lines, 11 bands of 4,
+    then 15 of 5 and 19 of 6, have the same recall and cost less in all.
     """
 
     threshold: float = 0.8
     shingle_length: int = 8
-    n_bands: int = 11
-    band_size: int = 4
+    n_bands: int = 8
+    band_size: int = 3
 
     def shingles(self, line: Column | str) -> Column:
         """The 64-bit hashes of a line's shingles, repeats included; a short line is one shingle."""
@@ -41,11 +44,24 @@ class MinHash:
         """Whether two sets reach the threshold, given the size of their symmetric difference."""
         return n_differing <= sum_of_sizes * ((1 - self.threshold) / (1 + self.threshold)) + 1e-6
 
+    def may_be_similar(self, one: Column, other: Column) -> Column:
+        """False if the sketches of two lines show that they share a band by chance.
+
+        That takes four standard deviations more differences than lines at the threshold have.
+        """
+        n_bins = min(self.n_bands * self.band_size, _SKETCHED_BINS)
+        share = 0.75 * (1 - self.threshold)
+        limit = math.ceil(n_bins * share + 4 * math.sqrt(n_bins * share * (1 - share)))
+        bits = one.bitwiseXOR(other)
+        differing = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555)
+        return F.bit_count(differing) <= limit
+
     def band_keys(self, lines: DataFrame, keys: Sequence[str], reject_early: bool) -> DataFrame:
-        """The ``keys`` of each line with its ``bands``, and whether they are ``inconclusive``.
+        """The ``keys`` of each line with its ``bands``, ``sketch`` and whether it's ``inconclusive``.
 
         This is one-permutation MinHash. Every shingle is hashed once onto a ring of equal bins, and
-        a signature holds the lowest hash of each bin; empty bins borrow from others.
+        a signature holds the lowest hash of each bin; empty bins borrow from others. The sketch
+        keeps two bits of each, unless many bins are empty.
 
         In a long line that hash lies near the bin's start, so ``reject_early`` discards the far
         ones before the costly aggregation. A line that repeats itself has fewer distinct shingles
@@ -53,39 +69,45 @@ class MinHash:
         be hashed again without early rejection.
         """
         n_bins = self.n_bands * self.band_size
-        width = _RING // n_bins
-        encoded = computed_once(lines, *keys, _characters("line").alias("characters"))
-        characters = F.col("characters")
-        # A hash is near if its offset in the bin, times the line's length in bytes, is below this.
-        reach = int(width * n_bins * _HASHES_PER_BIN * _CHARACTER_BYTES)
-
-        hashes = encoded.withColumn("at", F.explode(self._starts(characters))).withColumn(
-            "hash", self._hash(characters, F.col("at")).bitwiseAND(_RING - 1)
+        characters, is_first = F.col("characters"), F.col("at") == 1
+        near_share = _HASHES_PER_BIN * n_bins * _CHARACTER_BYTES / F.length(characters)
+        near = (near_share * _RING).cast("long") if reject_early else F.lit(_RING)
+        encoded = lines.withColumn("characters", _characters("line"))
+        # A hash's high half is its bin and its low half its offset there.
+        spot = self._hash(characters, F.col("at")).bitwiseAND(_RING - 1) * n_bins
+        stays = (F.col("spot").bitwiseAND(_RING - 1) < F.col("near")) | is_first
+        hashes = (
+            computed_once(encoded, *keys, "characters", near.alias("near"))
+            .withColumn("at", F.explode(self._starts(characters)))
+            .withColumn("spot", spot)
+            # A filter here would compute every hash that passes it a second time.
+            .withColumn("hash", F.explode(F.when(stays, F.array("spot"))))
+            .withColumn("bin", F.shiftright("hash", 32))
+            .withColumn("is_sifted", is_first & (F.col("near") < _RING))
         )
-        is_first = F.col("at") == 1
-        if reject_early:
-            hashes = hashes.where((F.col("hash") % width * F.length(characters) < reach) | is_first)
-        is_sifted = F.lit(reject_early) & is_first & (F.length(characters) > reach // width)
 
         # With FILTER, a hash updates only its own bin's minimum.
-        minima = ", ".join(f"min(hash) FILTER (WHERE bin = {no})" for no in range(n_bins))
+        minima = [f"min(hash) FILTER (WHERE bin = {no})" for no in range(n_bins)]
+        bins = F.array(*map(F.expr, minima))
+        n_empty = " + ".join(f"int({minimum} IS NULL)" for minimum in minima)
         signatures = (
-            hashes.withColumn("is_sifted", is_sifted)
-            .selectExpr(*keys, "hash", f"hash div {width} AS bin", "is_sifted")
-            .groupBy(*keys)
+            hashes.groupBy(*keys)
             .agg(
-                F.expr(f"array({minima}) AS bins"),
+                bins.alias("bins"),
+                F.expr(f"{n_empty} > {n_bins // 4} AS is_sparse"),
                 F.expr("count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"),
             )
             .withColumn("signature", _densified(F.col("bins"), n_bins))
         )
         values = [F.col("signature")[no] for no in range(n_bins)]
         bands = [F.xxhash64(F.lit(no), *values[no :: self.n_bands]) for no in range(self.n_bands)]
-        is_sparse = F.size(F.array_compact("bins")) < 0.75 * n_bins
+        sketched = range(min(n_bins, _SKETCHED_BINS))
+        bits = (f"shiftleft(shiftright(signature[{no}], 8) & 3, {2 * no})" for no in sketched)
         return signatures.select(
             *keys,
             F.array(*bands).alias("bands"),
-            (F.col("is_sifted") & is_sparse).alias("inconclusive"),
+            F.expr(f"if(is_sparse, NULL, {' | '.join(bits)}) AS sketch"),
+            F.expr("is_sifted AND is_sparse AS inconclusive"),
         )
 
     def _starts(self, characters: Column) -> Column:
