@@ -80,7 +80,7 @@ class ApproximationFile:
             rows, columns, scores = self.refine(some, estimates - errors, estimates + errors, k)
             order = np.lexsort((self.ids[columns], -scores, rows))
             best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found = ids[rows[best]], self.ids[columns[best]], scores[best]
+            found = [ids[rows[best]], self.ids[columns[best]], scores[best]]
             yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
     def refine(
