@@ -1,7 +1,7 @@
 """Remove lines that repeat or nearly repeat an earlier line of the corpus.
 
-Only DataFrame functions are used. Until the documents are rewritten, the only text that is shuffled
-is that of lines which share a MinHash band with another one.
+With the default ``MinHash``, only DataFrame functions are used; ``ArrowMinHash`` hashes and
+compares shingles in NumPy instead.
 
 1. Lines get band keys, and exact copies collapse into the first.
 2. Each band bucket elects a leader. The lines that a leader leads in any band are its circle, and
@@ -51,7 +51,7 @@ def dedup_lines(
         removed = steps.result(
             repeats.union(roots.union(merged).select("node"))
             .groupBy("place.number", "place.text_hash")
-            .agg(F.collect_list("place.line_no").alias("removed"))
+            .agg(F.collect_set("place.line_no").alias("removed"))
             .select(F.struct("number", "text_hash").alias("document"), "removed")
         )
     return _rewritten(docs, removed, removed_column)
@@ -120,22 +120,24 @@ def _candidate_pairs(lines: DataFrame, minhash: MinHash, steps: Steps) -> DataFr
     """Each line's ``place`` beside every ``leader`` that it shares a band with.
 
     A bucket's leader is its most copied line, which is likely the one that the others vary. A line
-    leaves a small bucket if its sketch is unlike that of every other line there.
+    leaves a small bucket if its sketch is unlike that of every other line there. ``buckets``
+    has a bit for each bucket that the two share.
     """
     banded = lines.select("place", "n_copies", "sketch", F.explode("bands").alias("bucket"))
     n_lines = F.col("count")
     shared, n_shared = steps.counted(banded.groupBy("bucket").count().where(n_lines > 1))
     members, n_members = steps.counted(banded.join(broadcast_if_small(shared, n_shared), "bucket"))
+    screened = F.when(n_lines <= _SMALL_BUCKET_LINES, F.col("sketch"))
     leaders = members.groupBy("bucket").agg(
         F.min(F.struct(-F.col("n_copies"), "place"))["place"].alias("leader"),
-        F.collect_list(F.when(n_lines <= _SMALL_BUCKET_LINES, F.col("sketch"))).alias("sketches"),
+        F.collect_list(screened).alias("sketches"),
     )
     unlike = F.filter("sketches", lambda other: ~minhash.may_be_similar(F.col("sketch"), other))
     return (
         look_up(members, leaders, "bucket", "place", n_members)
         .where((F.col("place") != F.col("leader")) & (F.size(unlike) < n_lines - 1))
-        .select("place", "leader")
-        .distinct()
+        .groupBy("place", "leader", "sketch")
+        .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS buckets"))
     )
 
 
@@ -150,18 +152,15 @@ def _verified_circles(
     places = pairs.select(F.explode(F.array("place", "leader")).alias("place")).distinct()
     texts = steps.store(_texts_at(docs, places, 2 * n_pairs))
     leader_texts = texts.toDF("leader", "leader_line")
-    compared = (
-        look_up(pairs.join(texts, "place"), leader_texts, "leader", "place", n_pairs)
-        .withColumn("own", F.array_distinct(minhash.shingles("line")))
-        .withColumn("leading", minhash.shingles("leader_line"))
-        .withColumn("added", F.array_except("own", "leading"))
-        .withColumn("missing", F.array_except("leading", "own"))
-    )
-    size, n_added, n_missing = (F.size(name).cast("long") for name in ("own", "added", "missing"))
+    paired = look_up(pairs.join(texts, "place"), leader_texts, "leader", "place", n_pairs)
+    compared = minhash.compared(paired, "line", "leader_line")
+    size, n_added, n_missing = F.col("size"), F.size("added"), F.size("missing")
     circles = compared.select(
         "leader",
         "place",
-        size.alias("size"),
+        "sketch",
+        "buckets",
+        "size",
         F.concat("added", "missing").alias("difference"),
         minhash.is_similar(2 * size - n_added + n_missing, n_added + n_missing).alias("is_linked"),
     )
@@ -196,12 +195,17 @@ def _remaining_links(
     outsiders = members.where(F.col("root") != F.col("largest")).select(
         "leader",
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
-        F.struct("root", "size", "difference").alias("outsider"),
+        F.struct("root", "sketch", "buckets", "size", "difference").alias("outsider"),
     )
     one, other = F.col("outsider.difference"), F.col("difference")
     sizes = F.col("outsider.size") + F.col("size")
     is_open = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("outsider.root"))
-    may_link = is_open & minhash.is_similar(sizes, F.abs(F.size(one) - F.size(other)))
+    may_link = (
+        is_open
+        & (F.col("buckets").bitwiseAND(F.col("outsider.buckets")) != 0)
+        & minhash.may_be_similar(F.col("sketch"), F.col("outsider.sketch"))
+        & minhash.is_similar(sizes, F.abs(F.size(one) - F.size(other)))
+    )
     n_differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
     return (
         outsiders.join(blocks, ["leader", "block"])

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SKETCHED_BINS = 32
+
 _RING = 1 << 32
 _CHARACTER_BYTES = 4
 _HASHES_PER_BIN = 2.5
-_SKETCHED_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,33 @@ class MinHash:
     n_bands: int = 8
     band_size: int = 3
 
-    def shingles(self, line: Column | str) -> Column:
+    @property
+    def n_bins(self) -> int:
+        """The length of a signature."""
+        return self.n_bands * self.band_size
+
+    @property
+    def borrowing_distances(self) -> list[int]:
+        """How far ahead an empty bin looks for a hash, in a scrambled order.
+
+        Borrowing from the next bin would make a short line's bands so alike that all fail together.
+        """
+        return random.Random(0).sample(range(1, self.n_bins), self.n_bins - 1)
+
+    def compared(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """Add the ``size`` of one line's shingle set, and what it has ``added`` and ``missing``."""
+        return (
+            pairs.withColumn("own", F.array_distinct(self._shingles(one)))
+            .withColumn("theirs", self._shingles(other))
+            .select(
+                *pairs.columns,
+                F.size("own").cast("long").alias("size"),
+                F.array_except("own", "theirs").alias("added"),
+                F.array_except("theirs", "own").alias("missing"),
+            )
+        )
+
+    def _shingles(self, line: str) -> Column:
         """The 64-bit hashes of a line's shingles, repeats included; a short line is one shingle."""
 
         def hashes(characters: Column) -> Column:
@@ -49,15 +76,15 @@ class MinHash:
 
         That takes four standard deviations more differences than lines at the threshold have.
         """
-        n_bins = min(self.n_bands * self.band_size, _SKETCHED_BINS)
+        n_bins = min(self.n_bins, SKETCHED_BINS)
         share = 0.75 * (1 - self.threshold)
         limit = math.ceil(n_bins * share + 4 * math.sqrt(n_bins * share * (1 - share)))
         bits = one.bitwiseXOR(other)
         differing = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555)
-        return F.bit_count(differing) <= limit
+        return F.coalesce(F.bit_count(differing) <= limit, F.lit(True))
 
     def band_keys(self, lines: DataFrame, keys: Sequence[str], reject_early: bool) -> DataFrame:
-        """The ``keys`` of each line with its ``bands``, ``sketch`` and whether it's ``inconclusive``.
+        """The ``keys`` of each line with its ``bands``, ``sketch`` and an ``inconclusive`` mark.
 
         This is one-permutation MinHash. Every shingle is hashed once onto a ring of equal bins, and
         a signature holds the lowest hash of each bin; empty bins borrow from others. The sketch
@@ -68,7 +95,7 @@ class MinHash:
         than its length suggests and is left with many empty bins. It is marked as inconclusive, to
         be hashed again without early rejection.
         """
-        n_bins = self.n_bands * self.band_size
+        n_bins = self.n_bins
         characters, is_first = F.col("characters"), F.col("at") == 1
         near_share = _HASHES_PER_BIN * n_bins * _CHARACTER_BYTES / F.length(characters)
         near = (near_share * _RING).cast("long") if reject_early else F.lit(_RING)
@@ -97,11 +124,11 @@ class MinHash:
                 F.expr(f"{n_empty} > {n_bins // 4} AS is_sparse"),
                 F.expr("count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"),
             )
-            .withColumn("signature", _densified(F.col("bins"), n_bins))
+            .withColumn("signature", self._densified(F.col("bins")))
         )
         values = [F.col("signature")[no] for no in range(n_bins)]
         bands = [F.xxhash64(F.lit(no), *values[no :: self.n_bands]) for no in range(self.n_bands)]
-        sketched = range(min(n_bins, _SKETCHED_BINS))
+        sketched = range(min(n_bins, SKETCHED_BINS))
         bits = (f"shiftleft(shiftright(signature[{no}], 8) & 3, {2 * no})" for no in sketched)
         return signatures.select(
             *keys,
@@ -110,6 +137,13 @@ class MinHash:
             F.expr("is_sifted AND is_sparse AS inconclusive"),
         )
 
+    def _densified(self, bins: Column) -> Column:
+        def filled(own: Column, no: Column) -> Column:
+            lenders = (bins[(no + ahead) % self.n_bins] for ahead in self.borrowing_distances)
+            return F.coalesce(own, *lenders)
+
+        return F.transform(bins, filled)
+
     def _starts(self, characters: Column) -> Column:
         last = F.length(characters) - self.shingle_length * _CHARACTER_BYTES + 1
         return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
@@ -118,17 +152,6 @@ class MinHash:
         return F.xxhash64(F.substring(characters, at, self.shingle_length * _CHARACTER_BYTES))
 
 
-def _densified(bins: Column, n_bins: int) -> Column:
-    """The bins, each empty one filled from the first other bin that isn't, in a scrambled order.
-
-    Borrowing from the next bin would make a short line's bands so alike that they fail together.
-    """
-    distances = random.Random(0).sample(range(1, n_bins), n_bins - 1)
-    return F.transform(
-        bins, lambda own, no: F.coalesce(own, *(bins[(no + ahead) % n_bins] for ahead in distances))
-    )
-
-
 def _characters(line: Column | str) -> Column:
     """A line at a fixed width per character, so that cutting a shingle takes constant time."""
     return F.encode(line, "UTF-32")

@@ -1,0 +1,92 @@
+"""The per-character steps of ``MinHash`` in NumPy, for clusters that run Python on executors."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stridemill.llm import ragged
+from stridemill.llm.minhash import SKETCHED_BINS, MinHash
+
+# The 32-bit and 64-bit golden ratios, as multipliers.
+_SHORT_MIXER = np.uint32(0x9E3779B1)
+_LONG_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_EMPTY = np.iinfo(np.uint32).max
+
+
+class ArrowMinHash(MinHash):
+    """The same shingles, bins, bands and recall, under another hash function and for less CPU."""
+
+    def band_keys(self, lines: DataFrame, keys: Sequence[str], reject_early: bool) -> DataFrame:
+        """No hash needs rejecting here, so no line is inconclusive."""
+        sign = ragged.text_function(self._sign, "struct<bands: array<long>, sketch: long>")
+        signed = lines.select(*keys, sign("line").alias("signed"))
+        return signed.select(*keys, "signed.*", F.lit(False).alias("inconclusive"))
+
+    def compared(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """Add ``size``, ``added`` and ``missing`` by sorting each pair's shingle hashes."""
+
+        def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+            rows = []
+            for pair in zip(ones, others, strict=True):
+                own, theirs = (self._shingle_set(line.as_py()) for line in pair)
+                rows.append((len(own), _without(own, theirs), _without(theirs, own)))
+            columns = map(pa.array, zip(*rows, strict=True))
+            return pa.StructArray.from_arrays(list(columns), ["size", "added", "missing"])
+
+        sets = F.arrow_udf(compare, "struct<size: long, added: array<long>, missing: array<long>>")
+        return pairs.withColumn("sets", sets(one, other)).select(*pairs.columns, "sets.*")
+
+    def _hashes(self, text: str, mixer: np.unsignedinteger) -> np.ndarray:
+        """A polynomial hash of the shingle at each position, as wide as the mixer."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(mixer.dtype, copy=False)
+        hashes = np.zeros(len(points) - self.shingle_length + 1, mixer.dtype)
+        for at in range(self.shingle_length):
+            hashes += points[at : at + len(hashes)]
+            hashes *= mixer
+        return hashes
+
+    def _padded(self, line: str) -> str:
+        return line.ljust(self.shingle_length, "\n")
+
+    def _shingle_set(self, line: str) -> np.ndarray:
+        hashes = np.sort(self._hashes(self._padded(line), _LONG_MIXER).view(np.int64))
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def _sign(self, lines: pa.Array) -> pa.Array:
+        texts = [self._padded(line) for line in lines.to_pylist()]
+        lengths, overhang = np.array([len(text) for text in texts]), self.shingle_length - 1
+        hashes = self._hashes("".join(texts) + "\n" * overhang, _SHORT_MIXER)
+        hashes = (hashes ^ hashes >> 15) * _SHORT_MIXER
+        # Shingles that run over into the next line count as none.
+        hashes[np.cumsum(lengths)[:, None] - 1 - np.arange(overhang)] = _EMPTY
+
+        bins = np.full((len(texts), self.n_bins), _EMPTY, np.uint32)
+        first_bins = np.repeat(np.arange(0, bins.size, self.n_bins), lengths)
+        np.minimum.at(bins.reshape(-1), first_bins + ((hashes >> 16) * self.n_bins >> 16), hashes)
+        signatures = bins.astype(np.uint64)
+        rows, empty = np.nonzero(bins == _EMPTY)
+        is_sparse = np.bincount(rows, minlength=len(texts)) > self.n_bins // 4
+        for ahead in self.borrowing_distances:
+            signatures[rows, empty] = lent = bins[rows, (empty + ahead) % self.n_bins]
+            rows, empty = rows[lent == _EMPTY], empty[lent == _EMPTY]
+
+        bands = np.arange(self.n_bands, dtype=np.uint64)
+        for values in np.hsplit(signatures, self.band_size):
+            bands = bands * _LONG_MIXER + values
+        bits = signatures[:, :SKETCHED_BINS] >> 8 & 3
+        sketches = (bits << 2 * np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1)
+        offsets = np.arange(len(texts) + 1) * self.n_bands
+        columns = [
+            pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel()),
+            pa.array(sketches.view(np.int64), mask=is_sparse),
+        ]
+        return pa.StructArray.from_arrays(columns, ["bands", "sketch"])
+
+
+def _without(values: np.ndarray, sorted_others: np.ndarray) -> np.ndarray:
+    return values[sorted_others.take(sorted_others.searchsorted(values), mode="clip") != values]

@@ -20,6 +20,7 @@ from stridemill.llm import (
     unigram,
     vector_search,
 )
+from stridemill.llm.minhash_arrow import ArrowMinHash
 from stridemill.llm.tables import is_in_fold, read_corpus
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -67,7 +68,7 @@ def document_token_counts(
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one, and their number."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.dedup_lines(docs, removed_column="n_lines_removed")
+    return line_dedup.dedup_lines(docs, ArrowMinHash(), removed_column="n_lines_removed")
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
