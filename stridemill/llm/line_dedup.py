@@ -1,7 +1,6 @@
 """Remove lines that repeat or nearly repeat an earlier line of the corpus.
 
-With the default ``MinHash``, only DataFrame functions are used; ``ArrowMinHash`` hashes and
-compares shingles in NumPy instead.
+Only DataFrame functions are used, so no Python runs on the executors.
 
 1. Lines get band keys, and exact copies collapse into the first.
 2. Each band bucket elects a leader. The lines that a leader leads in any band are its circle, and
