@@ -25,6 +25,8 @@ from stridemill.operators.joins import broadcast_if_small, is_broadcastable
 BLOCK_LINES = 256
 
 _SMALL_BUCKET_LINES = 64
+# The steps' tables are mostly hashes, which no dictionary shortens.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def dedup_lines(
@@ -42,7 +44,7 @@ def dedup_lines(
     empty table stays empty.
     """
     minhash = minhash or MinHash()
-    with Steps() as steps:
+    with Steps(_PLAIN_ENCODING) as steps:
         lines, repeats = _distinct_lines(docs, minhash, steps)
         circles, n_pairs = _verified_circles(docs, lines, minhash, steps)
         roots = find_roots(circles.where("is_linked").select("place", "leader"), steps)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Steps:
     """Tables in the cluster's shared folder, which outlive executors and cut lineage.
 
-    Those made by ``store`` and ``counted`` are removed when the ``with`` block ends.
+    Those made by ``store`` and ``counted`` are removed when the ``with`` block ends. The session
+    has the given ``settings`` while a table is computed.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = {**_FREE_SHUFFLE_FILES, **(settings or {})}
         self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> Steps:
@@ -31,7 +35,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute a table once."""
         self._folders.append(scratch_folder(rows.sparkSession))
-        return _write(rows, self._folders[-1])
+        return self._write(rows, self._folders[-1])
 
     def counted(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """Compute a table once, and count its rows, or some of them, while they are written."""
@@ -39,12 +43,10 @@ class Steps:
         count = F.count("*") if where is None else F.count_if(where)
         return self.store(rows.observe(seen, count.alias("n"))), seen.get["n"]
 
-    @staticmethod
-    def result(rows: DataFrame) -> DataFrame:
+    def result(self, rows: DataFrame) -> DataFrame:
         """Compute a table that stays until the application ends."""
-        return _write(rows, scratch_folder(rows.sparkSession))
-
+        return self._write(rows, scratch_folder(rows.sparkSession))
 
-def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows, folder)
+    def _write(self, rows: DataFrame, folder: OwnFolder) -> DataFrame:
+        with session_settings(rows.sparkSession, self._settings):
+            return materialize(rows, folder)

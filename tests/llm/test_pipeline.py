@@ -11,7 +11,7 @@ def through_stages(spark, docs, data_dir):
     """Each stage's output, by name, as it is read back."""
     outputs = {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = Steps.result(stage(spark, docs, data_dir))
+        docs = Steps().result(stage(spark, docs, data_dir))
         outputs[name] = docs.toPandas()
     return outputs
 
