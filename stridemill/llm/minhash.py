@@ -96,9 +96,25 @@ class MinHash:
         be hashed again without early rejection.
         """
         n_bins = self.n_bins
+        binned = self._sifted_bins(lines, keys) if reject_early else self._whole_bins(lines, keys)
+        signatures = binned.withColumn("signature", self._densified(F.col("bins")))
+        values = [F.col("signature")[no] for no in range(n_bins)]
+        bands = [F.xxhash64(F.lit(no), *values[no :: self.n_bands]) for no in range(self.n_bands)]
+        sketched = range(min(n_bins, SKETCHED_BINS))
+        bits = (f"shiftleft(shiftright(signature[{no}], 8) & 3, {2 * no})" for no in sketched)
+        return signatures.select(
+            *keys,
+            F.array(*bands).alias("bands"),
+            F.expr(f"if(is_sparse, NULL, {' | '.join(bits)}) AS sketch"),
+            F.expr("is_sifted AND is_sparse AS inconclusive"),
+        )
+
+    def _sifted_bins(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each bin's lowest hash among those near its start, by aggregation."""
+        n_bins = self.n_bins
         characters, is_first = F.col("characters"), F.col("at") == 1
         near_share = _HASHES_PER_BIN * n_bins * _CHARACTER_BYTES / F.length(characters)
-        near = (near_share * _RING).cast("long") if reject_early else F.lit(_RING)
+        near = (near_share * _RING).cast("long")
         encoded = lines.withColumn("characters", _characters("line"))
         # A hash's high half is its bin and its low half its offset there.
         spot = self._hash(characters, F.col("at")).bitwiseAND(_RING - 1) * n_bins
@@ -117,24 +133,28 @@ class MinHash:
         minima = [f"min(hash) FILTER (WHERE bin = {no})" for no in range(n_bins)]
         bins = F.array(*map(F.expr, minima))
         n_empty = " + ".join(f"int({minimum} IS NULL)" for minimum in minima)
-        signatures = (
-            hashes.groupBy(*keys)
-            .agg(
-                bins.alias("bins"),
-                F.expr(f"{n_empty} > {n_bins // 4} AS is_sparse"),
-                F.expr("count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"),
-            )
-            .withColumn("signature", self._densified(F.col("bins")))
+        return hashes.groupBy(*keys).agg(
+            bins.alias("bins"),
+            F.expr(f"{n_empty} > {n_bins // 4} AS is_sparse"),
+            F.expr("count(*) FILTER (WHERE is_sifted) > 0 AS is_sifted"),
         )
-        values = [F.col("signature")[no] for no in range(n_bins)]
-        bands = [F.xxhash64(F.lit(no), *values[no :: self.n_bands]) for no in range(self.n_bands)]
-        sketched = range(min(n_bins, SKETCHED_BINS))
-        bits = (f"shiftleft(shiftright(signature[{no}], 8) & 3, {2 * no})" for no in sketched)
-        return signatures.select(
-            *keys,
-            F.array(*bands).alias("bands"),
-            F.expr(f"if(is_sparse, NULL, {' | '.join(bits)}) AS sketch"),
-            F.expr("is_sifted AND is_sparse AS inconclusive"),
+
+    def _whole_bins(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each bin's lowest hash among a line's distinct shingles, found inside its row."""
+        spots = F.transform(
+            F.array_distinct(self._shingles("line")),
+            lambda shingle: shingle.bitwiseAND(_RING - 1) * self.n_bins,
+        )
+
+        def lowest(no: Column) -> Column:
+            return F.array_min(F.filter("spots", lambda spot: F.shiftright(spot, 32) == no))
+
+        bins = F.transform(F.lit(list(range(self.n_bins))), lowest)
+        n_empty = self.n_bins - F.size(F.array_compact("bins"))
+        return (
+            computed_once(lines, *keys, spots.alias("spots"))
+            .select(*keys, bins.alias("bins"), F.lit(False).alias("is_sifted"))
+            .withColumn("is_sparse", n_empty > self.n_bins // 4)
         )
 
     def _densified(self, bins: Column) -> Column:
