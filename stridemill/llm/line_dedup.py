@@ -8,10 +8,15 @@ Only DataFrame functions are used, so no Python runs on the executors.
 3. Union-find joins the verified links. Where a circle still spans several components, the lines
    outside the largest are verified against the others in blocks, so no candidate pair is lost.
 4. The first line of each component stays.
+
+Shingle hashes take eight times the room of their text, so they are never stored or shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +25,20 @@ from stridemill.llm.skew import look_up
 from stridemill.llm.steps import Steps
 from stridemill.llm.tables import digest, document_key, keyed_rows
 from stridemill.llm.union_find import find_roots
-from stridemill.operators.joins import broadcast_if_small, is_broadcastable
+from stridemill.operators.joins import broadcast_if_small, is_broadcastable, join_few
 
 BLOCK_LINES = 256
+# One pass over pairs of blocks shuffles this share of the corpus' lines, or else this number.
+PASS_SHARE = 1 / 8
+MIN_PASS_LINES = 100_000
+MAX_COPIES_PER_JOIN_KEY = 1000
 
+_MAX_BLOCK_GROWTH = 4
+# A line that differs from its leader in more shingles counts as several in a block.
+_SHINGLES_PER_BLOCK_LINE = 512
+_PARITY_WORDS = 8
 _SMALL_BUCKET_LINES = 64
+_PLACE = ("number", "text_hash", "line_no")
 # The steps' tables are mostly hashes, which no dictionary shortens.
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
@@ -45,10 +59,16 @@ def dedup_lines(
     """
     minhash = minhash or MinHash()
     with Steps(_PLAIN_ENCODING) as steps:
-        lines, repeats = _distinct_lines(docs, minhash, steps)
-        circles, n_pairs = _verified_circles(docs, lines, minhash, steps)
+        lines, n_lines = _marked_lines(docs, minhash, steps)
+        repeats = steps.store(lines.where("is_repeat").select("place"))
+        distinct = _distinct_lines(docs, lines, minhash, steps)
+        pairs, n_pairs = _candidate_pairs(distinct, minhash, steps)
+        steps.release(lines)
+        circles = _verified_circles(docs, pairs, n_pairs, minhash, steps)
         roots = find_roots(circles.where("is_linked").select("place", "leader"), steps)
-        merged = find_roots(_remaining_links(circles, n_pairs, roots, minhash, steps), steps)
+        pass_lines = max(PASS_SHARE * n_lines, MIN_PASS_LINES)
+        links = _remaining_links(circles, n_pairs, roots, pass_lines, minhash, steps)
+        merged = find_roots(links, steps)
         removed = steps.result(
             repeats.union(roots.union(merged).select("node"))
             .groupBy("place.number", "place.text_hash")
@@ -62,44 +82,70 @@ def _document_of(place: str) -> Column:
     return F.struct(f"{place}.number", f"{place}.text_hash").alias("document")
 
 
-def _distinct_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The first ``place``, ``n_copies`` and ``bands`` of each line, and its repeats' places."""
-    place = ["number", "text_hash", "line_no"]
+def _marked_lines(docs: DataFrame, minhash: MinHash, steps: Steps) -> tuple[DataFrame, int]:
+    """Each line's ``place`` and whether it ``is_repeat``, and the number of lines.
+
+    The first of equal lines has their ``n_copies`` and band keys.
+    """
     texts = (
         computed_once(docs, document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("digest", digest("line"))
-        .select(*place, "digest.*", "line")
+        .select(*_PLACE, "digest.*", "line")
     )
     lines, n_lines = steps.counted(
-        minhash.band_keys(texts, [*place, "high", "low"], reject_early=True)
-        .withColumn("place", F.struct(*place))
-        .drop(*place)
+        minhash.band_keys(texts, [*_PLACE, "high", "low"], reject_early=True)
+        .withColumn("place", F.struct(*_PLACE))
+        .drop(*_PLACE)
     )
     repeated, n_repeated = steps.counted(
         lines.groupBy("high", "low")
         .agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
-    n_inconclusive = lines.where("inconclusive").count()
-    if is_broadcastable(n_repeated):
-        lines = lines.join(F.broadcast(repeated), ["high", "low"], "left")
-    else:
-        key = F.struct("high", "low").alias("digest")
-        repeated = repeated.select(key, "first", "n_copies")
-        lines = steps.store(look_up(lines.select("*", key), repeated, "digest", "place", n_lines))
     is_repeat = F.coalesce(F.col("first") != F.col("place"), F.lit(False))
-    distinct = lines.where(~is_repeat).fillna({"n_copies": 1})
+    marked = _with_first_copies(lines, n_lines, repeated, n_repeated).select(
+        "place",
+        is_repeat.alias("is_repeat"),
+        F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
+        *(F.when(~is_repeat, F.col(key)).alias(key) for key in ("bands", "sketch", "inconclusive")),
+    )
+    marked = steps.store(marked)
+    steps.release(lines, repeated)
+    return marked, n_lines
+
+
+def _with_first_copies(
+    lines: DataFrame, n_lines: int, repeated: DataFrame, n_repeated: int
+) -> DataFrame:
+    """Add the ``first`` place of each repeated line to its rows, and ``n_copies`` to that first."""
+    key = ["high", "low"]
+    if is_broadcastable(n_repeated):
+        return lines.join(F.broadcast(repeated), key, "left")
+    # The repeats of very common lines are settled beforehand, so they can go to any task.
+    common = repeated.where(F.col("n_copies") > MAX_COPIES_PER_JOIN_KEY)
+    common = common.select(*key, F.col("first").alias("known_first"))
+    salt = F.when(F.col("known_first") != F.col("place"), F.hash("place")).otherwise(F.hash("low"))
+    return (
+        lines.join(broadcast_if_small(common, n_lines // MAX_COPIES_PER_JOIN_KEY), key, "left")
+        .withColumn("salt", salt)
+        .join(repeated.withColumn("salt", F.hash("low")), [*key, "salt"], "left")
+        .withColumn("first", F.coalesce("first", "known_first"))
+    )
+
 
+def _distinct_lines(docs: DataFrame, lines: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+    """The first ``place``, ``n_copies``, ``bands`` and ``sketch`` of each distinct line."""
+    distinct = lines.where(~F.col("is_repeat"))
     banded = distinct.where(~F.col("inconclusive")).select("place", "n_copies", "bands", "sketch")
-    if n_inconclusive:
-        unsettled = distinct.where("inconclusive").select("place", "n_copies")
-        texts = _texts_at(docs, unsettled, n_inconclusive).select("place.*", "n_copies", "line")
-        redone = minhash.band_keys(texts, [*place, "n_copies"], reject_early=False)
-        redone = redone.withColumn("place", F.struct(*place)).select(banded.columns)
+    unsettled = distinct.where("inconclusive").select("place", "n_copies")
+    if n_unsettled := unsettled.count():
+        texts = _texts_at(docs, unsettled, n_unsettled).select("place.*", "n_copies", "line")
+        redone = minhash.band_keys(texts, [*_PLACE, "n_copies"], reject_early=False)
+        redone = redone.withColumn("place", F.struct(*_PLACE)).select(banded.columns)
         banded = banded.union(steps.store(redone))
-    return banded, lines.where(is_repeat).select("place")
+    return banded
 
 
 def _texts_at(docs: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
@@ -108,7 +154,7 @@ def _texts_at(docs: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
         F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
     texts = docs.select(document_key().alias("document"), "text")
-    found = texts.join(broadcast_if_small(wanted, n_places), "document")
+    found = join_few(texts, wanted, "document", n_places)
     return (
         computed_once(found, "wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
@@ -117,8 +163,8 @@ def _texts_at(docs: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
     )
 
 
-def _candidate_pairs(lines: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
-    """Each line's ``place`` beside every ``leader`` that it shares a band with.
+def _candidate_pairs(lines: DataFrame, minhash: MinHash, steps: Steps) -> tuple[DataFrame, int]:
+    """Each line's ``place`` beside every ``leader`` that it shares a band with, and their number.
 
     A bucket's leader is its most copied line, which is likely the one that the others vary. A line
     leaves a small bucket if its sketch is unlike that of every other line there. ``buckets``
@@ -127,29 +173,30 @@ def _candidate_pairs(lines: DataFrame, minhash: MinHash, steps: Steps) -> DataFr
     banded = lines.select("place", "n_copies", "sketch", F.explode("bands").alias("bucket"))
     n_lines = F.col("count")
     shared, n_shared = steps.counted(banded.groupBy("bucket").count().where(n_lines > 1))
-    members, n_members = steps.counted(banded.join(broadcast_if_small(shared, n_shared), "bucket"))
+    members, n_members = steps.counted(join_few(banded, shared, "bucket", n_shared))
     screened = F.when(n_lines <= _SMALL_BUCKET_LINES, F.col("sketch"))
     leaders = members.groupBy("bucket").agg(
         F.min(F.struct(-F.col("n_copies"), "place"))["place"].alias("leader"),
         F.collect_list(screened).alias("sketches"),
     )
     unlike = F.filter("sketches", lambda other: ~minhash.may_be_similar(F.col("sketch"), other))
-    return (
+    pairs, n_pairs = steps.counted(
         look_up(members, leaders, "bucket", "place", n_members)
         .where((F.col("place") != F.col("leader")) & (F.size(unlike) < n_lines - 1))
         .groupBy("place", "leader", "sketch")
         .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS buckets"))
     )
+    steps.release(shared, members)
+    return pairs, n_pairs
 
 
 def _verified_circles(
-    docs: DataFrame, lines: DataFrame, minhash: MinHash, steps: Steps
-) -> tuple[DataFrame, int]:
-    """The candidate pairs, whether each ``is_linked``, and their number.
+    docs: DataFrame, pairs: DataFrame, n_pairs: int, minhash: MinHash, steps: Steps
+) -> DataFrame:
+    """The candidate pairs with their two lines, and whether each ``is_linked``.
 
-    ``difference`` holds the shingles that only one of the two has, ``size`` counts the line's own.
+    ``n_differing`` counts the shingles that only one of the two has.
     """
-    pairs, n_pairs = steps.counted(_candidate_pairs(lines, minhash, steps))
     places = pairs.select(F.explode(F.array("place", "leader")).alias("place")).distinct()
     texts = steps.store(_texts_at(docs, places, 2 * n_pairs))
     leader_texts = texts.toDF("leader", "leader_line")
@@ -157,63 +204,146 @@ def _verified_circles(
     compared = minhash.compared(paired, "line", "leader_line")
     size, n_added, n_missing = F.col("size"), F.size("added"), F.size("missing")
     circles = compared.select(
-        "leader",
-        "place",
-        "sketch",
-        "buckets",
-        "size",
-        F.concat("added", "missing").alias("difference"),
+        *paired.columns,
+        (n_added + n_missing).alias("n_differing"),
         minhash.is_similar(2 * size - n_added + n_missing, n_added + n_missing).alias("is_linked"),
     )
-    return steps.store(circles), n_pairs
+    circles = steps.store(circles)
+    steps.release(pairs, texts)
+    return circles
 
 
 def _remaining_links(
-    circles: DataFrame, n_pairs: int, roots: DataFrame, minhash: MinHash, steps: Steps
+    circles: DataFrame,
+    n_pairs: int,
+    roots: DataFrame,
+    pass_lines: float,
+    minhash: MinHash,
+    steps: Steps,
 ) -> DataFrame:
     """The links between different components inside circles.
 
-    Two lines differ in the shingles in which exactly one of them differs from the leader, so their
-    exact similarity follows from the short differences alone.
+    Each block of outsiders meets every block of its circle. That copies the lines of a large circle
+    many times, so it is done in passes of about ``pass_lines`` copies, each freed before the next.
+    """
+    members, n_open = steps.counted(_dealt_into_blocks(circles, n_pairs, roots))
+    (n_copies,) = members.agg(F.zeroifnull(F.sum("n_meetings"))).first()
+    n_passes = max(math.ceil(n_copies / pass_lines), 1)
+    members = circles.join(broadcast_if_small(members, n_open), ["leader", "place"])
+    if n_passes > 1:
+        members = steps.store(members)
+        steps.release(circles)
+    copies = (
+        members.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_meetings") - 1)))
+        .withColumn("low_block", F.least("block", "met"))
+        .withColumn("high_block", F.greatest("block", "met"))
+    )
+    pass_no = F.pmod(F.xxhash64("leader", "low_block", "high_block"), F.lit(n_passes))
+    passes = (_links_between_blocks(copies.where(pass_no == no), minhash) for no in range(n_passes))
+    return reduce(DataFrame.union, map(steps.store, passes))
+
+
+def _dealt_into_blocks(circles: DataFrame, n_pairs: int, roots: DataFrame) -> DataFrame:
+    """The ``root`` and ``block`` of each line in a circle that spans several components.
+
+    A line ``is_outsider`` unless it is in the largest of them. The outsiders' blocks come first,
+    and a line has to meet the first ``n_meetings`` blocks. A small circle is a single block.
     """
+    load = F.greatest(F.col("n_differing") / _SHINGLES_PER_BLOCK_LINE, F.lit(1))
     members = circles.join(roots.toDF("place", "root"), "place", "left").select(
-        "leader", "place", F.coalesce("root", "place").alias("root")
+        "leader", "place", F.coalesce("root", "place").alias("root"), F.floor(load).alias("load")
     )
+
+    def n_blocks(n_lines: Column, load: Column) -> Column:
+        n_smallest = load / BLOCK_LINES
+        needed = F.greatest(F.sqrt(n_smallest), n_smallest / _MAX_BLOCK_GROWTH)
+        return F.least(F.ceil(needed), n_lines)
+
+    largest = F.max(F.struct("n_lines", "root", "load"))
+    n_lines, load = F.sum("n_lines"), F.sum("load")
+    n_inner = F.when(load > BLOCK_LINES, n_blocks(largest["n_lines"], largest["load"])).otherwise(0)
     divided = (
         members.groupBy("leader", "root")
-        .count()
+        .agg(F.count("*").alias("n_lines"), load.alias("load"))
         .groupBy("leader")
         .agg(
-            F.max(F.struct("count", "root"))["root"].alias("largest"),
-            F.ceil(F.sum("count") / BLOCK_LINES).alias("n_blocks"),
+            largest["root"].alias("largest"),
+            n_blocks(n_lines - largest["n_lines"], load - largest["load"]).alias("n_outer"),
+            n_inner.alias("n_inner"),
+            (n_lines > _SMALL_BUCKET_LINES).alias("is_crowd"),
             F.count("*").alias("n_components"),
         )
         .where(F.col("n_components") > 1)
     )
-    members, n_open = steps.counted(look_up(members, divided, "leader", "place", n_pairs, "inner"))
-    members = circles.join(broadcast_if_small(members, n_open), ["leader", "place"])
-    blocks = members.withColumn("block", F.pmod(F.xxhash64("place"), "n_blocks"))
-    outsiders = members.where(F.col("root") != F.col("largest")).select(
+    is_outsider, lot = F.col("root") != F.col("largest"), F.xxhash64("place")
+    n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    inner_block = F.when(~is_outsider & (n_inner > 0), n_outer + F.pmod(lot, n_inner))
+    return look_up(members, divided, "leader", "place", n_pairs, "inner").select(
         "leader",
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
-        F.struct("root", "sketch", "buckets", "size", "difference").alias("outsider"),
-    )
-    one, other = F.col("outsider.difference"), F.col("difference")
-    sizes = F.col("outsider.size") + F.col("size")
-    is_open = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("outsider.root"))
-    may_link = (
-        is_open
-        & (F.col("buckets").bitwiseAND(F.col("outsider.buckets")) != 0)
-        & minhash.may_be_similar(F.col("sketch"), F.col("outsider.sketch"))
-        & minhash.is_similar(sizes, F.abs(F.size(one) - F.size(other)))
-    )
-    n_differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
-    return (
-        outsiders.join(blocks, ["leader", "block"])
-        .where(may_link & minhash.is_similar(sizes, n_differing))
-        .select("root", F.col("outsider.root").alias("outsider_root"))
+        "place",
+        "root",
+        "is_crowd",
+        is_outsider.alias("is_outsider"),
+        inner_block.otherwise(F.pmod(lot, n_outer)).alias("block"),
+        F.when(is_outsider, n_outer + n_inner).otherwise(n_outer).alias("n_meetings"),
+    )
+
+
+def _links_between_blocks(copies: DataFrame, minhash: MinHash) -> DataFrame:
+    """The roots of each outsider in a ``low_block`` and the lines like it in the ``high_block``.
+
+    Two lines differ in the shingles in which exactly one of them differs from the leader, so their
+    exact similarity follows from the short differences alone.
+    """
+    meeting = ["leader", "low_block", "high_block"]
+    compared = minhash.compared(copies.repartition(*meeting), "line", "leader_line")
+    parities = F.when(F.col("is_crowd"), _parities("difference")).alias("parities")
+    member = F.struct("root", "is_outsider", "sketch", "buckets", "size", "difference", parities)
+    is_low = F.col("is_outsider") & (F.col("block") == F.col("low_block"))
+    is_high = F.col("block") == F.col("high_block")
+    blocks = (
+        compared.withColumn("difference", F.concat("added", "missing"))
+        .withColumn("member", member)
+        .groupBy(*meeting)
+        .agg(
+            F.collect_list(F.when(is_low, F.col("member"))).alias("outsiders"),
+            F.collect_list(F.when(is_high, F.col("member"))).alias("others"),
+        )
     )
 
+    def is_link(one: Column, other: Column) -> Column:
+        sizes = one["size"] + other["size"]
+        n_one, n_other = F.size(one["difference"]), F.size(other["difference"])
+        n_both = F.size(F.array_intersect(one["difference"], other["difference"]))
+        odd = (one["parities"][no].bitwiseXOR(other["parities"][no]) for no in range(_PARITY_WORDS))
+        meet_once = (F.col("low_block") != F.col("high_block")) | ~other["is_outsider"]
+        return (
+            (one["buckets"].bitwiseAND(other["buckets"]) != 0)
+            & (meet_once | (other["root"] < one["root"]))
+            & minhash.is_similar(sizes, F.abs(n_one - n_other))
+            & minhash.may_be_similar(one["sketch"], other["sketch"])
+            & minhash.is_similar(sizes, F.coalesce(sum(map(F.bit_count, odd)), F.lit(0)))
+            & (other["root"] != one["root"])
+            & minhash.is_similar(sizes, n_one + n_other - 2 * n_both)
+        )
+
+    def links_of(one: Column) -> Column:
+        linked = F.filter("others", lambda other: is_link(one, other))["root"]
+        return F.struct(one["root"].alias("root"), F.array_distinct(linked).alias("linked"))
+
+    found = blocks.select(F.inline(F.transform("outsiders", links_of)))
+    return found.select("root", F.explode("linked").alias("other_root"))
+
+
+def _parities(hashes: str) -> Column:
+    """Words in which each hash flips one bit: two sets differ at least as much as their words."""
+
+    def word(no: int) -> Column:
+        own = f"filter({hashes}, hash -> ((hash >> 6) & {_PARITY_WORDS - 1}) = {no})"
+        return F.expr(f"aggregate({own}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))")
+
+    return F.array(*map(word, range(_PARITY_WORDS)))
+
 
 def _rewritten(docs: DataFrame, removed: DataFrame, removed_column: str | None) -> DataFrame:
     """The documents without the lines whose numbers are ``removed``."""

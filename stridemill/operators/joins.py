@@ -1,4 +1,4 @@
-"""Join hints that depend on a known size."""
+"""Joins and join hints that depend on a known size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+_MAX_MASKS = 1 << 19
+
 
 def is_broadcastable(max_rows: int) -> bool:
     """Whether a narrow table of at most so many rows is small enough to broadcast."""
@@ -16,3 +18,19 @@ def is_broadcastable(max_rows: int) -> bool:
 def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a narrow table known to hold at most ``max_rows``; a larger one is shuffled."""
     return F.broadcast(side) if is_broadcastable(max_rows) else side
+
+
+def join_few(rows: DataFrame, table: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The inner join with a narrow table of at most ``max_rows``, which few of the rows match.
+
+    If the table is too large to broadcast, a bounded number of bit masks of its keys are broadcast
+    instead. They pass every row that has a match, and keep most others out of the shuffle.
+    """
+    if is_broadcastable(max_rows):
+        return rows.join(F.broadcast(table), key)
+    hashed = f"xxhash64(`{key}`)"
+    mask_no = F.expr(f"shiftright({hashed}, 18) & {_MAX_MASKS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    masks = table.groupBy(mask_no.alias("mask_no")).agg(F.bit_or(bits).alias("mask"))
+    may_match = (mask_no == F.col("mask_no")) & (F.col("mask").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(masks), may_match, "left_semi").join(table, key)
