@@ -58,10 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
+    """Apply the stages to the folder's documents, through Parquet tables in the shared folder.
+
+    A stage's table is removed once the next is written, so two at most are on disk.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Steps() as steps:
         for _, stage in earlier:
-            docs = steps.store(stage(spark, docs, sf_dir))
+            given, docs = docs, steps.store(stage(spark, docs, sf_dir))
+            steps.release(given)
         return steps.result(last(spark, docs, sf_dir))

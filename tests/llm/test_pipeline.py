@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -57,3 +60,17 @@ def test_the_sample_documents_become_a_tokenised_mix(spark, tiny_dir):
     encoded, docs = corpus_pipeline.run(spark, tiny_dir).toPandas(), stored(tiny_dir, "documents")
     assert encoded.round_trips.all() and encoded.doc_id.value_counts().max() in (2, 3)
     assert set(encoded.doc_id) < set(docs.doc_id) and len(encoded) > len(docs) / 2
+
+
+def test_a_stage_starts_with_only_its_own_input_on_disk(spark, tiny_dir, monkeypatch):
+    inputs, on_disk = [], []
+
+    def passed_on(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        on_disk.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passed_on", passed_on)] * 4)
+    result = corpus_pipeline.run(spark, tiny_dir)
+    assert result.count() == spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
+    assert on_disk == [[True], [True, True], [True, False, True], [True, False, False, True]]
