stream_classify_readings: keep a window's readings together

Symptom: stream_classify_readings shuffled 274 MB for 0.05 GB of readings.
Evidence: Dropping copies scattered each window over the tasks, so a batch of 1,250,000 readings was shuffled a second time as 611,711 partial sums (43 MB after the first 42 MB).
Fix: Partition readings by subject and window and drop copies there, so one row per window goes on. This turns off Spark's internal strict state distribution for this job, which therefore pins its partition count across restarts; existing folders resume with their old layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 637 s, shuffle 2.73 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4254 -> 3612 s, shuffle 16.34 -> 8.43 GB, spill 14.80 -> 5.73 GB, read 2.31 -> 2.31 GB, longest task 97 -> 85 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 748 -> 647 s, shuffle 2.73 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.functions.channels import channels_finite
-from stridemill.functions.numeric import MICROS_PER_SECOND, nan_to_null
+from stridemill.functions.numeric import MICROS_PER_SECOND, floor_div, nan_to_null
 from stridemill.models.catalog import SavedModel, model_answers
 from stridemill.operators import episodes
 from stridemill.operators.feed import READING_KEY
 from stridemill.operators.windowing import block_windows
 from stridemill.schemas import CHANNELS, WINDOW_SIZE
 from stridemill.sources.merged_table import MergedTable
-from stridemill.streaming.runner import StreamingJob, appending_job
+from stridemill.streaming.runner import StreamingJob, appending_job, own_partitions
 
 _SESSION_COLUMNS = (
     "subject_id bigint, started_at timestamp, ended_at timestamp,"
@@ -24,9 +24,12 @@ _SESSION_COLUMNS = (
 )
 
 
-def new_readings(readings: DataFrame) -> DataFrame:
-    """Each reading of the live feed once. There is no watermark, because late readings count."""
-    return readings.dropDuplicates(READING_KEY)
+def new_readings(readings: DataFrame, *derived: str) -> DataFrame:
+    """Each reading of the live feed once. There is no watermark, because late readings count.
+
+    Readings that are partitioned by columns ``derived`` from their key can stay where they lie.
+    """
+    return readings.dropDuplicates([*READING_KEY, *derived])
 
 
 def ingest_job(readings: DataFrame, folder: str) -> StreamingJob:
@@ -50,15 +53,32 @@ def classify_job(
     def predictions(windows: DataFrame) -> DataFrame:
         return windows.where(is_usable).select("subject_id", "block_no", answers)
 
-    return _block_job(readings, folder, size, predictions)
+    n_partitions = own_partitions(readings.sparkSession, folder)
+    return _block_job(readings, folder, size, predictions, n_partitions)
 
 
 def _block_job(
-    readings: DataFrame, folder: str, size: int, derive: Callable[[DataFrame], DataFrame]
+    readings: DataFrame,
+    folder: str,
+    size: int,
+    derive: Callable[[DataFrame], DataFrame],
+    n_partitions: int | None = None,
 ) -> StreamingJob:
-    windows = block_windows(new_readings(readings.drop("recorded_at")), size)
-    job = appending_job(windows, folder, derive)
-    return replace(job, output_mode="update", parameters={"window_size": size})
+    """A job that stores what it derives from each block, once that is complete.
+
+    Left to Spark, dropping copies scatters a block, and each of its parts is shuffled again. With
+    ``n_partitions``, they are dropped where the whole block lies, so it goes on as one row of sums.
+    """
+    readings = readings.drop("recorded_at")
+    if n_partitions:
+        numbered = readings.select(floor_div(F.col("seq_no"), size).alias("block_no"), "*")
+        by_block = numbered.repartition(n_partitions, "subject_id", "block_no")
+        distinct = new_readings(by_block, "block_no")
+    else:
+        distinct = new_readings(readings)
+    job = appending_job(block_windows(distinct, size), folder, derive)
+    parameters = {"window_size": size}
+    return replace(job, output_mode="update", parameters=parameters, n_partitions=n_partitions)
 
 
 def session_job(readings: DataFrame, folder: str, max_pause_seconds: int = 60) -> StreamingJob:

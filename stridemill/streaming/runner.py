@@ -17,6 +17,7 @@ from stridemill.sources import storage
 from stridemill.sources.tables import read_table, table_path
 
 _MAX_FILES_PER_BATCH = 1000
+_PARAMETERS_FILE = "parameters.json"
 _STARTING = threading.Lock()
 
 # By default, Spark ignores a file that lands with a modification time a week behind the others.
@@ -31,6 +32,16 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# With these internal settings, a stateful step accepts input that is partitioned by a part of its
+# key. Spark then no longer sees to it that a row meets its state after a restart, so they are only
+# for jobs whose partition columns never change and whose number of partitions is pinned.
+_OWN_PARTITIONS_CONF = {
+    "spark.sql.streaming.statefulOperator.useStrictDistribution": "false",
+    "spark.sql.requireAllClusterKeysForDistribution": "false",
+}
+
 
 def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a known table's schema."""
@@ -58,6 +69,18 @@ def stream_table(
     return stream_folder(spark, folder, name, max(files_per_batch, 1))
 
 
+def own_partitions(spark: SparkSession, folder: str) -> int | None:
+    """Into how many partitions the job in a folder may deal its stream ahead of its state.
+
+    A new job follows the session. State can't move, so a resumed job keeps the number that it began
+    with, or gets None if it began by leaving the partitioning to Spark.
+    """
+    pinned = storage.read_json(spark, f"{folder}/{_PARAMETERS_FILE}")
+    if pinned is not None:
+        return pinned.get("n_partitions")
+    return int(spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """A stream whose batches ``apply`` to a stored table, which ``read`` returns as it is now.
@@ -65,6 +88,7 @@ class StreamingJob:
     The table and the checkpoint share ``folder``; starting a job on the same folder again resumes
     it. Spark may repeat the batch that a stop interrupted, so ``apply`` must be safe to repeat.
     ``parameters`` are those that shape the state or the table; resuming with others is refused.
+    A job that partitions its stream ahead of its state has ``own_partitions`` as ``n_partitions``.
     """
 
     stream: DataFrame
@@ -73,6 +97,7 @@ class StreamingJob:
     read: Callable[[], DataFrame]
     output_mode: str = "append"
     parameters: Mapping[str, object] = field(default_factory=dict)
+    n_partitions: int | None = None
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``.
@@ -88,9 +113,11 @@ class StreamingJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_CONF, "spark.sql.shuffle.partitions": cores}
+        defaults = {**_STATE_CONF, _PARTITIONS: cores}
         with _STARTING:
             settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+            if self.n_partitions:
+                settings |= {**_OWN_PARTITIONS_CONF, _PARTITIONS: str(self.n_partitions)}
             with session_settings(spark, settings):
                 return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -104,13 +131,16 @@ class StreamingJob:
         return self.read()
 
     def _pin_parameters(self) -> None:
-        spark, path = self.stream.sparkSession, f"{self.folder}/parameters.json"
+        spark, path = self.stream.sparkSession, f"{self.folder}/{_PARAMETERS_FILE}"
+        parameters = dict(self.parameters)
+        if self.n_partitions:
+            parameters["n_partitions"] = self.n_partitions
         pinned = storage.read_json(spark, path)
         if pinned is None:
-            storage.write_json(spark, path, self.parameters)
-        elif pinned != self.parameters:
+            storage.write_json(spark, path, parameters)
+        elif pinned != parameters:
             raise InvalidInputError(
-                f"the job in {self.folder} was started with {pinned}, not {self.parameters};"
+                f"the job in {self.folder} was started with {pinned}, not {parameters};"
                 " use a new folder"
             )
 

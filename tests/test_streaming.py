@@ -1,15 +1,21 @@
 """Late rows, restarts and repeated batches."""
 
+import math
 import re
 import shutil
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stridemill.errors import InvalidInputError
+from stridemill.models.catalog import SavedModel
+from stridemill.models.linear import LogisticModel
+from stridemill.operators.windowing import block_windows
 from stridemill.queries import runs_sql, streams, streams_sql, uploads_sql
 from stridemill.schemas import TABLES
+from stridemill.session import session_settings
 from stridemill.settings import Settings
 from stridemill.sources import merged_table
 from stridemill.streaming import feed, monitoring
@@ -77,6 +83,74 @@ def test_an_incomplete_window_waits_across_restarts(spark, tmp_path, out_dir):
     assert tuples(stored, "block_no", "back_x", "label") == [(0, 1.0, 1)]
 
 
+def last_batch_shuffles(job):
+    """Catch up, and return the exchanges of the last batch in the order in which they ran."""
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    node, exchanges = query._jsq.streamingQuery().lastExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            exchanges.insert(0, node)
+        node = node.children().head()
+    return exchanges
+
+
+def written(exchange, unit):
+    return exchange.metrics().apply(f"shuffle{unit}Written").value()
+
+
+def threshold_job(readings, folder):
+    """A job that predicts 7 where the mean of ``back_x`` is over 1.4, and 1 elsewhere."""
+    model = LogisticModel((1, 7), np.array([[0.0] * 6, [1.0] + [0.0] * 5]), np.array([1.4, 0.0]))
+    return feed.classify_job(readings, [SavedModel(1, "logistic_regression", model)], folder)
+
+
+def test_classified_readings_are_shuffled_once_and_then_as_blocks(spark, tmp_path, out_dir):
+    rows = [reading(1, no) for no in range(200)]
+    data_dir = add_rows(tmp_path, "sensor_readings", rows + rows[:50])
+    job = threshold_job(stream_table(spark, data_dir, "sensor_readings", out_dir), out_dir)
+    assert [written(exchange, "Records") for exchange in last_batch_shuffles(job)] == [250, 10]
+    assert job.read().count() == 10
+
+
+def test_blocks_with_null_keys_missing_values_and_copies(spark, tmp_path, out_dir):
+    data_dir = add_rows(tmp_path, "sensor_readings", [])
+    readings = stream_table(spark, data_dir, "sensor_readings", out_dir)
+    assert threshold_job(readings, out_dir).catch_up().count() == 0
+    rows = [reading(None, no) for no in range(20)]
+    rows += [reading(1, no, value=math.nan if no % 2 else None) for no in range(20)]
+    rows += [reading(2, no, label=no + 1 or None, value=2.0) for no in range(-20, 0)]
+    rows += [reading(3, no) for no in range(19)] + [(3, None, *reading(3, 0)[2:])] * 20
+    add_rows(tmp_path, "sensor_readings", rows + rows)
+    stored = threshold_job(readings, out_dir).catch_up()
+    assert tuples(stored, "subject_id", "block_no", "prediction") == [(2, -1, 7), (None, 0, 1)]
+
+
+@pytest.mark.parametrize("began_by_reading", [False, True])
+def test_copies_meet_their_state_after_a_restart_with_other_settings(
+    spark, tmp_path, out_dir, began_by_reading
+):
+    early = [reading(1, no, value=1.0) for no in range(0, 200, 2)]
+    late = [reading(1, no, value=2.0) for no in range(1, 200, 2)]
+    data_dir = add_rows(tmp_path, "sensor_readings", early)
+    readings = stream_table(spark, data_dir, "sensor_readings", out_dir)
+    job = threshold_job(readings, out_dir)
+    if began_by_reading:
+        job = replace(job, stream=block_windows(feed.new_readings(readings)), n_partitions=None)
+    assert job.catch_up().count() == 0
+
+    add_rows(tmp_path, "sensor_readings", early + late)
+    others = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.requireAllClusterKeysForDistribution": "true",
+    }
+    with session_settings(spark, others):
+        before = dict(spark.conf.getAll)
+        stored = threshold_job(readings, out_dir).catch_up()
+        assert spark.conf.getAll == before
+    assert tuples(stored, "block_no", "prediction") == [(no, 7) for no in range(10)]
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path, out_dir):
     rows = [reading(1, 0, recorded=0), reading(1, 2, recorded=120), reading(1, 3, recorded=180.5)]
     data_dir = add_rows(tmp_path, "sensor_readings", rows)
