@@ -16,7 +16,12 @@ from stridemill.operators.feed import READING_KEY
 from stridemill.operators.windowing import block_windows
 from stridemill.schemas import CHANNELS, WINDOW_SIZE
 from stridemill.sources.merged_table import MergedTable
-from stridemill.streaming.runner import StreamingJob, appending_job, own_partitions
+from stridemill.streaming.runner import (
+    StreamingJob,
+    appending_job,
+    own_partitions,
+    pinned_parameters,
+)
 
 _SESSION_COLUMNS = (
     "subject_id bigint, started_at timestamp, ended_at timestamp,"
@@ -76,8 +81,10 @@ def _block_job(
         distinct = new_readings(by_block, "block_no")
     else:
         distinct = new_readings(readings)
-    job = appending_job(block_windows(distinct, size), folder, derive)
-    parameters = {"window_size": size}
+    pinned = pinned_parameters(readings.sparkSession, folder)
+    compact = pinned is None or "compact" in pinned
+    parameters = {"window_size": size, "compact": True} if compact else {"window_size": size}
+    job = appending_job(block_windows(distinct, size, compact), folder, derive)
     return replace(job, output_mode="update", parameters=parameters, n_partitions=n_partitions)
 
 

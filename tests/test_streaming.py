@@ -115,6 +115,7 @@ def test_classified_readings_are_shuffled_once_and_then_as_blocks(spark, tmp_pat
 
 def test_blocks_with_null_keys_missing_values_and_copies(spark, tmp_path, out_dir):
     data_dir = add_rows(tmp_path, "sensor_readings", [])
+    assert streams.stream_subject_windows(spark, data_dir, out_dir).count() == 0
     readings = stream_table(spark, data_dir, "sensor_readings", out_dir)
     assert threshold_job(readings, out_dir).catch_up().count() == 0
     rows = [reading(None, no) for no in range(20)]
@@ -124,6 +125,33 @@ def test_blocks_with_null_keys_missing_values_and_copies(spark, tmp_path, out_di
     add_rows(tmp_path, "sensor_readings", rows + rows)
     stored = threshold_job(readings, out_dir).catch_up()
     assert tuples(stored, "subject_id", "block_no", "prediction") == [(2, -1, 7), (None, 0, 1)]
+    windows = streams.stream_subject_windows(spark, data_dir, out_dir)
+    expected = [(1, 0, None, 1), (2, -1, 2.0, None), (None, 0, 0.5, 1)]
+    assert tuples(windows, "subject_id", "block_no", "back_x", "label") == expected
+
+
+def averaging_job(readings, folder):
+    """The window job with the state of ``avg``."""
+    stream = block_windows(feed.new_readings(readings), compact=False)
+    return replace(feed.window_job(readings, folder), stream=stream, parameters={"window_size": 20})
+
+
+def test_compact_blocks_shuffle_less_and_give_the_very_same_means(spark, data_dir, out_dir):
+    readings = stream_table(spark, data_dir, "sensor_readings", out_dir)
+    jobs = feed.window_job(readings, f"{out_dir}/sums"), averaging_job(readings, f"{out_dir}/avg")
+    compact, averaging = (written(last_batch_shuffles(job)[-1], "Bytes") for job in jobs)
+    assert compact < 0.9 * averaging
+    assert tuples(jobs[0].read()) == tuples(jobs[1].read()) != []
+
+
+def test_a_job_that_began_with_the_state_of_avg_resumes(spark, tmp_path, out_dir):
+    early = [reading(1, no) for no in range(1, 20)]
+    data_dir = add_rows(tmp_path, "sensor_readings", early)
+    readings = stream_table(spark, data_dir, "sensor_readings", out_dir)
+    assert averaging_job(readings, out_dir).catch_up().count() == 0
+    add_rows(tmp_path, "sensor_readings", [*early, reading(1, 0, value=10.5)])
+    stored = feed.window_job(readings, out_dir).catch_up()
+    assert tuples(stored, "block_no", "back_x", "label") == [(0, 1.0, 1)]
 
 
 @pytest.mark.parametrize("began_by_reading", [False, True])
