Quality classifier: hash words and their shapes more cheaply

Symptom: The quality classifier query, document_quality, took 285 CPU s per GB on 0.51 GB of documents, 259 of them in Python.
Evidence: Scoring took 124 task seconds. A line profile put most of that in work on each distinct word: three shape patterns, and two hashes that each built an Arrow scalar, although few shapes differ.
Fix: Rewrite and hash each distinct shape once, skip the patterns for plain lower-case words, and hand the bytes to xxhash without Arrow scalars. Features and scores stay exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 432 -> 301 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2445 -> 1545 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 0.6 GB of input CPU 218 -> 205 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +60,13 @@ class Training:
         words, offsets = ragged.words_of(texts)
         rows, n_words = ragged.row_numbers(offsets), np.diff(offsets)
         encoded = words.dictionary_encode()
-        shapes, numbers = encoded.dictionary, encoded.indices.to_numpy()
-        for letters, symbol in _SHAPES:
-            shapes = pc.replace_substring_regex(shapes, letters, symbol)
+        numbers = encoded.indices.to_numpy()
         is_echo = (np.diff(numbers, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
 
         keys = []
         for tokens in (
             _hashes(pc.utf8_lower(encoded.dictionary), seed=0)[numbers],
-            _hashes(shapes, seed=1)[numbers] + is_echo,
+            _shape_hashes(encoded.dictionary)[numbers] + is_echo,
         ):
             grams = tokens
             keys.append(self._keys(rows, grams))
@@ -122,8 +121,21 @@ class Training:
 
 
 def _hashes(words: pa.Array, seed: int) -> np.ndarray:
-    encoded = words.cast(pa.binary()).to_pylist()
-    return np.array([xxhash.xxh64_intdigest(word, seed) for word in encoded], np.uint64)
+    # Unlike to_pylist, to_numpy builds no Arrow scalar for each word.
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(words))
+
+
+def _shape_hashes(words: pa.Array) -> np.ndarray:
+    """The hash of each word's shape. Words that have become equal share the remaining work."""
+    # A word of small ASCII letters has the shape "a". It passes the patterns as a null, unread.
+    is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+    shapes, numbers = pc.if_else(is_plain, None, words), np.arange(len(words))
+    for letters, symbol in _SHAPES:
+        replaced = pc.replace_substring_regex(shapes, letters, symbol)
+        encoded = replaced.fill_null("a").dictionary_encode()
+        shapes, numbers = encoded.dictionary, encoded.indices.to_numpy()[numbers]
+    return _hashes(shapes, seed=1)[numbers]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

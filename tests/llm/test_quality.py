@@ -5,8 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 
-from stridemill.llm import queries
+from stridemill.llm import quality, queries
 from stridemill.llm.quality import Training, train_classifier
 from stridemill.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashing_columns
@@ -49,6 +51,33 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
         assert np.array_equal(alone[:2], (features[start:stop], values[start:stop]))
 
 
+def test_a_shape_is_hashed_once_however_many_words_have_it(monkeypatch):
+    hashed, digest = defaultdict(list), xxhash.xxh64_intdigest
+
+    def recording(word, seed):
+        hashed[seed].append(word)
+        return digest(word, seed)
+
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", recording)
+    Training().features(pa.array(["One two three, four, été", "Five 6 78 two"]))
+    assert sorted(hashed[1]) == [b"0", b"Aa", b"a", b"a,"]
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+@pytest.mark.parametrize("texts", [ODD_TEXTS, ["a A 0 a1 aB a_ a\x00 ǅa"], ["only plain"], [""]])
+def test_shared_hashes_equal_those_of_each_word_alone(texts, kind):
+    words = [word for text in texts for word in (text or "").split()]
+    shapes = words
+    for letters, symbol in quality._SHAPES:
+        shapes = [regex.sub(letters, symbol, shape) for shape in shapes]
+    given = pa.array(words, kind)
+    for hashes, expected in (
+        (quality._hashes(given, seed=1), words),
+        (quality._shape_hashes(given), shapes),
+    ):
+        assert hashes.tolist() == [xxhash.xxh64_intdigest(text.encode(), 1) for text in expected]
+
+
 def test_held_out_sample_documents_are_classified_well(spark, data_dir):
     scores = queries.document_quality(spark, data_dir).toPandas()
     assert sorted(scores.doc_id) == sorted(stored(data_dir, "documents").doc_id)
